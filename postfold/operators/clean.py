@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.functions import cells as C
-from postfold.operators.feed import cell_for, cell_named, with_column_names
+from postfold.operators.feed import cell_for, cell_named
 from postfold.schema import (
     COMPANY_COLUMNS,
+    DISPLAY_HEADERS,
     DATE_COLUMNS,
     KEY_COLUMNS,
     LISTING_COLUMNS,
@@ -25,28 +26,6 @@ from postfold.schema import (
     TEXT_COLUMNS,
 )
 
-# Display header of each converted column, as the listing shows it.
-DISPLAY_HEADERS = {
-    "net_assets": "Net Assets",
-    "turnover": "Turnover",
-    "current_assets": "Current Assets",
-    "total_assets": "Total Assets",
-    "current_liabilities": "Current Liab.",
-    "total_liabilities": "Total Liab.",
-    "incorporation": "Incorporation",
-    "accounts_year_end": "Acc. Year End",
-    "accounts_due_by": "Acc. Due By",
-    "accounts_last_made": "Acc. Last Made",
-    "current_assets_perc": "Current Assets %",
-    "fixed_assets_perc": "Fixed Assets %",
-    "total_assets_perc": "Total Assets %",
-    "net_assets_perc": "Net Assets %",
-    "current_liabilities_perc": "Current Liab. %",
-    "long_term_liabilities_perc": "Long Term Liab. %",
-    "total_liabilities_perc": "Total Liab. %",
-    "turnover_perc": "Turnover %",
-}
-
 _CONVERSIONS: dict[str, tuple[Callable[[Column], Column], str]] = {
     **{c: (C.money, "not a money amount") for c in MONEY_COLUMNS},
     **{c: (C.display_date, "not a 'd Mon yyyy' date") for c in DATE_COLUMNS},
@@ -130,7 +109,7 @@ def clean_listing(trimmed: DataFrame, keep: list[str] | None = None) -> DataFram
     cell and the company name and address from the Company cell. ``keep`` names extra input
     columns carried through unchanged.
     """
-    named = with_column_names(null_placeholders(trimmed))
+    named = null_placeholders(trimmed)
     company_cell, address_cell = cell_for("company"), cell_for("address")
     values: dict[str, Column] = {}
     entries: list[Column] = []

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.functions import cells as C
-from postfold.schema import KEY_COLUMNS, LISTING_COLUMNS
+from postfold.schema import DISPLAY_HEADERS, KEY_COLUMNS, LISTING_COLUMNS
 
 PAGE_KEY = ["request_key", "cycle"]
 
+# Headers looked up by exact name.
+NAMED_HEADERS = ["Company", "Address", *DISPLAY_HEADERS.values()]
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
@@ -39,23 +42,47 @@ def align_cells(headers: Column, cells: Column) -> Column:
     return F.transform(inner_headers(headers), lambda _h, i: F.get(cells, i + 1))
 
 
+def with_positions(trimmed: DataFrame) -> DataFrame:
+    """Adds where each column's cell sits in ``cells`` (1-based; 0 when absent).
+
+    ``_pos`` holds, per listing column, the first header that maps to it; ``_at`` holds, per
+    display header, the first header equal to it. Computed once per page layout and then
+    read per row as plain struct fields, so the header mapping never runs per cell.
+    """
+    mapped = trimmed.withColumn("_columns", F.transform(F.col("headers"), C.header_column))
+    return mapped.select(
+        *[c for c in trimmed.columns],
+        F.struct(*[F.array_position(F.col("_columns"), F.lit(c)).cast("int").alias(c) for c in LISTING_COLUMNS]).alias("_pos"),
+        F.struct(*[F.array_position(F.col("headers"), F.lit(h)).cast("int").alias(h) for h in NAMED_HEADERS]).alias("_at"),
+    )
+
+
 def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Each distinct feed row with its page's headers, the unnamed edge columns removed.
 
-    After the copies are collapsed, rows and pages are hash-partitioned by listing alone.
-    Every later step of reconciliation works within one listing (at most ``cap`` pages of a
-    bounded page size), so the dedup window, the per-cycle counts, the cutoff and its join
-    all reuse this one partitioning instead of shuffling the rows again.
+    The result also carries ``_pos`` and ``_at`` (see :func:`with_positions`), computed on
+    the page side of the join. After the copies are collapsed, rows and pages are
+    hash-partitioned by listing alone: every later step of reconciliation works within one
+    listing (at most ``cap`` pages of a bounded page size), so the dedup window, the
+    per-cycle counts, the cutoff and its join all reuse this one partitioning.
     """
-    page_headers = distinct_pages(pages).select(*PAGE_KEY, "headers").repartition("request_key")
-    joined = distinct_rows(rows).repartition("request_key").join(page_headers, PAGE_KEY, "inner")
+    page_side = distinct_pages(pages).select(*PAGE_KEY, inner_headers(F.col("headers")).alias("headers"))
+    page_side = with_positions(page_side).repartition("request_key")
+    joined = distinct_rows(rows).repartition("request_key").join(page_side, PAGE_KEY, "inner")
     return joined.select(
         *KEY_COLUMNS,
-        inner_headers(F.col("headers")).alias("headers"),
-        align_cells(F.col("headers"), F.col("cells")).alias("cells"),
+        "headers",
+        F.transform(F.col("headers"), lambda _h, i: F.get(F.col("cells"), i + 1)).alias("cells"),
+        "_pos",
+        "_at",
     )
 
 
+def trimmed_output(trimmed: DataFrame) -> DataFrame:
+    """The trimmed rows without their position helpers."""
+    return trimmed.select(*KEY_COLUMNS, "headers", "cells")
+
+
 def rows_without_page(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Rejects for feed rows whose page never arrived."""
     orphans = distinct_rows(rows).select(*KEY_COLUMNS).join(
@@ -67,24 +94,18 @@ def rows_without_page(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def cell_named(name: str) -> Column:
-    """The cell under the first header equal to ``name`` (trimmed rows)."""
-    return F.get(F.col("cells"), F.array_position(F.col("headers"), F.lit(name)) - 1)
-
-
-def with_column_names(trimmed: DataFrame) -> DataFrame:
-    """Adds ``_columns``: the stored column each header maps to (null when none)."""
-    return trimmed.withColumn("_columns", F.transform(F.col("headers"), C.header_column))
+    """The cell under the first header equal to ``name``; needs ``_at``."""
+    return F.get(F.col("cells"), F.col("_at").getField(name) - 1)
 
 
 def cell_for(column: str) -> Column:
-    """The cell under the first header that maps to ``column``; needs ``_columns``."""
-    return F.get(F.col("cells"), F.array_position(F.col("_columns"), F.lit(column)) - 1)
+    """The cell under the first header that maps to ``column``; needs ``_pos``."""
+    return F.get(F.col("cells"), F.col("_pos").getField(column) - 1)
 
 
 def union_snapshots(trimmed: DataFrame) -> DataFrame:
     """All feed rows aligned by header name into the 32 listing columns, raw text kept."""
-    named = with_column_names(trimmed)
-    return named.select(*KEY_COLUMNS, *[cell_for(c).alias(c) for c in LISTING_COLUMNS])
+    return trimmed.select(*KEY_COLUMNS, *[cell_for(c).alias(c) for c in LISTING_COLUMNS])
 
 
 def expected_counts(pages: DataFrame) -> DataFrame:

@@ -80,3 +80,14 @@ def capture_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_capture.groupBy("source", "day", "status").agg(
         F.count("*").alias("captures"), (F.sum("_rows") - F.count("*")).cast("bigint").alias("replayed_rows")
     )
+
+
+# DuckDB statement of the capture summary above, over views named after the input tables.
+
+CAPTURE_STATUS_SUMMARY_SQL = """
+WITH c AS (SELECT 'listing' AS source, capture_id, status, fetched_at FROM listing_pages
+           UNION ALL SELECT 'folder' AS source, capture_id, status, fetched_at FROM folder_pages)
+SELECT source, CAST(to_timestamp(epoch_us(fetched_at) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, status,
+       count(DISTINCT capture_id) AS captures, count(*) - count(DISTINCT capture_id) AS replayed_rows
+FROM c GROUP BY ALL
+"""

@@ -137,3 +137,46 @@ def loaded_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def pending_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directory postcodes not yet stored, duplicates kept."""
     return store.pending_postcodes(_pairs(spark, base_dir), read_table(spark, base_dir, "stored_companies"))
+
+
+# DuckDB statements of the directory jobs above, over views named after the input tables.
+
+READ_DIRECTORY_JSON_SQL = """
+WITH ok AS (SELECT export_id, CAST(body AS JSON) AS j FROM directory_exports
+            WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+members AS (SELECT export_id, j, unnest(json_keys(j)) AS outward FROM ok),
+lists AS (SELECT export_id, outward, CAST(json_extract(j, '$."' || outward || '"') AS VARCHAR[]) AS inwards FROM members)
+SELECT export_id, outward, CAST(pos - 1 AS INTEGER) AS pos, inwards[pos] AS inward
+FROM lists, LATERAL (SELECT unnest(range(1, len(inwards) + 1)) AS pos)
+"""
+
+FLATTEN_DIRECTORY_SQL = f"""
+SELECT export_id, outward, pos, outward || '-' || inward AS postcode FROM ({READ_DIRECTORY_JSON_SQL})
+"""
+
+BUILD_REQUEST_KEYS_SQL = f"""
+WITH p AS ({READ_DIRECTORY_JSON_SQL}),
+k AS (SELECT export_id, outward, pos, upper(CASE WHEN inward = '' THEN outward ELSE outward || '-' || inward END) AS request_key FROM p)
+SELECT export_id, outward, pos, request_key, lower('https://directory.example/explorer/postcode/' || request_key) AS listing_url FROM k
+"""
+
+OUTWARD_CODES_SQL = f"""
+SELECT DISTINCT upper(outward) AS outward FROM ({READ_DIRECTORY_JSON_SQL})
+"""
+
+RESUME_FROM_CODE_SQL = f"""
+SELECT outward FROM ({OUTWARD_CODES_SQL}) WHERE outward <= 'SE14'
+"""
+
+ORDER_OUTWARD_CODES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY outward DESC) - 1 AS INTEGER) AS seq, outward FROM ({RESUME_FROM_CODE_SQL})
+"""
+
+LOADED_POSTCODES_SQL = """
+SELECT DISTINCT postcode FROM stored_companies
+"""
+
+PENDING_POSTCODES_SQL = f"""
+SELECT export_id, outward, pos, outward || '-' || inward AS postcode FROM ({READ_DIRECTORY_JSON_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM stored_companies s WHERE s.postcode = upper(d.outward || '-' || d.inward))
+"""

@@ -27,7 +27,7 @@ def trim_edge_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace.new(spark, "trim_edge_columns")
     rows, pages = read_feed(spark, base_dir)
     write_rejects(ws, feed.rows_without_page(rows, pages))
-    return feed.trim_edge_columns(rows, pages)
+    return feed.trimmed_output(feed.trim_edge_columns(rows, pages))
 
 
 def rename_headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def header_layout_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_placeholders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trimmed feed rows with empty and en-dash cells nulled."""
     trimmed, _, _ = _trimmed(spark, base_dir)
-    return clean.null_placeholders(trimmed)
+    return feed.trimmed_output(clean.null_placeholders(trimmed))
 
 
 def _converted(spark: SparkSession, base_dir: str, job: str, op) -> DataFrame:
@@ -97,7 +97,8 @@ def quarantine_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rejects table of cleaning: every cell that was present but could not be read."""
     ws = Workspace.new(spark, "quarantine_failures")
     trimmed, _, _ = _trimmed(spark, base_dir)
-    path = write_rejects(ws, rejects.explode(clean.clean_listing(trimmed)))
+    staged = ws.stage(clean.clean_listing(trimmed).select(rejects.REJECTS), "annotated")
+    path = write_rejects(ws, rejects.explode(staged))
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
@@ -192,3 +193,93 @@ def stamp_requested_postcode(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("postcode").alias("address_postcode"),
         F.coalesce(F.col("postcode") == F.col("request_key"), F.lit(False)).alias("agrees"),
     )
+
+
+# DuckDB statements of the feed jobs above, over views named after the input tables.
+
+_PAGES_SQL = "SELECT DISTINCT ON (request_key, cycle) * FROM snapshot_pages"
+
+_COUNT_SQL = "TRY_CAST(NULLIF(regexp_replace(split_part(trim(header_text), ' ', 1), '[^0-9]', '', 'g'), '') AS BIGINT)"
+
+_COUNTS_SQL = f"SELECT request_key, {_COUNT_SQL} AS expected_count FROM ({_PAGES_SQL}) WHERE cycle = 1"
+
+TRIM_EDGE_COLUMNS_SQL = f"""
+WITH p AS ({_PAGES_SQL}),
+r AS (SELECT DISTINCT ON (request_key, cycle, row_pos) * FROM snapshot_rows)
+SELECT r.request_key, r.cycle, r.row_pos, p.headers[2:len(p.headers) - 1] AS headers,
+       list_transform(range(2, len(p.headers)), lambda i: r.cells[i]) AS cells
+FROM r JOIN p USING (request_key, cycle)
+"""
+
+_HEADER_COLUMN_SQL = """CASE WHEN m IN ('company', 'status', 'net_assets', 'turnover', 'name', 'reg_no', 'type', 'size',
+  'employees', 'adversity', 'accounts', 'directors', 'incorporation', 'accounts_year_end', 'accounts_due_by',
+  'accounts_last_made', 'website', 'address', 'county', 'sic_code', 'current_assets', 'total_assets',
+  'current_liabilities', 'total_liabilities', 'current_assets_perc', 'fixed_assets_perc', 'total_assets_perc',
+  'net_assets_perc', 'current_liabilities_perc', 'long_term_liabilities_perc', 'total_liabilities_perc',
+  'turnover_perc') THEN m END"""
+
+RENAME_HEADERS_SQL = f"""
+WITH h AS (SELECT DISTINCT request_key, cycle, unnest(headers[2:len(headers) - 1]) AS header FROM ({_PAGES_SQL})),
+c AS (SELECT header, count(*) AS pages FROM h GROUP BY header),
+m AS (SELECT header, pages, replace(trim(regexp_replace(replace(replace(replace(replace(lower(header), 'acc.', 'accounts'),
+        'liab.', 'liabilities'), '%', 'perc'), '.', ''), '\\s+', ' ', 'g')), ' ', '_') AS m FROM c)
+SELECT header, {_HEADER_COLUMN_SQL} AS column_name, pages FROM m
+"""
+
+SKIP_EMPTY_LISTINGS_SQL = f"""
+SELECT request_key, expected_count FROM ({_COUNTS_SQL}) WHERE expected_count > 0
+"""
+
+_COMPANY_CELLS_SQL = f"""
+SELECT request_key, cycle, row_pos, cells[list_position(headers, 'Company')] AS company_raw FROM ({TRIM_EDGE_COLUMNS_SQL})
+"""
+
+DEDUP_FIRST_SEEN_SQL = f"""
+SELECT request_key, company_raw, cycle, row_pos FROM ({_COMPANY_CELLS_SQL})
+WHERE company_raw IS NOT NULL AND company_raw NOT IN ('', '–')
+QUALIFY row_number() OVER (PARTITION BY request_key, company_raw ORDER BY cycle, row_pos) = 1
+"""
+
+SNAPSHOT_CUTOFF_SQL = f"""
+WITH l AS ({SKIP_EMPTY_LISTINGS_SQL}),
+cyc AS (SELECT DISTINCT request_key, cycle FROM snapshot_pages WHERE cycle <= 50 AND request_key IN (SELECT request_key FROM l)),
+n AS (SELECT request_key, cycle, count(*) AS new_companies FROM ({DEDUP_FIRST_SEEN_SQL}) GROUP BY ALL),
+j AS (SELECT cyc.request_key, cyc.cycle, coalesce(n.new_companies, 0) AS new_companies FROM cyc LEFT JOIN n USING (request_key, cycle)),
+w AS (SELECT *, coalesce(sum(new_companies) OVER (PARTITION BY request_key ORDER BY cycle
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seen_before FROM j)
+SELECT w.request_key, w.cycle, CAST(new_companies AS BIGINT) AS new_companies, CAST(seen_before AS BIGINT) AS seen_before,
+       seen_before < l.expected_count AS kept
+FROM w JOIN l USING (request_key)
+"""
+
+_KEPT_SQL = f"""
+WITH l AS ({SKIP_EMPTY_LISTINGS_SQL}),
+f AS (SELECT request_key, company_raw, cycle, row_pos FROM ({_COMPANY_CELLS_SQL})
+      WHERE cycle <= 50 AND company_raw IS NOT NULL AND company_raw NOT IN ('', '–')
+        AND request_key IN (SELECT request_key FROM l)
+      QUALIFY row_number() OVER (PARTITION BY request_key, company_raw ORDER BY cycle, row_pos) = 1),
+pc AS (SELECT request_key, cycle, count(*) AS n FROM f GROUP BY ALL),
+sb AS (SELECT pc.*, coalesce(sum(n) OVER (PARTITION BY request_key ORDER BY cycle
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seen_before, l.expected_count
+       FROM pc JOIN l USING (request_key))
+SELECT request_key, cycle, n FROM sb WHERE seen_before < expected_count
+"""
+
+COVERAGE_REPORT_SQL = f"""
+WITH k AS ({_KEPT_SQL}),
+rec AS (SELECT request_key, count(DISTINCT cycle) AS cycles, sum(n) AS extracted FROM k GROUP BY request_key),
+keys AS (SELECT request_key FROM snapshot_pages UNION SELECT request_key FROM snapshot_rows),
+c AS ({_COUNTS_SQL})
+SELECT keys.request_key, CAST(coalesce(cycles, 0) AS INTEGER) AS cycles, CAST(coalesce(extracted, 0) AS BIGINT) AS extracted,
+       c.expected_count,
+       CASE WHEN c.expected_count > 0 THEN round_even(100.0 * coalesce(extracted, 0) / c.expected_count, 2) END AS coverage_pct
+FROM keys LEFT JOIN c USING (request_key) LEFT JOIN rec USING (request_key)
+"""
+
+SORT_COLUMN_YIELD_SQL = f"""
+WITH v AS (SELECT request_key, cycle, sort_header, sort_desc FROM ({_PAGES_SQL}) WHERE cycle BETWEEN 2 AND 50),
+n AS (SELECT request_key, cycle, count(*) AS new_companies FROM ({DEDUP_FIRST_SEEN_SQL}) GROUP BY ALL)
+SELECT sort_header, sort_desc, count(*) AS pages, CAST(coalesce(sum(new_companies), 0) AS BIGINT) AS new_companies,
+       CAST(coalesce(sum(new_companies), 0) AS DOUBLE) / count(*) AS avg_new
+FROM v LEFT JOIN n USING (request_key, cycle) GROUP BY sort_header, sort_desc
+"""

@@ -50,13 +50,13 @@ def listing_batch(
         "left_semi",
     )
     rows, table_bad = listing_rows_from(wanted)
-    trimmed = rows.select(
+    trimmed = feed.with_positions(rows.select(
         "request_key",
         "cycle",
         "row_pos",
         feed.inner_headers(F.col("headers")).alias("headers"),
         feed.align_cells(F.col("headers"), F.col("cells")).alias("cells"),
-    )
+    ))
     annotated = reconcile.reconcile_snapshots(trimmed, counts, cap)
     staged = ws.stage(annotated, "batch")
     write_rejects(ws, P.failed_fetches(caps), count_bad, table_bad, rejects.explode(staged))

@@ -86,3 +86,78 @@ def company_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of stored companies that differ in their new capture."""
     ws = Workspace.new(spark, "company_field_changes")
     return reports.company_field_changes(reconciled(spark, base_dir, ws), _companies(spark, base_dir))
+
+
+# DuckDB statements of the reports above, over views named after the input tables.
+
+AREA_FINANCIAL_SUMMARY_SQL = """
+SELECT regexp_extract(postcode, '^([A-Z]+)', 1) AS area, status,
+       count(*) AS companies, count(net_assets) AS reporting,
+       CAST(sum(net_assets) AS BIGINT) AS total_net_assets,
+       CAST(sum(turnover) AS BIGINT) AS total_turnover,
+       count(*) FILTER (WHERE net_assets < 0) AS negative
+FROM stored_companies
+WHERE regexp_extract(postcode, '^([A-Z]+)', 1) <> ''
+GROUP BY ALL
+"""
+
+TOP_COMPANIES_BY_NET_ASSETS_SQL = """
+SELECT outward, CAST(rank AS INTEGER) AS rank, company, net_assets FROM (
+  SELECT split_part(postcode, '-', 1) AS outward, company, net_assets,
+         row_number() OVER (PARTITION BY split_part(postcode, '-', 1) ORDER BY net_assets DESC, company) AS rank
+  FROM stored_companies WHERE postcode IS NOT NULL AND net_assets IS NOT NULL)
+WHERE rank <= 10
+"""
+
+INCORPORATION_COHORTS_SQL = """
+SELECT CAST(year(incorporation) AS INTEGER) AS year, status, count(*) AS companies,
+       count(accounts_last_made) AS filed, CAST(avg(net_assets) AS DOUBLE) AS avg_net_assets
+FROM stored_companies WHERE incorporation IS NOT NULL GROUP BY ALL
+"""
+
+ACCOUNTS_OVERDUE_SQL = """
+SELECT company, postcode, accounts_due_by, CAST(DATE '2026-10-01' - accounts_due_by AS INTEGER) AS days_overdue
+FROM stored_companies
+WHERE status = 'Active' AND accounts_due_by IS NOT NULL AND accounts_due_by < DATE '2026-10-01'
+"""
+
+SIC_CODE_COUNTS_SQL = """
+WITH listed AS (
+  SELECT list_filter(list_transform(string_split(sic_code, ','), lambda x: trim(x)), lambda x: x <> '') AS codes
+  FROM stored_companies WHERE sic_code IS NOT NULL),
+codes AS (SELECT unnest(list_distinct(codes)) AS sic_code, codes[1] AS first_code FROM listed)
+SELECT sic_code, count(*) AS companies, count(*) FILTER (WHERE sic_code = first_code) AS listed_first
+FROM codes GROUP BY sic_code
+"""
+
+REGISTERED_OFFICE_HOTSPOTS_SQL = """
+WITH per AS (SELECT postcode, count(*) AS companies FROM stored_companies WHERE postcode IS NOT NULL GROUP BY postcode),
+total AS (SELECT count(*) AS n FROM stored_companies WHERE postcode IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY companies DESC, postcode) AS INTEGER) AS rank, postcode, companies,
+       CAST(companies AS DOUBLE) / total.n AS share
+FROM per, total
+QUALIFY rank <= 20
+"""
+
+STORED_POSTCODE_MISMATCH_SQL = """
+WITH t AS (SELECT company, postcode, string_split_regex(trim(address), ' +') AS w FROM stored_companies),
+d AS (SELECT company, postcode, CASE WHEN len(w) >= 2 THEN upper(w[len(w) - 1] || '-' || w[len(w)]) END AS address_postcode FROM t)
+SELECT company, postcode, address_postcode FROM d WHERE postcode IS DISTINCT FROM address_postcode
+"""
+
+OUTWARD_COMPANY_SUMMARY_SQL = """
+SELECT split_part(postcode, '-', 1) AS outward, count(*) AS companies,
+       CAST(sum(net_assets) AS BIGINT) AS total_net_assets, min(incorporation) AS earliest_incorporation
+FROM stored_companies WHERE postcode IS NOT NULL GROUP BY 1
+"""
+
+EXPECTED_VS_STORED_SQL = """
+WITH p AS (SELECT DISTINCT ON (request_key, cycle) * FROM snapshot_pages WHERE cycle = 1),
+c AS (SELECT request_key,
+             TRY_CAST(NULLIF(regexp_replace(split_part(trim(header_text), ' ', 1), '[^0-9]', '', 'g'), '') AS BIGINT) AS expected_count
+      FROM p),
+s AS (SELECT postcode, count(*) AS stored FROM stored_companies GROUP BY postcode)
+SELECT request_key, expected_count, coalesce(stored, 0) AS stored, expected_count - coalesce(stored, 0) AS gap
+FROM c LEFT JOIN s ON s.postcode = c.request_key
+WHERE expected_count > 0 AND contains(request_key, '-')
+"""
