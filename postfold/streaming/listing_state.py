@@ -1,0 +1,216 @@
+"""Streaming reconciliation of the listing feed, with state kept per listing.
+
+Pages and rows of the feed arrive as two streams, in any order, late or replayed. Both are
+tagged and unioned into one stream keyed by ``request_key``; a stateful operator
+(``applyInPandasWithState``) keeps, per listing:
+
+* the pages seen so far: where the Company cell sits, and the advertised count of cycle 1;
+* rows whose page has not arrived yet;
+* per raw Company cell, the lowest (cycle, row_pos) seen.
+
+Everything a listing needs is bounded by its pages (at most ``cap`` views of a bounded page
+size), so the state of one key stays small. State lives in the query's checkpoint, so a
+restarted query resumes with it. Each trigger emits only what changed; the sink is an
+append-only log written per batch id, so a replayed batch overwrites itself and readers
+fold the log (minimum order per company, latest version per listing).
+"""
+
+from __future__ import annotations
+
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from postfold.functions import cells as C
+from postfold.operators.feed import inner_headers
+from postfold.sources.tables import stream_table
+
+EN_DASH = C.EN_DASH
+
+FEED_EVENT = "kind string, request_key string, cycle int, row_pos int, company_pos int, expected_count long, cells array<string>"
+STATE_SCHEMA = "data string"
+
+
+def feed_events(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Pages and rows of the feed as one stream of events keyed by listing."""
+    pages = stream_table(spark, base_dir, "snapshot_pages", files_per_trigger).select(
+        F.lit("page").alias("kind"),
+        "request_key",
+        "cycle",
+        F.lit(None).cast("int").alias("row_pos"),
+        F.array_position(inner_headers(F.col("headers")), F.lit("Company")).cast("int").alias("company_pos"),
+        C.advertised_count(F.col("header_text")).alias("expected_count"),
+        F.lit(None).cast("array<string>").alias("cells"),
+    )
+    rows = stream_table(spark, base_dir, "snapshot_rows", files_per_trigger).select(
+        F.lit("row").alias("kind"),
+        "request_key",
+        "cycle",
+        "row_pos",
+        F.lit(None).cast("int").alias("company_pos"),
+        F.lit(None).cast("bigint").alias("expected_count"),
+        "cells",
+    )
+    return pages.unionByName(rows)
+
+
+def _company(cells, pos: int | None) -> str | None:
+    """The Company cell of a row, given the 1-based position of 'Company' among inner headers."""
+    if cells is None or not pos:
+        return None
+    cells = list(cells)
+    if pos >= len(cells):
+        return None
+    value = cells[pos]
+    return None if value is None or value in ("", EN_DASH) else value
+
+
+class _Listing:
+    def __init__(self, raw: str | None):
+        d = json.loads(raw) if raw else {}
+        self.pages: dict[str, int] = d.get("pages", {})
+        self.expected = d.get("expected")
+        self.has_first = d.get("has_first", False)
+        self.pending: list[list] = d.get("pending", [])
+        self.best: dict[str, list[int]] = d.get("best", {})
+        self.version: int = d.get("version", 0)
+        self.changed: set[str] = set()
+        self.touched = False
+
+    def dump(self) -> str:
+        return json.dumps({
+            "pages": self.pages, "expected": self.expected, "has_first": self.has_first,
+            "pending": self.pending, "best": self.best, "version": self.version,
+        })
+
+    def offer(self, cycle: int, row_pos: int, company: str | None) -> None:
+        if company is None:
+            return
+        current = self.best.get(company)
+        if current is None or (cycle, row_pos) < (current[0], current[1]):
+            self.best[company] = [cycle, row_pos]
+            self.changed.add(company)
+
+    def add_page(self, cycle: int, company_pos, expected) -> None:
+        key = str(cycle)
+        if key in self.pages:
+            return
+        self.touched = True
+        pos = int(company_pos) if company_pos is not None and not pd.isna(company_pos) else 0
+        self.pages[key] = pos
+        if cycle == 1:
+            self.has_first = True
+            self.expected = None if expected is None or pd.isna(expected) else int(expected)
+        waiting, self.pending = [p for p in self.pending if p[0] == cycle], [p for p in self.pending if p[0] != cycle]
+        for c, row_pos, cells in waiting:
+            self.offer(c, row_pos, _company(cells, pos))
+
+    def add_row(self, cycle: int, row_pos: int, cells) -> None:
+        self.touched = True
+        pos = self.pages.get(str(cycle))
+        if pos is None:
+            self.pending.append([cycle, row_pos, None if cells is None else list(cells)])
+        else:
+            self.offer(cycle, row_pos, _company(cells, pos))
+
+    def coverage(self, cap: int) -> tuple[int, int, int | None]:
+        """(cycles, extracted, expected_count) as the batch coverage report defines them."""
+        expected = self.expected if self.has_first else None
+        if not expected or expected <= 0:
+            return 0, 0, expected
+        per_cycle = Counter(c for c, _ in self.best.values() if c <= cap)
+        seen = cycles = extracted = 0
+        for c in sorted(per_cycle):
+            if seen < expected:
+                cycles += 1
+                extracted += per_cycle[c]
+            seen += per_cycle[c]
+        return cycles, extracted, expected
+
+
+def _apply(key, frames: Iterator[pd.DataFrame], state) -> _Listing:
+    listing = _Listing(state.get[0] if state.exists else None)
+    for pdf in frames:
+        for kind, cycle, row_pos, company_pos, expected, cells in zip(
+            pdf["kind"], pdf["cycle"], pdf["row_pos"], pdf["company_pos"], pdf["expected_count"], pdf["cells"]
+        ):
+            if kind == "page":
+                listing.add_page(int(cycle), company_pos, expected)
+            else:
+                listing.add_row(int(cycle), int(row_pos), cells)
+    return listing
+
+
+DEDUP_OUTPUT = "request_key string, company_raw string, cycle int, row_pos int"
+
+
+def _dedup_updates(key, frames, state):
+    listing = _apply(key, frames, state)
+    state.update((listing.dump(),))
+    changed = sorted(listing.changed)
+    yield pd.DataFrame({
+        "request_key": [key[0]] * len(changed),
+        "company_raw": changed,
+        "cycle": [listing.best[c][0] for c in changed],
+        "row_pos": [listing.best[c][1] for c in changed],
+    })
+
+
+COVERAGE_OUTPUT = "request_key string, version long, cycles int, extracted long, expected_count long"
+
+
+def _coverage_updates(cap: int):
+    def update(key, frames, state):
+        listing = _apply(key, frames, state)
+        if listing.touched or listing.changed:
+            listing.version += 1
+        state.update((listing.dump(),))
+        if listing.version == 0:
+            yield pd.DataFrame({c: [] for c in ["request_key", "version", "cycles", "extracted", "expected_count"]})
+            return
+        cycles, extracted, expected = listing.coverage(cap)
+        yield pd.DataFrame({
+            "request_key": [key[0]], "version": [listing.version], "cycles": [cycles],
+            "extracted": [extracted], "expected_count": pd.array([expected], dtype="Int64"),
+        })
+
+    return update
+
+
+def dedup_updates(events: DataFrame) -> DataFrame:
+    """A stream of (request_key, company_raw, cycle, row_pos) whenever a first sighting improves."""
+    return events.groupBy("request_key").applyInPandasWithState(
+        _dedup_updates, DEDUP_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def coverage_updates(events: DataFrame, cap: int = 50) -> DataFrame:
+    """A stream of versioned coverage rows, one whenever a listing's state changes."""
+    return events.groupBy("request_key").applyInPandasWithState(
+        _coverage_updates(cap), COVERAGE_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def fold_dedup(log: DataFrame) -> DataFrame:
+    """The current first sighting per listing and company from the update log."""
+    order = F.struct("cycle", "row_pos")
+    return log.groupBy("request_key", "company_raw").agg(F.min(order).alias("_o")).select(
+        "request_key", "company_raw", F.col("_o.cycle").alias("cycle"), F.col("_o.row_pos").alias("row_pos")
+    )
+
+
+def fold_coverage(log: DataFrame) -> DataFrame:
+    """The latest coverage row per listing from the update log."""
+    latest = log.groupBy("request_key").agg(F.max_by(F.struct("cycles", "extracted", "expected_count"), "version").alias("_r"))
+    return latest.select(
+        "request_key",
+        F.col("_r.cycles").cast("int").alias("cycles"),
+        F.col("_r.extracted").cast("bigint").alias("extracted"),
+        F.col("_r.expected_count").cast("bigint").alias("expected_count"),
+        C.half_even_percent(F.col("_r.extracted"), F.col("_r.expected_count")).alias("coverage_pct"),
+    )
