@@ -27,18 +27,26 @@ def scan_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.scan_captures(caps)
 
 
-def listing_rows_from(caps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of the first table of each page's winning capture."""
+def listing_rows_from(caps: DataFrame, ws: Workspace | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of the first table of each page's winning capture.
+
+    With a workspace, the parsed output is staged there once, so rows and rejects are read
+    from one parse of the pages.
+    """
     winners = P.winning_captures(caps)
     parsed = P.keep_winners(P.parse_tables(P.usable(caps)), winners, ["capture_id", "row_pos"])
+    if ws is not None:
+        parsed = ws.stage(parsed, "parsed_tables")
     return P.listing_rows(parsed), P.table_rejects(parsed)
 
 
-def counts_from(caps: DataFrame) -> tuple[DataFrame, DataFrame]:
+def counts_from(caps: DataFrame, ws: Workspace | None = None) -> tuple[DataFrame, DataFrame]:
     """(counts, rejects) read from the winning cycle-1 capture of each listing."""
     first = caps.where(F.col("cycle") == 1)
     winners = P.winning_captures(first)
     headings = P.keep_winners(P.parse_headings(P.usable(first)), winners, ["capture_id"])
+    if ws is not None:
+        headings = ws.stage(headings, "parsed_headings")
     counts = P.expected_counts(headings)
     return counts.select("request_key", "expected_count"), P.count_rejects(counts)
 
@@ -46,16 +54,15 @@ def counts_from(caps: DataFrame) -> tuple[DataFrame, DataFrame]:
 def extract_listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Header and cell rows of every usable listing capture; pages without a table rejected."""
     ws = Workspace.new(spark, "extract_listing_rows")
-    rows, bad = listing_rows_from(listing_captures(spark, base_dir))
-    staged = ws.stage(rows, "rows")
+    rows, bad = listing_rows_from(listing_captures(spark, base_dir), ws)
     write_rejects(ws, bad)
-    return staged
+    return rows
 
 
 def extract_expected_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each listing's advertised company count, from its cycle-1 capture; unreadable counts rejected."""
     ws = Workspace.new(spark, "extract_expected_counts")
-    counts, bad = counts_from(listing_captures(spark, base_dir))
+    counts, bad = counts_from(listing_captures(spark, base_dir), ws)
     write_rejects(ws, bad)
     return counts
 

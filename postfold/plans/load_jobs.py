@@ -41,15 +41,14 @@ def listing_batch(
 ) -> DataFrame:
     """Cleaned, reconciled company rows of the work list's captured listings, staged in ``ws``."""
     caps = work_captures(spark, base_dir, work)
-    counts, count_bad = counts_from(caps)
-    counts = ws.stage(counts, "counts")
+    counts, count_bad = counts_from(caps, ws)
     positive = feed.skip_empty_listings(counts)
     wanted = caps.join(
         positive.select(F.col("request_key").alias("_rk")),
         P.request_key_of(F.col("url")) == F.col("_rk"),
         "left_semi",
     )
-    rows, table_bad = listing_rows_from(wanted)
+    rows, table_bad = listing_rows_from(wanted, ws)
     trimmed = feed.with_positions(rows.select(
         "request_key",
         "cycle",

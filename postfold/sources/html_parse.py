@@ -1,4 +1,5 @@
-"""Small per-page HTML readers built on the standard library's ``html.parser``.
+"""Small per-page HTML readers: a regular-expression tokenizer for the listing table and the
+standard library's ``html.parser`` for folder links and the count heading.
 
 These are the only Python that runs per row. Each reads one page body and returns plain
 Python values; :mod:`postfold.sources.pages` runs them over Arrow batches on the executors.
@@ -7,6 +8,8 @@ Spark's XML functions cannot be used here because captured pages are HTML, not X
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # HTML elements that never have content or an end tag.
@@ -20,81 +23,73 @@ def _join_text(pieces: list[str]) -> str:
     return "  ".join(p.strip() for p in pieces if p.strip())
 
 
-class _FirstTable(HTMLParser):
-    """Collects the rows of the first <table>: each row a list of cell texts."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.found = False
-        self.done = False
-        self.depth = 0
-        self.rows: list[list[str]] = []
-        self._row: list[str] | None = None
-        self._cell: list[str] | None = None
-
-    def _close_cell(self) -> None:
-        if self._cell is not None:
-            if self._row is None:
-                self._row = []
-            self._row.append(_join_text(self._cell))
-            self._cell = None
-
-    def _close_row(self) -> None:
-        self._close_cell()
-        if self._row is not None:
-            self.rows.append(self._row)
-            self._row = None
-
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if tag == "table":
-            if not self.found:
-                self.found, self.depth = True, 1
-            else:
-                self.depth += 1
-            return
-        if not self.found or self.depth != 1:
-            return
-        if tag == "tr":
-            self._close_row()
-            self._row = []
-        elif tag in ("td", "th"):
-            self._close_cell()
-            if self._row is None:
-                self._row = []
-            self._cell = []
-
-    def handle_endtag(self, tag):
-        if self.done or not self.found:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_row()
-                self.done = True
-            return
-        if self.depth != 1:
-            return
-        if tag in ("td", "th"):
-            self._close_cell()
-        elif tag == "tr":
-            self._close_row()
-
-    def handle_data(self, data):
-        if self.found and not self.done and self._cell is not None:
-            self._cell.append(data)
+# Tokens of a page: a comment, or a start or end tag with its name. Text is what lies between.
+_TOKEN = re.compile(r"<!--.*?-->|<(/?)([A-Za-z][A-Za-z0-9]*)\b[^>]*>", re.S)
+_TABLE_START = re.compile(r"<table\b[^>]*>", re.I)
 
 
 def first_table(html: str) -> list[list[str]] | None:
-    """The rows of the page's first table, or None when it has none."""
-    parser = _FirstTable()
-    parser.feed(html)
-    parser.close()
-    if not parser.found:
+    """The rows of the page's first table (each a list of cell texts), or None when it has none.
+
+    A cell is a <td> or <th> of the first table (not of a table nested in it); its text is its
+    text nodes, trimmed, empty ones dropped, joined by two spaces, entities decoded. A new
+    <tr> or cell closes an open one, as browsers do.
+    """
+    found = _TABLE_START.search(html)
+    if found is None:
         return None
-    parser._close_row()
-    return parser.rows
+    rows: list[list[str]] = []
+    row: list[str] | None = None
+    cell: list[str] | None = None
+    depth = 1
+    pos = found.end()
+
+    def close_cell():
+        nonlocal cell, row
+        if cell is not None:
+            if row is None:
+                row = []
+            row.append(_join_text(cell))
+            cell = None
+
+    def close_row():
+        nonlocal row
+        close_cell()
+        if row is not None:
+            rows.append(row)
+            row = None
+
+    for token in _TOKEN.finditer(html, pos):
+        if cell is not None and token.start() > pos:
+            cell.append(unescape(html[pos:token.start()]))
+        pos = token.end()
+        name = token.group(2)
+        if name is None:
+            continue
+        name = name.lower()
+        closing = token.group(1) == "/"
+        if name == "table":
+            depth += -1 if closing else 1
+            if depth == 0:
+                break
+            continue
+        if depth != 1:
+            continue
+        if name == "tr":
+            close_row()
+            if not closing:
+                row = []
+        elif name in ("td", "th"):
+            close_cell()
+            if not closing:
+                if row is None:
+                    row = []
+                cell = []
+    else:
+        if cell is not None and pos < len(html):
+            cell.append(unescape(html[pos:]))
+    close_row()
+    return rows
 
 
 class _Scoped(HTMLParser):
@@ -216,9 +211,28 @@ class _HeaderHeading(_Scoped):
             self.text.append(data)
 
 
+class _Done(Exception):
+    pass
+
+
+class _StoppingHeading(_HeaderHeading):
+    def on_end(self, tag):
+        super().on_end(tag)
+        if self.complete:
+            raise _Done
+
+    def handle_endtag(self, tag):
+        super().handle_endtag(tag)
+        if self.finished:
+            raise _Done
+
+
 def header_heading(html: str) -> str | None:
     """Text of the first <h2> inside the first 'explorer-header' element, or None."""
-    parser = _HeaderHeading()
-    parser.feed(html)
-    parser.close()
+    parser = _StoppingHeading()
+    try:
+        parser.feed(html)
+        parser.close()
+    except _Done:
+        pass
     return None if parser.text is None else "".join(parser.text)
