@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postfold.functions import cells as C
-from postfold.operators.store import first_per_company
+from postfold.operators.store import first_per_company, stored_keys_in
 
 
 def postcode_area(postcode: Column) -> Column:
@@ -117,7 +117,9 @@ def outward_company_summary(companies: DataFrame) -> DataFrame:
 
 def batch_novelty(reconciled: DataFrame, companies: DataFrame) -> DataFrame:
     """Per listing: reconciled rows, rows already stored, and distinct new companies."""
-    stored = companies.select(F.col("company").alias("_stored_company")).withColumn("_stored", F.lit(True))
+    stored = stored_keys_in(reconciled, companies, ["company"]).select(
+        F.col("company").alias("_stored_company")
+    ).withColumn("_stored", F.lit(True))
     tagged = reconciled.select("request_key", "company").join(
         stored, F.col("company") == F.col("_stored_company"), "left"
     )
@@ -132,7 +134,9 @@ def batch_novelty(reconciled: DataFrame, companies: DataFrame) -> DataFrame:
 def expected_vs_stored(listings: DataFrame, companies: DataFrame) -> DataFrame:
     """Full-postcode listings: advertised count against the companies stored for that postcode."""
     wanted = listings.where(F.col("request_key").contains("-"))
-    per_postcode = companies.where(F.col("postcode").isNotNull()).groupBy("postcode").agg(F.count("*").alias("stored"))
+    # Only stored rows of the wanted postcodes are counted: the listing keys probe the table.
+    keys = wanted.select(F.col("request_key").alias("postcode")).distinct()
+    per_postcode = companies.join(keys, "postcode", "left_semi").groupBy("postcode").agg(F.count("*").alias("stored"))
     joined = wanted.join(per_postcode, wanted["request_key"] == per_postcode["postcode"], "left")
     stored = F.coalesce(F.col("stored"), F.lit(0)).cast("bigint")
     return joined.select("request_key", "expected_count", stored.alias("stored"), (F.col("expected_count") - stored).alias("gap"))
@@ -178,7 +182,9 @@ def company_field_changes(reconciled: DataFrame, companies: DataFrame) -> DataFr
     batch = first_per_company(reconciled.where(F.col("company").isNotNull()), ["company"]).select(
         "company", *[F.col(c).alias(f"b_{c}") for c in COMPARED_FIELDS]
     )
-    stored = companies.select("company", *[F.col(c).alias(f"s_{c}") for c in COMPARED_FIELDS])
+    stored = companies.join(batch.select("company"), "company", "left_semi").select(
+        "company", *[F.col(c).alias(f"s_{c}") for c in COMPARED_FIELDS]
+    )
     joined = batch.join(stored, "company")
     changes = F.array(*[
         F.when(

@@ -63,6 +63,16 @@ def first_per_company(batch: DataFrame, key: list[str]) -> DataFrame:
     return batch.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def stored_keys_in(batch_keys: DataFrame, companies: DataFrame, key: list[str]) -> DataFrame:
+    """The stored keys that also occur in ``batch_keys``.
+
+    The stored table is probed by the batch's keys (a semi-join whose build side is the
+    batch), so when the batch is small adaptive execution broadcasts it and the stored
+    keys are scanned in place instead of being shuffled for every load.
+    """
+    return companies.select(*key).join(batch_keys.select(*key).distinct(), key, "left_semi")
+
+
 def new_companies(batch: DataFrame, companies: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Batch rows to add: non-null key, first per key, and not already stored."""
     key = key or ["company"]
@@ -70,7 +80,7 @@ def new_companies(batch: DataFrame, companies: DataFrame, key: list[str] | None
     for k in key:
         valid = valid.where(F.col(k).isNotNull())
     firsts = first_per_company(valid, key)
-    return firsts.join(companies.select(*key), key, "left_anti")
+    return firsts.join(stored_keys_in(firsts, companies, key), key, "left_anti")
 
 
 def null_key_rejects(batch: DataFrame, key: list[str] | None = None) -> DataFrame:
