@@ -57,24 +57,37 @@ def with_positions(trimmed: DataFrame) -> DataFrame:
     )
 
 
+def listing_pages(pages: DataFrame) -> DataFrame:
+    """One row per listing: a map from cycle to its page's inner headers and positions.
+
+    A listing has at most ``cap`` distinct pages, so the map is bounded however large the
+    feed grows. Joining rows to it on ``request_key`` alone keeps every later per-listing
+    step on the same hash partitioning (a join on (request_key, cycle) would re-shuffle).
+    """
+    page_side = distinct_pages(pages).select(*PAGE_KEY, inner_headers(F.col("headers")).alias("headers"))
+    page_side = with_positions(page_side)
+    entry = F.struct("cycle", F.struct("headers", "_pos", "_at").alias("page"))
+    return page_side.groupBy("request_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_pages"))
+
+
 def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Each distinct feed row with its page's headers, the unnamed edge columns removed.
 
-    The result also carries ``_pos`` and ``_at`` (see :func:`with_positions`), computed on
-    the page side of the join. After the copies are collapsed, rows and pages are
-    hash-partitioned by listing alone: every later step of reconciliation works within one
-    listing (at most ``cap`` pages of a bounded page size), so the dedup window, the
-    per-cycle counts, the cutoff and its join all reuse this one partitioning.
+    The result also carries ``_pos`` and ``_at`` (see :func:`with_positions`), computed per
+    page. After the copies are collapsed (a grouped aggregate that combines map-side), rows
+    meet their listing's pages in a join on ``request_key``; the result stays
+    hash-partitioned by listing, and the dedup window, the per-cycle counts and the cutoff
+    window downstream all reuse that partitioning instead of shuffling the rows again.
     """
-    page_side = distinct_pages(pages).select(*PAGE_KEY, inner_headers(F.col("headers")).alias("headers"))
-    page_side = with_positions(page_side).repartition("request_key")
-    joined = distinct_rows(rows).repartition("request_key").join(page_side, PAGE_KEY, "inner")
-    return joined.select(
+    joined = distinct_rows(rows).join(listing_pages(pages), "request_key", "inner")
+    page = F.try_element_at(F.col("_pages"), F.col("cycle"))
+    with_page = joined.select(*KEY_COLUMNS, "cells", page.alias("_page")).where(F.col("_page").isNotNull())
+    return with_page.select(
         *KEY_COLUMNS,
-        "headers",
-        F.transform(F.col("headers"), lambda _h, i: F.get(F.col("cells"), i + 1)).alias("cells"),
-        "_pos",
-        "_at",
+        F.col("_page.headers").alias("headers"),
+        F.transform(F.col("_page.headers"), lambda _h, i: F.get(F.col("cells"), i + 1)).alias("cells"),
+        F.col("_page._pos").alias("_pos"),
+        F.col("_page._at").alias("_at"),
     )
 
 

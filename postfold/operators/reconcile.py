@@ -83,22 +83,25 @@ def first_seen_rows(trimmed: DataFrame, counts: DataFrame, cap: int = DEFAULT_CA
     """The trimmed rows reconciliation keeps, before cleaning.
 
     Only listings with a positive count, only cycles up to ``cap``; per listing and raw
-    Company cell the row with the lowest (cycle, row_pos); then only cycles read before the
-    distinct companies already seen reached the advertised count.
+    Company cell the row with the lowest (cycle, row_pos); then only rows of cycles read
+    before the companies already seen reached the advertised count. That last test is a
+    RANGE window counting the listing's first sightings in earlier cycles, so it needs no
+    join and runs on the listing partitioning the trimmed rows already have.
     """
     listings = skip_empty_listings(counts)
     raw = _company_raw()
     candidates = (
         trimmed.where(F.col("cycle") <= cap)
-        .join(listings.select("request_key"), "request_key", "left_semi")
+        .join(listings, "request_key", "inner")
         .withColumn("company_raw", raw)
         .where(_is_company(F.col("company_raw")))
     )
     first_order = Window.partitionBy("request_key", "company_raw").orderBy("cycle", "row_pos")
     first = candidates.withColumn("_rn", F.row_number().over(first_order)).where(F.col("_rn") == 1).drop("_rn")
-    new = first.groupBy("request_key", "cycle").agg(F.count("*").alias("new_companies"))
-    kept_cycles = _cutoff(new, listings).where(F.col("kept")).select("request_key", "cycle")
-    return first.join(kept_cycles, ["request_key", "cycle"], "left_semi")
+    earlier = Window.partitionBy("request_key").orderBy("cycle").rangeBetween(Window.unboundedPreceding, -1)
+    seen_before = F.coalesce(F.count(F.lit(1)).over(earlier), F.lit(0))
+    kept = first.withColumn("_seen_before", seen_before).where(F.col("_seen_before") < F.col("expected_count"))
+    return kept.drop("_seen_before", "expected_count")
 
 
 def reconcile_snapshots(trimmed: DataFrame, counts: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
