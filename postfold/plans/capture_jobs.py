@@ -98,3 +98,12 @@ SELECT source, CAST(to_timestamp(epoch_us(fetched_at) // 86400000000 * 86400) AT
        count(DISTINCT capture_id) AS captures, count(*) - count(DISTINCT capture_id) AS replayed_rows
 FROM c GROUP BY ALL
 """
+
+SCAN_CAPTURES_SQL = """
+WITH c AS (SELECT 'listing' AS source, url, cycle, capture_id, status, fetched_at, html FROM listing_pages
+           UNION ALL SELECT 'folder' AS source, url, CAST(NULL AS INTEGER) AS cycle, capture_id, status, fetched_at, html
+           FROM folder_pages)
+SELECT source, url, cycle, capture_id, fetched_at, html FROM c
+WHERE status = 200 AND html IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, url, cycle ORDER BY fetched_at DESC, capture_id DESC) = 1
+"""

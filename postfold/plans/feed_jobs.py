@@ -283,3 +283,190 @@ SELECT sort_header, sort_desc, count(*) AS pages, CAST(coalesce(sum(new_companie
        CAST(coalesce(sum(new_companies), 0) AS DOUBLE) / count(*) AS avg_new
 FROM v LEFT JOIN n USING (request_key, cycle) GROUP BY sort_header, sort_desc
 """
+
+_NULLED_SQL = f"""
+SELECT request_key, cycle, row_pos, headers,
+       list_transform(cells, lambda c: CASE WHEN c = '' OR c = '–' THEN NULL ELSE c END) AS cells
+FROM ({TRIM_EDGE_COLUMNS_SQL})
+"""
+
+NULL_PLACEHOLDERS_SQL = _NULLED_SQL
+
+
+def _named_cell(name: str) -> str:
+    return f"cells[list_position(headers, '{name}')]"
+
+
+def _money_sql(cell: str) -> str:
+    number = f"TRY_CAST(regexp_replace({cell}, '[^0-9.\\-]', '', 'g') AS DECIMAL(24,6))"
+    suffix = f"lower(regexp_replace({cell}, '[^A-Za-z]', '', 'g'))"
+    factor = f"CASE {suffix} WHEN '' THEN 1 WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 END"
+    return f"TRY_CAST(trunc({number} * CAST({factor} AS DECIMAL(7,0))) AS BIGINT)"
+
+
+def _date_sql(cell: str) -> str:
+    t = f"trim(regexp_replace({cell}, ' +', ' ', 'g'))"
+    month = f"split_part({t}, ' ', 2)"
+    normal = f"split_part({t}, ' ', 1) || ' ' || upper({month}[1]) || lower({month}[2:]) || ' ' || split_part({t}, ' ', 3)"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}') "
+            f"THEN CAST(try_strptime({normal}, '%d %b %Y') AS DATE) END")
+
+
+def _percent_sql(cell: str) -> str:
+    number = f"TRY_CAST(regexp_replace({cell}, '[^0-9.\\-]', '', 'g') AS DECIMAL(24,8))"
+    return f"CAST(round_even({number} * 0.01, 4) AS DOUBLE)"
+
+
+_MONEY = [("net_assets", "Net Assets"), ("turnover", "Turnover"), ("current_assets", "Current Assets"),
+          ("total_assets", "Total Assets"), ("current_liabilities", "Current Liab."), ("total_liabilities", "Total Liab.")]
+_DATES = [("incorporation", "Incorporation"), ("accounts_year_end", "Acc. Year End"),
+          ("accounts_due_by", "Acc. Due By"), ("accounts_last_made", "Acc. Last Made")]
+_PERCENTS = [("current_assets_perc", "Current Assets %"), ("fixed_assets_perc", "Fixed Assets %"),
+             ("total_assets_perc", "Total Assets %"), ("net_assets_perc", "Net Assets %"),
+             ("current_liabilities_perc", "Current Liab. %"), ("long_term_liabilities_perc", "Long Term Liab. %"),
+             ("total_liabilities_perc", "Total Liab. %"), ("turnover_perc", "Turnover %")]
+
+NORMALIZE_MONEY_SQL = "SELECT request_key, cycle, row_pos, " + ", ".join(
+    f"{_money_sql(_named_cell(h))} AS {c}" for c, h in _MONEY) + f" FROM ({_NULLED_SQL})"
+
+NORMALIZE_DATES_SQL = "SELECT request_key, cycle, row_pos, " + ", ".join(
+    f"{_date_sql(_named_cell(h))} AS {c}" for c, h in _DATES) + f" FROM ({_NULLED_SQL})"
+
+NORMALIZE_PERCENTAGES_SQL = "SELECT request_key, cycle, row_pos, " + ", ".join(
+    f"{_percent_sql(_named_cell(h))} AS {c}" for c, h in _PERCENTS) + f" FROM ({_NULLED_SQL})"
+
+_ADDRESS_WORDS = f"string_split_regex(trim({_named_cell('Address')}), ' +')"
+
+DERIVE_POSTCODE_SQL = f"""
+SELECT request_key, cycle, row_pos,
+       CASE WHEN len(w) >= 2 THEN upper(w[len(w) - 1] || '-' || w[len(w)]) END AS postcode
+FROM (SELECT request_key, cycle, row_pos, {_ADDRESS_WORDS} AS w FROM ({_NULLED_SQL}))
+"""
+
+SPLIT_COMPANY_ADDRESS_SQL = f"""
+SELECT request_key, cycle, row_pos,
+       CASE WHEN strpos(c, '  ') > 0 THEN c[1:strpos(c, '  ') - 1] ELSE c END AS company,
+       CASE WHEN strpos(c, '  ') > 0 THEN c[strpos(c, '  ') + 2:] ELSE a END AS address
+FROM (SELECT request_key, cycle, row_pos, {_named_cell('Company')} AS c, {_named_cell('Address')} AS a FROM ({_NULLED_SQL}))
+"""
+
+RECAPTURE_WORKLIST_SQL = f"""
+SELECT request_key,
+       CASE WHEN expected_count IS NULL THEN 'no_count' ELSE 'short' END AS reason,
+       CASE WHEN expected_count IS NULL THEN NULL ELSE expected_count - extracted END AS missing
+FROM ({COVERAGE_REPORT_SQL})
+WHERE expected_count IS NULL OR coverage_pct < 100
+"""
+
+_STORED_LISTING_COLUMNS = (
+    "'company', 'status', 'net_assets', 'turnover', 'name', 'reg_no', 'type', 'size', 'employees', 'adversity', "
+    "'accounts', 'directors', 'incorporation', 'accounts_year_end', 'accounts_due_by', 'accounts_last_made', "
+    "'website', 'address', 'county', 'sic_code', 'current_assets', 'total_assets', 'current_liabilities', "
+    "'total_liabilities', 'current_assets_perc', 'fixed_assets_perc', 'total_assets_perc', 'net_assets_perc', "
+    "'current_liabilities_perc', 'long_term_liabilities_perc', 'total_liabilities_perc', 'turnover_perc'"
+)
+
+
+def _mapped_sql(h: str) -> str:
+    m = (f"replace(trim(regexp_replace(replace(replace(replace(replace(lower({h}), 'acc.', 'accounts'), "
+         f"'liab.', 'liabilities'), '%', 'perc'), '.', ''), '\\s+', ' ', 'g')), ' ', '_')")
+    return f"CASE WHEN {m} IN ({_STORED_LISTING_COLUMNS}) THEN {m} END"
+
+
+_TEXT = ["status", "name", "reg_no", "type", "size", "employees", "adversity", "accounts", "directors",
+         "website", "county", "sic_code"]
+
+
+def _mapped_cell(column: str) -> str:
+    return f"cells[list_position(cols, '{column}')]"
+
+
+def _with_columns_sql(source: str) -> str:
+    return f"SELECT *, list_transform(headers, lambda h: {_mapped_sql('h')}) AS cols FROM ({source})"
+
+
+UNION_SNAPSHOTS_SQL = "SELECT request_key, cycle, row_pos, " + ", ".join(
+    f"{_mapped_cell(c)} AS {c}" for c in [x.strip(" '") for x in _STORED_LISTING_COLUMNS.split(",")]
+) + f" FROM ({_with_columns_sql(TRIM_EDGE_COLUMNS_SQL)})"
+
+
+def _clean_sql(source: str) -> str:
+    """Company records from trimmed rows (request_key, cycle, row_pos, headers, cells)."""
+    values = {c: _mapped_cell(c) for c in _TEXT}
+    values.update({c: _money_sql(_mapped_cell(c)) for c, _ in _MONEY})
+    values.update({c: _date_sql(_mapped_cell(c)) for c, _ in _DATES})
+    values.update({c: _percent_sql(_mapped_cell(c)) for c, _ in _PERCENTS})
+    comp, addr = _mapped_cell("company"), _mapped_cell("address")
+    values["company"] = f"CASE WHEN strpos({comp}, '  ') > 0 THEN {comp}[1:strpos({comp}, '  ') - 1] ELSE {comp} END"
+    values["address"] = f"CASE WHEN strpos({comp}, '  ') > 0 THEN {comp}[strpos({comp}, '  ') + 2:] ELSE {addr} END"
+    words = f"string_split_regex(trim({addr}), ' +')"
+    values["postcode"] = f"CASE WHEN len({words}) >= 2 THEN upper({words}[len({words}) - 1] || '-' || {words}[len({words})]) END"
+    order = ["company", "status", "net_assets", "turnover", "name", "reg_no", "type", "size", "employees",
+             "adversity", "accounts", "directors", "incorporation", "accounts_year_end", "accounts_due_by",
+             "accounts_last_made", "website", "address", "county", "sic_code", "current_assets", "total_assets",
+             "current_liabilities", "total_liabilities", "current_assets_perc", "fixed_assets_perc",
+             "total_assets_perc", "net_assets_perc", "current_liabilities_perc", "long_term_liabilities_perc",
+             "total_liabilities_perc", "turnover_perc", "postcode"]
+    nulled = f"""SELECT request_key, cycle, row_pos, headers,
+        list_transform(cells, lambda c: CASE WHEN c = '' OR c = '–' THEN NULL ELSE c END) AS cells FROM ({source})"""
+    return "SELECT request_key, cycle, row_pos, " + ", ".join(f"{values[c]} AS {c}" for c in order) + (
+        f" FROM ({_with_columns_sql(nulled)})"
+    )
+
+
+CLEAN_LISTING_SQL = _clean_sql(TRIM_EDGE_COLUMNS_SQL)
+
+_KEPT_ROWS_SQL = f"""
+WITH l AS ({SKIP_EMPTY_LISTINGS_SQL}),
+t AS (SELECT *, cells[list_position(headers, 'Company')] AS company_raw FROM ({TRIM_EDGE_COLUMNS_SQL})),
+f AS (SELECT t.*, l.expected_count FROM t JOIN l USING (request_key)
+      WHERE cycle <= 50 AND company_raw IS NOT NULL AND company_raw NOT IN ('', '–')
+      QUALIFY row_number() OVER (PARTITION BY request_key, company_raw ORDER BY cycle, row_pos) = 1),
+s AS (SELECT f.*, count(*) OVER (PARTITION BY request_key ORDER BY cycle
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before FROM f)
+SELECT request_key, cycle, row_pos, headers, cells FROM s WHERE coalesce(seen_before, 0) < expected_count
+"""
+
+RECONCILE_SNAPSHOTS_SQL = _clean_sql(_KEPT_ROWS_SQL)
+
+STAMP_REQUESTED_POSTCODE_SQL = f"""
+SELECT request_key, cycle, row_pos, company, request_key AS postcode, postcode AS address_postcode,
+       coalesce(postcode = request_key, false) AS agrees
+FROM ({RECONCILE_SNAPSHOTS_SQL}) WHERE contains(request_key, '-')
+"""
+
+SORTED_LISTING_PAGE_SQL = f"""
+SELECT request_key, CAST(rank AS INTEGER) AS rank, company, net_assets, cycle, row_pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY net_assets DESC NULLS LAST, company, cycle, row_pos) AS rank
+  FROM ({RECONCILE_SNAPSHOTS_SQL}))
+WHERE rank <= 25
+"""
+
+
+def _reject_cases_sql() -> str:
+    """One row per (row, field) whose cell was present but could not be converted."""
+    parts = []
+    for column, _ in _MONEY:
+        parts.append((column, _mapped_cell(column), _money_sql(_mapped_cell(column))))
+    for column, _ in _DATES:
+        parts.append((column, _mapped_cell(column), _date_sql(_mapped_cell(column))))
+    for column, _ in _PERCENTS:
+        parts.append((column, _mapped_cell(column), _percent_sql(_mapped_cell(column))))
+    addr = _mapped_cell("address")
+    parts.append(("postcode", addr, f"CASE WHEN len(string_split_regex(trim({addr}), ' +')) >= 2 THEN 1 END"))
+    nulled = f"""SELECT request_key, cycle, row_pos, headers,
+        list_transform(cells, lambda c: CASE WHEN c = '' OR c = '–' THEN NULL ELSE c END) AS cells
+        FROM ({TRIM_EDGE_COLUMNS_SQL})"""
+    source = _with_columns_sql(nulled)
+    selects = [
+        f"SELECT request_key AS source, '{field}' AS field, {raw} AS raw_value FROM ({source}) "
+        f"WHERE {raw} IS NOT NULL AND ({value}) IS NULL"
+        for field, raw, value in parts
+    ]
+    return " UNION ALL ".join(selects)
+
+
+REJECT_SUMMARY_SQL = f"""
+SELECT field, count(*) AS rejects, count(DISTINCT raw_value) AS distinct_values, count(DISTINCT source) AS listings
+FROM ({_reject_cases_sql()}) GROUP BY field
+"""

@@ -132,3 +132,8 @@ def conform_company_table(spark: SparkSession, base_dir: str, table_path: str |
     table_path = table_path or ws.table("companies")
     store.create_company_table(spark, table_path)
     return store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
+
+
+CONFORM_COMPANY_TABLE_SQL = """
+SELECT * FROM stored_companies
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postfold.operators import directory as D
 from postfold.operators import feed, reports
 from postfold.plans.common import feed as read_feed
+from postfold.plans import directory_jobs, feed_jobs
 from postfold.plans.feed_jobs import reconciled
 from postfold.sources import directory_json as J
 from postfold.sources.tables import read_table
@@ -161,3 +162,57 @@ SELECT request_key, expected_count, coalesce(stored, 0) AS stored, expected_coun
 FROM c LEFT JOIN s ON s.postcode = c.request_key
 WHERE expected_count > 0 AND contains(request_key, '-')
 """
+
+_RECONCILED_SQL = feed_jobs.RECONCILE_SNAPSHOTS_SQL
+
+BATCH_NOVELTY_SQL = f"""
+WITH r AS ({_RECONCILED_SQL}),
+t AS (SELECT r.request_key, r.company, s.company IS NOT NULL AS stored
+      FROM r LEFT JOIN (SELECT DISTINCT company FROM stored_companies) s ON s.company = r.company)
+SELECT request_key, count(*) AS batch_rows, count(*) FILTER (WHERE stored) AS already_stored,
+       count(DISTINCT company) FILTER (WHERE NOT stored) AS new_companies
+FROM t GROUP BY request_key
+"""
+
+NAMESAKE_CONFLICTS_SQL = f"""
+WITH r AS ({_RECONCILED_SQL}),
+u AS (SELECT company, address, request_key, false AS stored FROM r
+      UNION ALL SELECT company, address, NULL AS request_key, true AS stored FROM stored_companies)
+SELECT company, count(DISTINCT address) AS addresses, count(DISTINCT request_key) AS listings, bool_or(stored) AS stored
+FROM u WHERE company IS NOT NULL GROUP BY company HAVING count(DISTINCT address) > 1
+"""
+
+COMPANY_FIELD_CHANGES_SQL = f"""
+WITH r AS ({_RECONCILED_SQL}),
+b AS (SELECT * FROM r WHERE company IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY company ORDER BY request_key, cycle, row_pos) = 1),
+j AS (SELECT b.company,
+             [s.status, CAST(s.net_assets AS VARCHAR), CAST(s.turnover AS VARCHAR), CAST(s.total_assets AS VARCHAR),
+              CAST(s.total_liabilities AS VARCHAR), strftime(s.accounts_last_made, '%Y-%m-%d'), s.address, s.postcode] AS sv,
+             [b.status, CAST(b.net_assets AS VARCHAR), CAST(b.turnover AS VARCHAR), CAST(b.total_assets AS VARCHAR),
+              CAST(b.total_liabilities AS VARCHAR), strftime(b.accounts_last_made, '%Y-%m-%d'), b.address, b.postcode] AS bv
+      FROM b JOIN stored_companies s USING (company)),
+f AS (SELECT company, unnest(['status', 'net_assets', 'turnover', 'total_assets', 'total_liabilities',
+                             'accounts_last_made', 'address', 'postcode']) AS field,
+             unnest(sv) AS stored_value, unnest(bv) AS batch_value FROM j)
+SELECT company, field, stored_value, batch_value FROM f WHERE stored_value IS DISTINCT FROM batch_value
+"""
+
+DIRECTORY_COMPLETION_SQL = f"""
+WITH d AS (SELECT DISTINCT upper(outward) AS outward, upper(postcode) AS postcode
+           FROM ({directory_jobs.FLATTEN_DIRECTORY_SQL})),
+s AS (SELECT DISTINCT postcode FROM stored_companies WHERE postcode IS NOT NULL),
+j AS (SELECT d.outward, d.postcode, s.postcode IS NOT NULL AS loaded FROM d LEFT JOIN s USING (postcode))
+SELECT outward, count(*) AS postcodes, count(*) FILTER (WHERE loaded) AS loaded,
+       count(*) FILTER (WHERE NOT loaded) AS pending,
+       CAST(round_even(CAST(count(*) FILTER (WHERE loaded) AS DECIMAL(18,0)) * 100 / count(*), 2) AS DOUBLE) AS pct_loaded
+FROM j GROUP BY outward
+"""
+
+INGEST_COMPANIES_SQL = f"""
+WITH r AS ({_RECONCILED_SQL}),
+n AS (SELECT * EXCLUDE (request_key, cycle, row_pos) FROM r
+      WHERE company IS NOT NULL AND company NOT IN (SELECT company FROM stored_companies)
+      QUALIFY row_number() OVER (PARTITION BY company ORDER BY request_key, cycle, row_pos) = 1)
+SELECT * FROM stored_companies UNION ALL SELECT * FROM n
+"""

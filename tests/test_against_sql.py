@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postfold.plans import capture_jobs, directory_jobs, feed_jobs, report_jobs
+from postfold.plans import capture_jobs, directory_jobs, feed_jobs, load_jobs, report_jobs
 
 from .sqlcheck import assert_same
 
@@ -34,6 +34,26 @@ CASES = [
     (feed_jobs.coverage_report, feed_jobs.COVERAGE_REPORT_SQL),
     (feed_jobs.sort_column_yield, feed_jobs.SORT_COLUMN_YIELD_SQL),
     (capture_jobs.capture_status_summary, capture_jobs.CAPTURE_STATUS_SUMMARY_SQL),
+    (capture_jobs.scan_captures, capture_jobs.SCAN_CAPTURES_SQL),
+    (feed_jobs.null_placeholders, feed_jobs.NULL_PLACEHOLDERS_SQL),
+    (feed_jobs.normalize_money, feed_jobs.NORMALIZE_MONEY_SQL),
+    (feed_jobs.normalize_dates, feed_jobs.NORMALIZE_DATES_SQL),
+    (feed_jobs.normalize_percentages, feed_jobs.NORMALIZE_PERCENTAGES_SQL),
+    (feed_jobs.derive_postcode, feed_jobs.DERIVE_POSTCODE_SQL),
+    (feed_jobs.split_company_address, feed_jobs.SPLIT_COMPANY_ADDRESS_SQL),
+    (feed_jobs.union_snapshots, feed_jobs.UNION_SNAPSHOTS_SQL),
+    (feed_jobs.clean_listing, feed_jobs.CLEAN_LISTING_SQL),
+    (feed_jobs.reconcile_snapshots, feed_jobs.RECONCILE_SNAPSHOTS_SQL),
+    (feed_jobs.stamp_requested_postcode, feed_jobs.STAMP_REQUESTED_POSTCODE_SQL),
+    (feed_jobs.sorted_listing_page, feed_jobs.SORTED_LISTING_PAGE_SQL),
+    (feed_jobs.recapture_worklist, feed_jobs.RECAPTURE_WORKLIST_SQL),
+    (feed_jobs.reject_summary, feed_jobs.REJECT_SUMMARY_SQL),
+    (report_jobs.batch_novelty, report_jobs.BATCH_NOVELTY_SQL),
+    (report_jobs.namesake_conflicts, report_jobs.NAMESAKE_CONFLICTS_SQL),
+    (report_jobs.company_field_changes, report_jobs.COMPANY_FIELD_CHANGES_SQL),
+    (report_jobs.directory_completion, report_jobs.DIRECTORY_COMPLETION_SQL),
+    (load_jobs.ingest_companies, report_jobs.INGEST_COMPANIES_SQL),
+    (load_jobs.conform_company_table, load_jobs.CONFORM_COMPANY_TABLE_SQL),
 ]
 
 
