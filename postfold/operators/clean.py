@@ -1,8 +1,11 @@
 """Cleaning: feed rows -> typed 33-column company records, with rejects for unreadable cells.
 
-All of it is one projection of built-in expressions over the trimmed rows, so Catalyst
-fuses it into a single code-generated stage. Every failed conversion adds a struct to the
-``_rejects`` array of its row instead of failing the row.
+All of it is built-in expressions over the trimmed rows, in three projections: the cells
+each column reads (placeholders nulled), the converted values, and the rejects. Each value
+is computed once and referenced by name afterwards, so a cell's conversion runs once even
+though both the value and its reject test need it, and each projection stays small enough
+for whole-stage code generation. A failed conversion adds a struct to the ``_rejects``
+array of its row instead of failing the row.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.functions import cells as C
-from postfold.operators.feed import cell_for, cell_named
+from postfold.operators.feed import cell_for, cell_named, trimmed_output
 from postfold.schema import (
     COMPANY_COLUMNS,
-    DISPLAY_HEADERS,
     DATE_COLUMNS,
+    DISPLAY_HEADERS,
     KEY_COLUMNS,
     LISTING_COLUMNS,
     MONEY_COLUMNS,
@@ -32,72 +35,71 @@ _CONVERSIONS: dict[str, tuple[Callable[[Column], Column], str]] = {
     **{c: (C.percentage, "not a percentage") for c in PERCENT_COLUMNS},
 }
 
+_POSTCODE_REASON = "address has fewer than two words"
+
 
 def null_placeholders(trimmed: DataFrame) -> DataFrame:
-    """Every empty or en-dash cell becomes null; headers and row shape are unchanged."""
-    return trimmed.withColumn("cells", F.transform(F.col("cells"), C.null_placeholder))
+    """Trimmed rows as output, every empty or en-dash cell null; headers and shape unchanged."""
+    return trimmed_output(trimmed).withColumn("cells", F.transform(F.col("cells"), C.null_placeholder))
 
 
-def _source() -> Column:
-    return F.col("request_key")
+def _raw(column: str) -> str:
+    return f"_raw_{column}"
 
 
-def _reject_if_unread(raw: Column, value: Column, field: str, reason: str) -> Column:
+def _reject(column: str, raw: str, reason: str) -> Column:
     return rejects.entry(
-        raw.isNotNull() & value.isNull(), _source(), F.col("cycle"), F.col("row_pos"), field, raw, reason
+        F.col(raw).isNotNull() & F.col(column).isNull(),
+        F.col("request_key"),
+        F.col("cycle"),
+        F.col("row_pos"),
+        column,
+        F.col(raw),
+        reason,
     )
 
 
-def _converted(nulled: DataFrame, columns: list[str], by_header: bool) -> DataFrame:
+def _converted(trimmed: DataFrame, columns: list[str]) -> DataFrame:
     """Keys, the converted ``columns`` and their rejects; cells looked up by display header."""
-    outputs, entries = [], []
-    for column in columns:
-        fn, reason = _CONVERSIONS[column]
-        raw = cell_named(DISPLAY_HEADERS[column]) if by_header else cell_for(column)
-        value = fn(raw)
-        outputs.append(value.alias(column))
-        entries.append(_reject_if_unread(raw, value, column, reason))
-    return nulled.select(*KEY_COLUMNS, *outputs, rejects.collect(*entries).alias(rejects.REJECTS))
+    cells = trimmed.select(
+        *KEY_COLUMNS, *[C.null_placeholder(cell_named(DISPLAY_HEADERS[c])).alias(_raw(c)) for c in columns]
+    )
+    values = cells.select(
+        *KEY_COLUMNS, *[_raw(c) for c in columns], *[_CONVERSIONS[c][0](F.col(_raw(c))).alias(c) for c in columns]
+    )
+    entries = [_reject(c, _raw(c), _CONVERSIONS[c][1]) for c in columns]
+    return values.select(*KEY_COLUMNS, *columns, rejects.collect(*entries).alias(rejects.REJECTS))
 
 
-def normalize_money(nulled: DataFrame) -> DataFrame:
-    return _converted(nulled, MONEY_COLUMNS, by_header=True)
+def normalize_money(trimmed: DataFrame) -> DataFrame:
+    return _converted(trimmed, MONEY_COLUMNS)
 
 
-def normalize_dates(nulled: DataFrame) -> DataFrame:
-    return _converted(nulled, DATE_COLUMNS, by_header=True)
+def normalize_dates(trimmed: DataFrame) -> DataFrame:
+    return _converted(trimmed, DATE_COLUMNS)
 
 
-def normalize_percentages(nulled: DataFrame) -> DataFrame:
-    return _converted(nulled, PERCENT_COLUMNS, by_header=True)
+def normalize_percentages(trimmed: DataFrame) -> DataFrame:
+    return _converted(trimmed, PERCENT_COLUMNS)
 
 
-def _postcode_reject(address: Column, postcode: Column) -> Column:
-    return rejects.entry(
-        address.isNotNull() & postcode.isNull(),
-        _source(),
-        F.col("cycle"),
-        F.col("row_pos"),
-        "postcode",
-        address,
-        "address has fewer than two words",
-    )
+def derive_postcode(trimmed: DataFrame) -> DataFrame:
+    cells = trimmed.select(*KEY_COLUMNS, C.null_placeholder(cell_named("Address")).alias("_raw_address"))
+    values = cells.select(*KEY_COLUMNS, "_raw_address", C.address_postcode(F.col("_raw_address")).alias("postcode"))
+    reject = _reject("postcode", "_raw_address", _POSTCODE_REASON)
+    return values.select(*KEY_COLUMNS, "postcode", rejects.collect(reject).alias(rejects.REJECTS))
 
 
-def derive_postcode(nulled: DataFrame) -> DataFrame:
-    address = cell_named("Address")
-    postcode = C.address_postcode(address)
-    return nulled.select(
-        *KEY_COLUMNS, postcode.alias("postcode"), rejects.collect(_postcode_reject(address, postcode)).alias(rejects.REJECTS)
+def split_company_address(trimmed: DataFrame) -> DataFrame:
+    cells = trimmed.select(
+        *KEY_COLUMNS,
+        C.null_placeholder(cell_named("Company")).alias("_company"),
+        C.null_placeholder(cell_named("Address")).alias("_address"),
     )
-
-
-def split_company_address(nulled: DataFrame) -> DataFrame:
-    company = cell_named("Company")
-    return nulled.select(
+    return cells.select(
         *KEY_COLUMNS,
-        C.split_name(company).alias("company"),
-        C.split_address(company, cell_named("Address")).alias("address"),
+        C.split_name(F.col("_company")).alias("company"),
+        C.split_address(F.col("_company"), F.col("_address")).alias("address"),
     )
 
 
@@ -109,25 +111,19 @@ def clean_listing(trimmed: DataFrame, keep: list[str] | None = None) -> DataFram
     cell and the company name and address from the Company cell. ``keep`` names extra input
     columns carried through unchanged.
     """
-    named = null_placeholders(trimmed)
-    company_cell, address_cell = cell_for("company"), cell_for("address")
-    values: dict[str, Column] = {}
-    entries: list[Column] = []
-    for column in LISTING_COLUMNS:
-        if column in _CONVERSIONS:
-            fn, reason = _CONVERSIONS[column]
-            raw = cell_for(column)
-            values[column] = fn(raw)
-            entries.append(_reject_if_unread(raw, values[column], column, reason))
-    for column in TEXT_COLUMNS:
-        values[column] = cell_for(column)
-    values["company"] = C.split_name(company_cell)
-    values["address"] = C.split_address(company_cell, address_cell)
-    values["postcode"] = C.address_postcode(address_cell)
-    entries.append(_postcode_reject(address_cell, values["postcode"]))
-    return named.select(
-        *KEY_COLUMNS,
-        *(keep or []),
-        *[values[c].alias(c) for c in COMPANY_COLUMNS],
-        rejects.collect(*entries).alias(rejects.REJECTS),
+    keep = keep or []
+    cells = trimmed.select(
+        *KEY_COLUMNS, *keep, *[C.null_placeholder(cell_for(c)).alias(_raw(c)) for c in LISTING_COLUMNS]
     )
+    company, address = F.col(_raw("company")), F.col(_raw("address"))
+    values: dict[str, Column] = {c: F.col(_raw(c)) for c in TEXT_COLUMNS}
+    for column, (fn, _reason) in _CONVERSIONS.items():
+        values[column] = fn(F.col(_raw(column)))
+    values["company"] = C.split_name(company)
+    values["address"] = C.split_address(company, address)
+    values["postcode"] = C.address_postcode(address)
+    carried = [_raw(c) for c in _CONVERSIONS] + [_raw("address")]
+    typed = cells.select(*KEY_COLUMNS, *keep, *carried, *[values[c].alias(c) for c in COMPANY_COLUMNS])
+    entries = [_reject(c, _raw(c), reason) for c, (_fn, reason) in _CONVERSIONS.items()]
+    entries.append(_reject("postcode", _raw("address"), _POSTCODE_REASON))
+    return typed.select(*KEY_COLUMNS, *keep, *COMPANY_COLUMNS, rejects.collect(*entries).alias(rejects.REJECTS))

@@ -34,14 +34,6 @@ def inner_headers(headers: Column) -> Column:
     return F.slice(headers, 2, F.greatest(F.size(headers) - 2, F.lit(0)))
 
 
-def align_cells(headers: Column, cells: Column) -> Column:
-    """Cells paired with the inner headers: ``cells[i]`` sits under ``headers[i]``.
-
-    A header past the end of the cells gets a null cell; extra cells are dropped.
-    """
-    return F.transform(inner_headers(headers), lambda _h, i: F.get(cells, i + 1))
-
-
 def with_positions(trimmed: DataFrame) -> DataFrame:
     """Adds where each column's cell sits in ``cells`` (1-based; 0 when absent).
 
@@ -85,15 +77,20 @@ def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
     return with_page.select(
         *KEY_COLUMNS,
         F.col("_page.headers").alias("headers"),
-        F.transform(F.col("_page.headers"), lambda _h, i: F.get(F.col("cells"), i + 1)).alias("cells"),
+        F.col("cells").alias("_cells"),
         F.col("_page._pos").alias("_pos"),
         F.col("_page._at").alias("_at"),
     )
 
 
 def trimmed_output(trimmed: DataFrame) -> DataFrame:
-    """The trimmed rows without their position helpers."""
-    return trimmed.select(*KEY_COLUMNS, "headers", "cells")
+    """Trimmed rows as tables show them: inner headers and the cells under them, same length.
+
+    Internally the rows keep their full cell array (``_cells``) and look cells up by
+    position; the aligned array is only built here, for output.
+    """
+    aligned = F.transform(F.col("headers"), lambda _h, i: F.get(F.col("_cells"), i + 1))
+    return trimmed.select(*KEY_COLUMNS, "headers", aligned.alias("cells"))
 
 
 def rows_without_page(rows: DataFrame, pages: DataFrame) -> DataFrame:
@@ -106,14 +103,20 @@ def rows_without_page(rows: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _cell_at(position: Column) -> Column:
+    # ``position`` counts inner headers from 1; the full cell array still holds the edge
+    # column at index 0, so the inner cell p sits at index p. Absent headers give 0.
+    return F.when(position > 0, F.get(F.col("_cells"), position))
+
+
 def cell_named(name: str) -> Column:
-    """The cell under the first header equal to ``name``; needs ``_at``."""
-    return F.get(F.col("cells"), F.col("_at").getField(name) - 1)
+    """The cell under the first header equal to ``name``; needs ``_at`` and ``_cells``."""
+    return _cell_at(F.col("_at").getField(name))
 
 
 def cell_for(column: str) -> Column:
-    """The cell under the first header that maps to ``column``; needs ``_pos``."""
-    return F.get(F.col("cells"), F.col("_pos").getField(column) - 1)
+    """The cell under the first header that maps to ``column``; needs ``_pos`` and ``_cells``."""
+    return _cell_at(F.col("_pos").getField(column))
 
 
 def union_snapshots(trimmed: DataFrame) -> DataFrame:

@@ -45,13 +45,13 @@ def header_layout_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_placeholders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trimmed feed rows with empty and en-dash cells nulled."""
     trimmed, _, _ = _trimmed(spark, base_dir)
-    return feed.trimmed_output(clean.null_placeholders(trimmed))
+    return clean.null_placeholders(trimmed)
 
 
 def _converted(spark: SparkSession, base_dir: str, job: str, op) -> DataFrame:
     ws = Workspace.new(spark, job)
     trimmed, _, _ = _trimmed(spark, base_dir)
-    return finish(ws, op(clean.null_placeholders(trimmed)))
+    return finish(ws, op(trimmed))
 
 
 def normalize_money(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def derive_postcode(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_company_address(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company name and address split out of the Company cell."""
     trimmed, _, _ = _trimmed(spark, base_dir)
-    return clean.split_company_address(clean.null_placeholders(trimmed))
+    return clean.split_company_address(trimmed)
 
 
 def union_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def listing_batch(
         "cycle",
         "row_pos",
         feed.inner_headers(F.col("headers")).alias("headers"),
-        feed.align_cells(F.col("headers"), F.col("cells")).alias("cells"),
+        F.col("cells").alias("_cells"),
     ))
     annotated = reconcile.reconcile_snapshots(trimmed, counts, cap)
     staged = ws.stage(annotated, "batch")
