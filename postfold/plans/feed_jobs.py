@@ -112,11 +112,6 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def extract_expected_counts_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, pages = read_feed(spark, base_dir)
-    return feed.expected_counts(pages)
-
-
 def skip_empty_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings whose advertised count is positive."""
     _, pages = read_feed(spark, base_dir)

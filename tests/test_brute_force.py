@@ -1,5 +1,6 @@
 """Jobs over captured HTML against plain-Python versions computed from the same tables."""
 
+import json
 import os
 import re
 from html.parser import HTMLParser
@@ -162,3 +163,76 @@ def test_walk_and_directory(spark, data_root, folder):
             want.setdefault(parts[0], []).append(parts[1])
     built = {r.outward: list(r.inwards) for r in directory_jobs.build_postcode_directory(spark, base).collect()}
     assert built == want
+
+
+def _links(base):
+    """(src, link_pos, absolute url) of every folder link, from plain Python."""
+    out = []
+    for (url, _), r in _admitted(base, "folder_pages").items():
+        for pos, (href, _text) in enumerate(html_parse.folder_links(r["html"]), start=1):
+            absolute = ROOT if href is None else href if href.startswith(PREFIX) else PREFIX + href
+            out.append((url, pos, absolute))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_folder_link_jobs(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    links = _links(base)
+    assert sorted(tuple(r) for r in directory_jobs.absolutize_links(spark, base).collect()) == sorted(links)
+
+    fetched = {url for url, _ in _admitted(base, "folder_pages")}
+    dangling = {}
+    for src, _pos, url in links:
+        if "postcode/" not in url and url not in fetched:
+            dangling[(src, url)] = dangling.get((src, url), 0) + 1
+    got = {(r.src, r.url): r.links for r in directory_jobs.dangling_folder_links(spark, base).collect()}
+    assert got == dangling
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reachability_and_distinct_walk(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    edges = _edges(base)
+    fetched = {url for url, _ in _admitted(base, "folder_pages")}
+    depth = {ROOT: 0}
+    frontier = [ROOT]
+    while frontier:
+        nxt = []
+        for url in frontier:
+            for dst in edges.get(url, []):
+                if dst not in depth:
+                    depth[dst] = depth[url] + 1
+                    nxt.append(dst)
+        frontier = nxt
+    got = {r.url: (r.min_depth, r.fetched) for r in directory_jobs.folder_reachability(spark, base).collect()}
+    assert got == {u: (d, u in fetched) for u, d in depth.items()}
+
+    smallest = {}
+    for path, url in _walk(edges, ROOT, 4, []):
+        if url not in smallest or path < smallest[url]:
+            smallest[url] = path
+    distinct = {r.url: list(r.path) for r in directory_jobs.walk_folders_distinct(spark, base).collect()}
+    assert set(distinct) == set(smallest)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_directory_drift(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    walked = set()
+    for _path, url in _walk(_edges(base), ROOT, 4, []):
+        m = re.match(r".*?postcode/([^/]*)", url)
+        if m and len(m.group(1).split("-")) == 2:
+            walked.add(m.group(1).upper())
+    exported = set()
+    for r in pq.read_table(os.path.join(base, "directory_exports.parquet")).to_pylist():
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        for outward, inwards in body.items():
+            for inward in inwards:
+                exported.add(f"{outward}-{inward}".upper())
+    want = {(p, True, False) for p in walked - exported} | {(p, False, True) for p in exported - walked}
+    got = {(r.postcode, r.in_walk, r.in_export) for r in directory_jobs.directory_drift(spark, base).collect()}
+    assert got == want
