@@ -138,10 +138,22 @@ def reconciled(spark: SparkSession, base_dir: str, ws: Workspace, cap: int = rec
     return finish(ws, annotated, "reconciled", extra_rejects=(feed.count_rejects(counts),))
 
 
+def reconciled_rows(spark: SparkSession, base_dir: str, cap: int = reconcile.DEFAULT_CAP) -> DataFrame:
+    """Reconciled, cleaned rows as a lazy plan, for reports that only read them."""
+    trimmed, _, pages = _trimmed(spark, base_dir)
+    return rejects.strip(reconcile.reconcile_snapshots(trimmed, feed.expected_counts(pages), cap))
+
+
 def reconcile_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One cleaned row per distinct company of each listing, up to the count or the cap."""
+    """One cleaned row per distinct company of each listing, up to the count or the cap.
+
+    Writes the rejects and, as a second output, the coverage report of the same rows.
+    """
     ws = Workspace.new(spark, "reconcile_snapshots")
-    return reconciled(spark, base_dir, ws)
+    kept = reconciled(spark, base_dir, ws)
+    rows, pages = read_feed(spark, base_dir)
+    reconcile.coverage_report(pages, rows, feed.expected_counts(pages), kept).write.parquet(ws.table("coverage"))
+    return kept
 
 
 def coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,8 +179,7 @@ def recapture_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sorted_listing_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 25 rows of each reconciled listing sorted by net assets, largest first."""
-    ws = Workspace.new(spark, "sorted_listing_page")
-    return reconcile.sorted_listing_page(reconciled(spark, base_dir, ws))
+    return reconcile.sorted_listing_page(reconciled_rows(spark, base_dir))
 
 
 def sort_column_yield(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,8 +190,7 @@ def sort_column_yield(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stamp_requested_postcode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-postcode listing rows with the requested postcode, and whether the address agrees."""
-    ws = Workspace.new(spark, "stamp_requested_postcode")
-    rows = reconciled(spark, base_dir, ws).where(F.col("request_key").contains("-"))
+    rows = reconciled_rows(spark, base_dir).where(F.col("request_key").contains("-"))
     return rows.select(
         *KEY_COLUMNS,
         "company",

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postfold.operators import insights
-from postfold.plans.feed_jobs import reconciled
+from postfold.plans.feed_jobs import reconciled_rows
 from postfold.sources.tables import read_table
-from postfold.workspace import Workspace
 
 
 def _companies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,8 +30,7 @@ def approx_heavy_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_name_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company names written in several ways, across listings and the table."""
-    ws = Workspace.new(spark, "company_name_matching")
-    return insights.company_name_matching(reconciled(spark, base_dir, ws), _companies(spark, base_dir))
+    return insights.company_name_matching(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
 
 
 def predict_company_size(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ from postfold.operators import directory as D
 from postfold.operators import feed, reports
 from postfold.plans.common import feed as read_feed
 from postfold.plans import directory_jobs, feed_jobs
-from postfold.plans.feed_jobs import reconciled
+from postfold.plans.feed_jobs import reconciled_rows
 from postfold.sources import directory_json as J
 from postfold.sources.tables import read_table
-from postfold.workspace import Workspace
 
 
 def _companies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def outward_company_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_novelty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per captured listing: reconciled rows already stored and new companies."""
-    ws = Workspace.new(spark, "batch_novelty")
-    return reports.batch_novelty(reconciled(spark, base_dir, ws), _companies(spark, base_dir))
+    return reports.batch_novelty(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
 
 
 def expected_vs_stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,14 +77,12 @@ def directory_completion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def namesake_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company names standing for more than one address."""
-    ws = Workspace.new(spark, "namesake_conflicts")
-    return reports.namesake_conflicts(reconciled(spark, base_dir, ws), _companies(spark, base_dir))
+    return reports.namesake_conflicts(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
 
 
 def company_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of stored companies that differ in their new capture."""
-    ws = Workspace.new(spark, "company_field_changes")
-    return reports.company_field_changes(reconciled(spark, base_dir, ws), _companies(spark, base_dir))
+    return reports.company_field_changes(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
 
 
 # DuckDB statements of the reports above, over views named after the input tables.
