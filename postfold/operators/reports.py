@@ -160,11 +160,17 @@ def directory_completion(flattened: DataFrame, companies: DataFrame) -> DataFram
 
 
 def namesake_conflicts(reconciled: DataFrame, companies: DataFrame) -> DataFrame:
-    """Company names standing for more than one distinct address across listings and the table."""
-    from_batch = reconciled.select("company", "address", "request_key", F.lit(False).alias("_stored"))
-    from_table = companies.select("company", "address", F.lit(None).cast("string").alias("request_key"), F.lit(True).alias("_stored"))
-    both = from_batch.unionByName(from_table).where(F.col("company").isNotNull())
-    per_company = both.groupBy("company").agg(
+    """Company names standing for more than one distinct address across listings and the table.
+
+    The table holds each company once, so a name only in the table has at most one address;
+    only names found in the listings can qualify. The table is therefore probed with the
+    listings' names instead of being grouped whole.
+    """
+    batch = reconciled.where(F.col("company").isNotNull())
+    stored = companies.join(batch.select("company").distinct(), "company", "left_semi")
+    from_batch = batch.select("company", "address", "request_key", F.lit(False).alias("_stored"))
+    from_table = stored.select("company", "address", F.lit(None).cast("string").alias("request_key"), F.lit(True).alias("_stored"))
+    per_company = from_batch.unionByName(from_table).groupBy("company").agg(
         F.count_distinct("address").alias("addresses"),
         F.count_distinct("request_key").alias("listings"),
         F.max("_stored").alias("stored"),
