@@ -475,3 +475,13 @@ REJECT_SUMMARY_SQL = f"""
 SELECT field, count(*) AS rejects, count(DISTINCT raw_value) AS distinct_values, count(DISTINCT source) AS listings
 FROM ({_reject_cases_sql()}) GROUP BY field
 """
+
+HEADER_LAYOUT_REPORT_SQL = f"""
+WITH p AS ({_PAGES_SQL}),
+l AS (SELECT headers, count(*) AS pages, count(DISTINCT request_key) AS listings FROM p GROUP BY headers),
+m AS (SELECT coalesce(list(header), []) AS mapped FROM ({RENAME_HEADERS_SQL}) WHERE column_name IS NOT NULL)
+SELECT headers, pages, listings,
+       list_sort(list_filter(mapped, lambda h: NOT list_contains(headers, h))) AS missing,
+       list_sort(list_filter(headers[2:len(headers) - 1], lambda h: ({_mapped_sql('h')}) IS NULL)) AS unmapped
+FROM l, m
+"""

@@ -48,6 +48,7 @@ CASES = [
     (feed_jobs.sorted_listing_page, feed_jobs.SORTED_LISTING_PAGE_SQL),
     (feed_jobs.recapture_worklist, feed_jobs.RECAPTURE_WORKLIST_SQL),
     (feed_jobs.reject_summary, feed_jobs.REJECT_SUMMARY_SQL),
+    (feed_jobs.header_layout_report, feed_jobs.HEADER_LAYOUT_REPORT_SQL),
     (report_jobs.batch_novelty, report_jobs.BATCH_NOVELTY_SQL),
     (report_jobs.namesake_conflicts, report_jobs.NAMESAKE_CONFLICTS_SQL),
     (report_jobs.company_field_changes, report_jobs.COMPANY_FIELD_CHANGES_SQL),
