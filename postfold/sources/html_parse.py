@@ -26,6 +26,8 @@ def _join_text(pieces: list[str]) -> str:
 # Tokens of a page: a comment, or a start or end tag with its name. Text is what lies between.
 _TOKEN = re.compile(r"<!--.*?-->|<(/?)([A-Za-z][A-Za-z0-9]*)\b[^>]*>", re.S)
 _TABLE_START = re.compile(r"<table\b[^>]*>", re.I)
+# Elements whose content is raw text: tags inside them are not markup.
+_RAW_TEXT_END = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I)}
 
 
 def first_table(html: str) -> list[list[str]] | None:
@@ -59,7 +61,10 @@ def first_table(html: str) -> list[list[str]] | None:
             rows.append(row)
             row = None
 
+    skip_to = 0
     for token in _TOKEN.finditer(html, pos):
+        if token.start() < skip_to:
+            continue
         if cell is not None and token.start() > pos:
             cell.append(unescape(html[pos:token.start()]))
         pos = token.end()
@@ -68,6 +73,10 @@ def first_table(html: str) -> list[list[str]] | None:
             continue
         name = name.lower()
         closing = token.group(1) == "/"
+        if not closing and name in _RAW_TEXT_END:
+            end = _RAW_TEXT_END[name].search(html, pos)
+            pos = skip_to = end.end() if end else len(html)
+            continue
         if name == "table":
             depth += -1 if closing else 1
             if depth == 0:

@@ -61,3 +61,8 @@ def test_header_heading():
     assert H.header_heading('<div class="a explorer-header b"><span>x</span><h2> 1,234  Companies </h2></div>') == " 1,234  Companies "
     assert H.header_heading("<h2>5 Companies</h2>") is None
     assert H.header_heading('<div class="explorer-header"><p>none</p></div><h2>3</h2>') is None
+
+
+def test_script_content_is_not_markup():
+    page = "<table><tr><td>A</td><td><script>var s = '<td>x</td>';</script>B</td></tr></table>"
+    assert H.first_table(page) == [["A", "B"]]

@@ -67,3 +67,12 @@ def test_stopped_load_restarts_to_same_table(spark, sf001):
     resumed = load_jobs.load_by_postcode(spark, sf001, stopped)
     a = store.read_company_table(spark, whole)
     assert resumed.exceptAll(a).count() == 0 and a.exceptAll(resumed).count() == 0
+
+
+def test_command_line_runs_a_job(spark, data_root):
+    from postfold.__main__ import jobs, main
+
+    assert {"coverage_report", "load_by_postcode", "stream_coverage", "scan_captures"} <= set(jobs())
+    out = Workspace.new(spark, "cli").table("out")
+    main(["outward_company_summary", os.path.join(data_root, "sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
