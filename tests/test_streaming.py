@@ -90,3 +90,20 @@ def test_stream_capture_admission_restart(spark, odd):
     rejected = S.stream_rejects(spark, state)
     batch_rejects = P.failed_fetches(P.captures(read_table(spark, odd, "listing_pages"), read_table(spark, odd, "folder_pages")))
     assert rejected.count() == batch_rejects.count()
+
+
+def test_stream_company_load_restart(spark, odd, streamed_feed):
+    root, first, later = streamed_feed
+    os.makedirs(root, exist_ok=True)
+    # the company table at the start sits beside the streamed feed
+    pq.write_table(pq.read_table(os.path.join(odd, "stored_companies.parquet")), os.path.join(root, "stored_companies.parquet"))
+    state = Workspace.new(spark, "load-state").path
+    _write(first)
+    S.stream_company_load(spark, root, state)
+    _write(later)
+    final = S.stream_company_load(spark, root, state)
+    from postfold.plans import load_jobs
+
+    cols = ["company", "status", "net_assets", "address", "postcode", "incorporation"]
+    assert final.count() == final.select("company").distinct().count()
+    assert _same(final, load_jobs.ingest_companies(spark, odd), cols)
