@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postfold.operators import feed, reconcile, store
 from postfold.schema import COMPANY_SCHEMA, REJECT_SCHEMA, TABLE_SCHEMAS
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table, stream_table
 from postfold.streaming import listing_state as S
-from postfold.streaming.runner import batch_writer, latest_version, read_log, run_available
+from postfold.streaming.runner import batch_writer, read_log, run_available
 from postfold.workspace import Workspace
 
 _CAPTURE_SCHEMA = "source string, url string, cycle int, capture_id bigint, fetched_at timestamp, html string"
@@ -76,32 +77,56 @@ def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_log(spark, f"{state_dir.rstrip('/')}/rejects", REJECT_SCHEMA)
 
 
-def _landing_writer(spark: SparkSession, root: str, base_dir: str):
-    """Lands each micro-batch of feed events, then refreshes the table's additions.
+_TOUCHED_SCHEMA = "request_key string, batch_id long"
+_LISTING_ROWS_SCHEMA = T.StructType(
+    [T.StructField("request_key", T.StringType()), T.StructField("cycle", T.IntegerType()),
+     T.StructField("row_pos", T.IntegerType()), *COMPANY_SCHEMA.fields, T.StructField("batch_id", T.LongType())]
+)
 
-    The additions are the new companies of the reconciled feed landed so far: recomputed from
-    the landed feed (not from the company table), written as version ``v=<batch id>``, so a
-    company added earlier is replaced when a later row wins its key, and never appears twice.
+
+def _landing_writer(spark: SparkSession, root: str):
+    """Lands each micro-batch of feed events and re-reconciles only the listings it touched.
+
+    A listing's reconciled rows depend on its own pages and rows alone, so each micro-batch
+    recomputes just the listings that received something, from everything landed for them,
+    and writes those rows as the listing's newest version (``listings/batch_id=<n>``, with the
+    touched keys in ``touched/batch_id=<n>``). Writes are per batch id and overwrite, so a
+    batch replayed after a restart replaces its own output.
     """
-    stored = read_table(spark, base_dir, "stored_companies")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         pages = batch.where(F.col("_kind") == "page").select(*TABLE_SCHEMAS["snapshot_pages"].names)
         rows = batch.where(F.col("_kind") == "row").select(*TABLE_SCHEMAS["snapshot_rows"].names)
         pages.write.mode("overwrite").parquet(f"{root}/landed/pages/batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(f"{root}/landed/rows/batch_id={batch_id}")
-        landed_pages = spark.read.schema(pages.schema).parquet(f"{root}/landed/pages")
-        landed_rows = spark.read.schema(rows.schema).parquet(f"{root}/landed/rows")
+        touched = batch.select("request_key").distinct()
+        touched.write.mode("overwrite").parquet(f"{root}/touched/batch_id={batch_id}")
+        batch.unpersist()
+        keys = spark.read.parquet(f"{root}/touched/batch_id={batch_id}")
+        landed_pages = spark.read.schema(pages.schema).parquet(f"{root}/landed/pages").join(keys, "request_key", "left_semi")
+        landed_rows = spark.read.schema(rows.schema).parquet(f"{root}/landed/rows").join(keys, "request_key", "left_semi")
         trimmed = feed.trim_edge_columns(landed_rows, landed_pages)
-        batch_rows = reconcile.reconcile_snapshots(trimmed, feed.expected_counts(landed_pages)).drop("_rejects")
-        additions = store.conform_company_table(store.new_companies(batch_rows, stored))
-        additions.write.mode("overwrite").parquet(f"{root}/additions/v={batch_id:012d}")
+        listing_rows = reconcile.reconcile_snapshots(trimmed, feed.expected_counts(landed_pages)).drop("_rejects")
+        listing_rows.write.mode("overwrite").parquet(f"{root}/listings/batch_id={batch_id}")
 
     return write
 
 
+def current_listing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's reconciled rows from the newest batch that touched it."""
+    latest = read_log(spark, f"{root}/touched", _TOUCHED_SCHEMA).groupBy("request_key").agg(F.max("batch_id").alias("batch_id"))
+    versions = read_log(spark, f"{root}/listings", _LISTING_ROWS_SCHEMA)
+    return versions.join(latest, ["request_key", "batch_id"], "left_semi").drop("batch_id")
+
+
 def stream_company_load(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The company table kept up to date from the streamed feed, stored rows winning conflicts."""
+    """The company table kept up to date from the streamed feed, stored rows winning conflicts.
+
+    The table is the stored rows plus, per new company, the lowest (request_key, cycle,
+    row_pos) row among the listings' newest reconciled versions: a company added earlier is
+    replaced when a later row wins its key, and no company appears twice.
+    """
     root = _state_dir(spark, "stream_company_load", state_dir)
     pages = stream_table(spark, base_dir, "snapshot_pages")
     rows = stream_table(spark, base_dir, "snapshot_rows")
@@ -114,9 +139,7 @@ def stream_company_load(spark: SparkSession, base_dir: str, state_dir: str | Non
         F.lit(None).cast("boolean").alias("sort_desc"), F.lit(None).cast("array<string>").alias("headers"),
         "row_pos", "cells",
     ))
-    run_available(events, _landing_writer(spark, root, base_dir), f"{root}/checkpoint", mode="append")
+    run_available(events, _landing_writer(spark, root), f"{root}/checkpoint", mode="append")
     stored = store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
-    latest = latest_version(spark, f"{root}/additions")
-    if latest is None:
-        return stored
-    return stored.unionByName(spark.read.schema(COMPANY_SCHEMA).parquet(latest))
+    additions = store.conform_company_table(store.new_companies(current_listing_rows(spark, root), stored))
+    return stored.unionByName(additions)
