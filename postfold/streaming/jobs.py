@@ -95,17 +95,19 @@ def _landing_writer(spark: SparkSession, root: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        pages = batch.where(F.col("_kind") == "page").select(*TABLE_SCHEMAS["snapshot_pages"].names)
-        rows = batch.where(F.col("_kind") == "row").select(*TABLE_SCHEMAS["snapshot_rows"].names)
-        pages.write.mode("overwrite").parquet(f"{root}/landed/pages/batch_id={batch_id}")
-        rows.write.mode("overwrite").parquet(f"{root}/landed/rows/batch_id={batch_id}")
+        batch = batch.withColumn("bucket", _bucket(F.col("request_key"))).persist()
+        pages = batch.where(F.col("_kind") == "page").select(*TABLE_SCHEMAS["snapshot_pages"].names, "bucket")
+        rows = batch.where(F.col("_kind") == "row").select(*TABLE_SCHEMAS["snapshot_rows"].names, "bucket")
+        pages.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/landed/pages/batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/landed/rows/batch_id={batch_id}")
         touched = batch.select("request_key").distinct()
         touched.write.mode("overwrite").parquet(f"{root}/touched/batch_id={batch_id}")
         batch.unpersist()
-        keys = spark.read.parquet(f"{root}/touched/batch_id={batch_id}")
-        landed_pages = spark.read.schema(pages.schema).parquet(f"{root}/landed/pages").join(keys, "request_key", "left_semi")
-        landed_rows = spark.read.schema(rows.schema).parquet(f"{root}/landed/rows").join(keys, "request_key", "left_semi")
+        keys = spark.read.parquet(f"{root}/touched/batch_id={batch_id}").withColumn("bucket", _bucket(F.col("request_key")))
+        # Joining on the bucket partition column lets dynamic partition pruning skip the
+        # landed files of listings this batch did not touch.
+        landed_pages = _landed(spark, f"{root}/landed/pages", "snapshot_pages").join(keys, ["bucket", "request_key"], "left_semi")
+        landed_rows = _landed(spark, f"{root}/landed/rows", "snapshot_rows").join(keys, ["bucket", "request_key"], "left_semi")
         trimmed = feed.trim_edge_columns(landed_rows, landed_pages)
         listing_rows = reconcile.reconcile_snapshots(trimmed, feed.expected_counts(landed_pages)).drop("_rejects")
         listing_rows.write.mode("overwrite").parquet(f"{root}/listings/batch_id={batch_id}")
@@ -113,6 +115,18 @@ def _landing_writer(spark: SparkSession, root: str):
     return write
 
 
+LANDING_BUCKETS = 64
+
+
+def _bucket(key):
+    return F.pmod(F.xxhash64(key), F.lit(LANDING_BUCKETS)).cast("int")
+
+
+def _landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    schema = T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def current_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's reconciled rows from the newest batch that touched it."""
     latest = read_log(spark, f"{root}/touched", _TOUCHED_SCHEMA).groupBy("request_key").agg(F.max("batch_id").alias("batch_id"))
