@@ -40,14 +40,3 @@ def read_log(spark: SparkSession, log_path: str, schema: str | StructType) -> Da
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(log_path)
 
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The path of the highest ``v=<n>`` folder below ``root``, or None."""
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("v="))
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
