@@ -63,5 +63,9 @@ def write_directory_json(directory: DataFrame, folder: str) -> None:
 
 
 def read_directory_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON text written by :func:`write_directory_json`, one row, column ``json``."""
-    return spark.read.text(folder, wholetext=True).select(F.col("value").alias("json"))
+    """The JSON text written by :func:`write_directory_json`, one row, column ``json``.
+
+    The text writer ends the file with a line separator; it is not part of the object.
+    """
+    text = spark.read.text(folder, wholetext=True).select("value")
+    return text.select(F.regexp_replace("value", "\n$", "").alias("json"))

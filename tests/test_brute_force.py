@@ -236,3 +236,14 @@ def test_directory_drift(spark, data_root, folder):
     want = {(p, True, False) for p in walked - exported} | {(p, False, True) for p in exported - walked}
     got = {(r.postcode, r.in_walk, r.in_export) for r in directory_jobs.directory_drift(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_directory_json_export_round_trip(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    text = directory_jobs.write_directory_json(spark, base).first().json
+    built = {r.outward: list(r.inwards) for r in directory_jobs.build_postcode_directory(spark, base).collect()}
+    parsed = json.loads(text, object_pairs_hook=lambda pairs: pairs)
+    assert [k for k, _ in parsed] == sorted(built, key=lambda k: k.encode())
+    assert dict(parsed) == built
+    assert text.startswith("{\n    \"") and text.endswith("\n}")
