@@ -31,8 +31,10 @@ SMALL_SET = 128
 #: Blocks compared per size band. Similar sets agree on each with a chance of over two in five,
 #: so all of them differ less than once in 10^11 pairs.
 BLOCKS = 48
-#: Documents that are compared with each other in one task.
-TILE = 2000
+#: Large groups are compared in tiles of so many documents, and so many rows are compared in one call.
+TILE, CALL_ROWS = 2000, 20_000
+#: Least width of a sketch, so that small sets of any size can be told apart.
+LEAST_BITS = 256
 REMEMBERED = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,8 +82,8 @@ def block_keys(found: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(found: np.ndarray) -> bytes:
-    """One bit per possible place, flipped by every shingle that falls on it; twice as many places as shingles at most."""
-    width = max(64, 1 << (len(found) - 1).bit_length())
+    """One bit per place, flipped by every shingle that falls on it; at least twice as many places as shingles."""
+    width = max(LEAST_BITS, 2 << (len(found) - 1).bit_length())
     return np.packbits((np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
@@ -138,7 +140,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     named = shared.select("key", "node", "members").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("key")
-    rest = work.stage(distant_pairs(named.join(split, "key"), sketches).join(links, ["a", "b"], "left_anti"), "rest")
+    apart = work.stage(named.join(split, "key"), "apart")
+    rest = work.stage(distant_pairs(apart, sketches).join(links, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         more = work.stage(verified(work, docs, rest, "second"), "second_links")
         joined = components(work, links.unionByName(more), "second")
@@ -168,25 +171,36 @@ def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def distant_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a < b) with the same key that are in different components and may be similar.
 
-    A large group is cut into tiles, and each task compares two tiles.
+    A large group is cut into tiles, and each pair of tiles is compared on its own; small
+    groups are compared many at a time.
     """
     tiles = F.ceil(F.col("members") / TILE)
     tile = F.pmod(F.xxhash64("node"), tiles)
-    dealt = members.join(sketches, "node").withColumns({"tile": tile, "other": F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))})
-    dealt = dealt.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).select("key", "low", "high", "tile", "node", "component", "n", "sketch")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        width = min(map(len, group["sketch"]))
-        bits, n = folded(group["sketch"].tolist(), width), group["n"].to_numpy()
-        node, component, tile = (group[c].to_numpy() for c in ("node", "component", "tile"))
-        within, found = group["low"].iloc[0] == group["high"].iloc[0], []
-        for at in range(len(group)):
-            other = np.flatnonzero((component != component[at]) & (node > node[at]) & (within | (tile != tile[at])) & (4 * np.minimum(n, n[at]) >= 3 * np.maximum(n, n[at])))
-            near = other[may_be_similar(np.bitwise_count(bits[other] ^ bits[at]).sum(axis=1), n[other] + n[at])]
-            found.append(pd.DataFrame({"a": node[at], "b": node[near]}))
-        return pd.concat(found)
-
-    return dealt.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    dealt = members.withColumns({"tile": tile, "other": F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))})
+    dealt = dealt.select(F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("group"), "node", "component")
+    calls = members.count() // CALL_ROWS + 1
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["group", "node"])
+        group, node, component, n = (rows[c].to_numpy() for c in ("group", "node", "component", "n"))
+        width, sketch, found = rows["sketch"].str.len().to_numpy(), rows["sketch"].to_numpy(), []
+        bits = {w: (np.cumsum(width >= w) - 1, folded(sketch[width >= w].tolist(), w)) for w in np.unique(width)}
+        first, step = np.arange(len(rows)), 1
+        while len(first := first[first < len(rows) - step]) and len(first := first[group[first] == group[first + step]]):
+            other = first + step
+            apart = (component[first] != component[other]) & (4 * np.minimum(n[first], n[other]) >= 3 * np.maximum(n[first], n[other]))
+            left, right = first[apart], other[apart]
+            common = np.minimum(width[left], width[right])
+            for w in np.unique(common):
+                at, table = bits[w]
+                a, b = left[common == w], right[common == w]
+                near = may_be_similar(np.bitwise_count(table[at[a]] ^ table[at[b]]).sum(axis=1), n[a] + n[b])
+                found.append(np.stack([node[a[near]], node[b[near]]], axis=1))
+            step += 1
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"]).drop_duplicates()
+
+    call = F.pmod("group", F.lit(calls)).alias("call")
+    return dealt.join(sketches, "node").groupBy(call).applyInPandas(compare, "a long, b long").where("a <> b").distinct()
 
 
 def verified(work: Workspace, docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
