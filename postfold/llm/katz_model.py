@@ -42,14 +42,13 @@ class WordCodes(dict):
     """Number of a frequent word, else -1 minus the word's 62-bit hash."""
 
     def __init__(self, frequent: np.ndarray):
-        self.frequent = frequent
+        self.numbers = dict(zip(frequent.tolist(), range(len(frequent)), strict=True))
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        code = xxhash.xxh3_64_intdigest(word) >> 2
-        at = int(np.searchsorted(self.frequent, code))
-        self[word] = code = at if at < len(self.frequent) and self.frequent[at] == code else -1 - code
+        hashed = xxhash.xxh3_64_intdigest(word) >> 2
+        self[word] = code = self.numbers.get(hashed, -1 - hashed)
         return code
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -216,10 +215,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         codes, frequent = WordCodes(model.words), len(model.words)
         base, single = np.log10(np.append(model.counts[:-1] + 0.5, 1.0)), np.log10(np.maximum(model.chances, 1e-300))
         backoff = np.log10(np.maximum(model.backoff, 1e-300))
-        for batch in batches:
+        for batch in (whole.slice(at, 2 * TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), 2 * TEXTS_AT_ONCE)):
             found, lengths = codes.read(batch["text"])
-            if not len(lengths):
-                continue
             keys = model.pair_keys(found, lengths, codes[END])
             before, word = np.divmod(keys, frequent + 1)
             gain, stored = np.zeros(len(keys)), np.zeros(len(keys), bool)
