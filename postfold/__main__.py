@@ -38,12 +38,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. coverage_report")
     parser.add_argument("base_dir", help="folder holding the input tables")
     parser.add_argument("output", help="folder to write the result to, as Parquet")
+    parser.add_argument("--table", help="company table that a load continues, or creates when absent")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; one of: {', '.join(sorted(available))}")
     spark = SparkSession.builder.appName(f"postfold {args.job}").getOrCreate()
-    available[args.job](spark, args.base_dir).write.mode("errorifexists").parquet(args.output)
+    options = {"table_path": args.table} if args.table else {}
+    available[args.job](spark, args.base_dir, **options).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -36,7 +36,8 @@ def money(cell: Column) -> Column:
     The digits, '.' and '-' form an exact decimal; the ASCII letters, lower-cased, are the
     suffix. An unknown suffix or an unreadable number gives null.
     """
-    number = _number_text(cell).try_cast(_EXACT)
+    # no suffix shifts the point by more than six places, so later digits can't reach the whole pounds
+    number = F.regexp_replace(_number_text(cell), r"(\.[0-9]{6})[0-9]+", "$1").try_cast("decimal(30,6)")
     suffix = F.lower(F.regexp_replace(cell, "[^A-Za-z]", ""))
     factor = None
     for text, mult in MONEY_SUFFIXES.items():

@@ -53,12 +53,13 @@ def approx_heavy_postcodes(companies: DataFrame, share: float = 0.01) -> DataFra
     )
 
 
-# Legal-form words written in several ways, and the one form they are matched as.
+# Legal-form words written in several ways, and the one form they are matched as; phrases come
+# before the words in them.
 LEGAL_FORMS = {
-    "limited": "ltd",
-    "ltd.": "ltd",
     "public limited company": "plc",
     "p.l.c.": "plc",
+    "limited": "ltd",
+    "ltd.": "ltd",
     "company": "co",
     "co.": "co",
     "&": "and",

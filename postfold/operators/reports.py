@@ -134,14 +134,31 @@ def batch_novelty(reconciled: DataFrame, companies: DataFrame) -> DataFrame:
 def expected_vs_stored(listings: DataFrame, companies: DataFrame) -> DataFrame:
     """Full-postcode listings: advertised count against the companies stored for that postcode."""
     wanted = listings.where(F.col("request_key").contains("-"))
-    # Only stored rows of the wanted postcodes are counted: the listing keys probe the table.
-    keys = wanted.select(F.col("request_key").alias("postcode")).distinct()
-    per_postcode = companies.join(keys, "postcode", "left_semi").groupBy("postcode").agg(F.count("*").alias("stored"))
+    # Counted before the join, so a postcode with many companies moves as one partial count per task.
+    per_postcode = companies.where(F.col("postcode").isNotNull()).groupBy("postcode").agg(F.count("*").alias("stored"))
     joined = wanted.join(per_postcode, wanted["request_key"] == per_postcode["postcode"], "left")
     stored = F.coalesce(F.col("stored"), F.lit(0)).cast("bigint")
     return joined.select("request_key", "expected_count", stored.alias("stored"), (F.col("expected_count") - stored).alias("gap"))
 
 
+def sector_completion(directory: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per postcode sector of the walked directory: postcodes listed, loaded, pending, and the share loaded."""
+    pairs = directory.select("outward", F.explode("inwards").alias("inward"))
+    listed = pairs.select(F.upper(F.concat("outward", F.lit("-"), "inward")).alias("postcode")).distinct()
+    stored = companies.where(F.col("postcode").isNotNull()).select("postcode").distinct().withColumn("_loaded", F.lit(1))
+    sector = F.regexp_extract("postcode", "(?s)^[^-]*-.?", 0)
+    per_sector = listed.join(stored, "postcode", "left").groupBy(sector.alias("sector")).agg(
+        F.count("*").alias("postcodes"), F.count("_loaded").alias("loaded")
+    )
+    return per_sector.select(
+        "sector",
+        "postcodes",
+        "loaded",
+        (F.col("postcodes") - F.col("loaded")).alias("pending"),
+        C.half_even_percent(F.col("loaded"), F.col("postcodes")).alias("pct_loaded"),
+    )
+
+
 def directory_completion(flattened: DataFrame, companies: DataFrame) -> DataFrame:
     """Per upper-case outward code: postcodes listed, loaded, pending, and the share loaded."""
     listed = flattened.select(F.upper("outward").alias("outward"), F.upper("postcode").alias("postcode")).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.schema import COMPANY_FIELDS, COMPANY_SCHEMA, KEY_COLUMNS
-from postfold.workspace import path_exists
+from postfold.workspace import folders_in, path_exists, touch
 
 
 def conform_company_table(df: DataFrame) -> DataFrame:
@@ -96,19 +96,46 @@ def ingest_companies(spark: SparkSession, batch: DataFrame, table_path: str, key
     """Append the batch's new companies to the table at ``table_path``; returns rows added.
 
     The batch is staged next to the table first, so the anti-join reads a fixed set of
-    stored files and the append is a plain copy of finished rows.
+    stored files and the append is a plain copy of finished rows. A run that stops during the
+    append leaves the staged batch for :func:`finish_batches`.
     """
     create_company_table(spark, table_path)
     stored = read_company_table(spark, table_path)
     additions = conform_company_table(new_companies(batch, stored, key))
-    staging = f"{table_path.rstrip('/')}_staging/{_unique()}"
+    staging = f"{_staging(table_path)}/{_unique()}"
     additions.write.parquet(staging)
     staged = spark.read.schema(COMPANY_SCHEMA).parquet(staging)
     added = staged.count()
     if added:
-        staged.write.mode("append").parquet(table_path)
+        append_companies(staged, table_path)
+    touch(spark, f"{staging}/{APPENDED}")
     return added
 
 
+def append_companies(rows: DataFrame, table_path: str) -> None:
+    rows.write.mode("append").parquet(table_path)
+
+
+def finish_batches(spark: SparkSession, table_path: str) -> None:
+    """Add what earlier runs staged in full but were stopped from appending in full.
+
+    Companies that did reach the table are skipped, so this can itself be stopped and rerun.
+    """
+    for staging in folders_in(spark, _staging(table_path)):
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{APPENDED}"):
+            staged = read_company_table(spark, staging)
+            stored = stored_keys_in(staged, read_company_table(spark, table_path), ["company"])
+            append_companies(staged.join(stored, "company", "left_anti").select(*staged.columns), table_path)
+            touch(spark, f"{staging}/{APPENDED}")
+
+
+#: Marks a staged batch whose rows are all in the table; readers skip names that start with '_'.
+APPENDED = "_APPENDED"
+
+
+def _staging(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_staging"
+
+
 def _unique() -> str:
     return uuid.uuid4().hex

@@ -67,16 +67,22 @@ def extract_expected_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts
 
 
-def folder_links_from(caps: DataFrame) -> DataFrame:
-    """Anchors of the first 'folders' block of each folder page's winning capture."""
+def folder_links_from(caps: DataFrame, ws: Workspace | None = None) -> DataFrame:
+    """Anchors of the first 'folders' block of each folder page's winning capture.
+
+    With a workspace, the pages are parsed once and the unreadable ones are rejected there.
+    """
     winners = P.winning_captures(caps)
     parsed = P.keep_winners(P.parse_folder_links(P.usable(caps)), winners, ["capture_id", "link_pos"])
-    return parsed.select("src", "link_pos", "href", "text")
+    if ws is not None:
+        parsed = ws.stage(parsed, "parsed_folders")
+        write_rejects(ws, P.folder_rejects(parsed))
+    return parsed.where(F.col("link_pos").isNotNull()).select("src", "link_pos", "href", "text")
 
 
 def extract_folder_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every anchor in the first folders block of each usable folder page, in document order."""
-    return folder_links_from(folder_captures(spark, base_dir))
+    return folder_links_from(folder_captures(spark, base_dir), Workspace.new(spark, "extract_folder_links"))
 
 
 def capture_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:

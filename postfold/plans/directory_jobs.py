@@ -47,7 +47,7 @@ def build_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 def _directory(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
     """The walked directory, with failed folder pages and malformed links rejected in ``ws``."""
     caps = folder_captures(spark, base_dir)
-    edges = ws.stage(D.absolutize_links(folder_links_from(caps)), "edges")
+    edges = ws.stage(D.absolutize_links(folder_links_from(caps, ws)), "edges")
     leaves = D.walk_folders(edges, D.BROWSE_ROOT, WALK_DEPTH)
     write_rejects(ws, P.failed_fetches(caps), D.postcode_url_rejects(leaves, source_col="url"))
     return ws.stage(D.build_directory(leaves), "directory")

@@ -63,9 +63,17 @@ def listing_batch(
 
 
 def seed_company_table(spark: SparkSession, base_dir: str, table_path: str) -> None:
-    """Create the company table from the stored companies when it is absent."""
-    if not path_exists(spark, table_path):
-        store.conform_company_table(read_table(spark, base_dir, "stored_companies")).write.parquet(table_path)
+    """Make the company table ready for a load, whatever an earlier run left undone.
+
+    A table that was never written in full has no success marker: the stored companies it
+    lacks are added. Then batches that were staged but not fully appended are finished.
+    """
+    if not path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS"):
+        companies = store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
+        if path_exists(spark, table_path):
+            companies = companies.join(store.read_company_table(spark, table_path).select("company"), "company", "left_anti").select(*companies.columns)
+        store.append_companies(companies, table_path)
+    store.finish_batches(spark, table_path)
 
 
 def load_by_postcode(

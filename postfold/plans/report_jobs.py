@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postfold.operators import directory as D
 from postfold.operators import feed, reports
+from postfold.plans.directory_jobs import build_directory
 from postfold.plans.common import feed as read_feed
 from postfold.plans import directory_jobs, feed_jobs
 from postfold.plans.feed_jobs import reconciled_rows
@@ -75,6 +76,11 @@ def directory_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.directory_completion(D.flatten_directory(pairs), _companies(spark, base_dir))
 
 
+def sector_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per postcode sector of the folder walk: postcodes loaded and pending, to plan the next captures."""
+    return reports.sector_completion(build_directory(spark, base_dir), _companies(spark, base_dir))
+
+
 def namesake_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company names standing for more than one address."""
     return reports.namesake_conflicts(reconciled_rows(spark, base_dir), _companies(spark, base_dir))

@@ -6,7 +6,7 @@ Parsing is ``from_json`` into a map, which keeps member order and repeated membe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfold import rejects
@@ -14,8 +14,22 @@ from postfold import rejects
 DIRECTORY_TYPE = "map<string,array<string>>"
 
 
+def _is_directory(body: Column) -> Column:
+    """Whether all of ``body`` is one JSON object of string lists.
+
+    The JSON parser itself stops at the end of the object and turns numbers into text. Here
+    strings, then lists, then members are each reduced to a letter, until only braces are left.
+    """
+    shape = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "s")
+    shape = F.regexp_replace(shape, r"[ \t\r\n]+", "")
+    shape = F.regexp_replace(shape, r"(?<=[\[,])s,(?=s)", "")
+    shape = F.regexp_replace(shape, r"s:\[s?\]", "m")
+    return F.regexp_replace(shape, "m,(?=m)", "").isin("{}", "{m}")
+
+
 def _parsed(exports: DataFrame) -> DataFrame:
-    return exports.select("export_id", "file_name", "body", F.from_json("body", DIRECTORY_TYPE).alias("_dir"))
+    directory = F.when(_is_directory(F.col("body")), F.from_json("body", DIRECTORY_TYPE))
+    return exports.select("export_id", "file_name", "body", directory.alias("_dir"))
 
 
 def read_directory_json(exports: DataFrame) -> DataFrame:
@@ -29,7 +43,7 @@ def read_directory_json(exports: DataFrame) -> DataFrame:
 def directory_rejects(exports: DataFrame) -> DataFrame:
     """Export files whose body is not a JSON object of string lists."""
     bad = _parsed(exports).where(F.col("_dir").isNull())
-    return rejects.from_rows(bad, F.col("file_name"), None, None, "body", F.substring("body", -80, 80), "unparsable directory file")
+    return rejects.from_rows(bad, F.col("file_name"), None, None, "body", F.col("body"), "unparsable directory file")
 
 
 def _json_string(col) -> F.Column:

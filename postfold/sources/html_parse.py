@@ -23,9 +23,9 @@ def _join_text(pieces: list[str]) -> str:
     return "  ".join(p.strip() for p in pieces if p.strip())
 
 
-# Tokens of a page: a comment, or a start or end tag with its name. Text is what lies between.
-_TOKEN = re.compile(r"<!--.*?-->|<(/?)([A-Za-z][A-Za-z0-9]*)\b[^>]*>", re.S)
-_TABLE_START = re.compile(r"<table\b[^>]*>", re.I)
+# Tokens of a page: a comment, or a start or end tag with its name, whose quoted attributes may
+# hold a '>'. Text is what lies between.
+_TOKEN = re.compile(r"<!--.*?-->|<(/?)([A-Za-z][A-Za-z0-9]*)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>", re.S)
 # Elements whose content is raw text: tags inside them are not markup.
 _RAW_TEXT_END = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I)}
 
@@ -37,14 +37,11 @@ def first_table(html: str) -> list[list[str]] | None:
     text nodes, trimmed, empty ones dropped, joined by two spaces, entities decoded. A new
     <tr> or cell closes an open one, as browsers do.
     """
-    found = _TABLE_START.search(html)
-    if found is None:
-        return None
     rows: list[list[str]] = []
     row: list[str] | None = None
     cell: list[str] | None = None
-    depth = 1
-    pos = found.end()
+    depth = pos = 0
+    started = False
 
     def close_cell():
         nonlocal cell, row
@@ -77,6 +74,10 @@ def first_table(html: str) -> list[list[str]] | None:
             end = _RAW_TEXT_END[name].search(html, pos)
             pos = skip_to = end.end() if end else len(html)
             continue
+        if name == "table" and not started:
+            started = not closing
+            depth = int(started)
+            continue
         if name == "table":
             depth += -1 if closing else 1
             if depth == 0:
@@ -98,7 +99,7 @@ def first_table(html: str) -> list[list[str]] | None:
         if cell is not None and pos < len(html):
             cell.append(unescape(html[pos:]))
     close_row()
-    return rows
+    return rows if started else None
 
 
 class _Scoped(HTMLParser):

@@ -191,16 +191,27 @@ def _parse_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cid, url, html in zip(cols["capture_id"], cols["url"], cols["html"]):
             try:
                 links = html_parse.folder_links(html)
-            except Exception:  # an unreadable folder page has no usable links
-                links = []
+            except Exception as exc:  # kept as a row without a place, for the rejects
+                for key, value in zip(out, (cid, url, None, None, f"{type(exc).__name__}: {exc}")):
+                    out[key].append(value)
+                continue
             for pos, (href, text) in enumerate(links, start=1):
                 for key, value in zip(out, (cid, url, pos, href, text)):
                     out[key].append(value)
         yield pa.RecordBatch.from_pydict(out, schema=_LINKS)
 
 
+def folder_rejects(parsed: DataFrame) -> DataFrame:
+    """Rejects: folder pages that could not be parsed."""
+    bad = parsed.where(F.col("link_pos").isNull())
+    return rejects.from_rows(bad, F.col("src"), None, None, "html", None, F.concat(F.lit("unreadable folder page: "), "text"))
+
+
 def parse_folder_links(caps: DataFrame) -> DataFrame:
-    """Every anchor of the first 'folders' block of each capture: capture_id, src, link_pos, href, text."""
+    """Every anchor of the first 'folders' block of each capture: capture_id, src, link_pos, href, text.
+
+    A page that cannot be parsed gives one row with a null link_pos and the error as text.
+    """
     return caps.select("capture_id", "url", "html").mapInArrow(
         _parse_links, "capture_id bigint, src string, link_pos int, href string, text string"
     )

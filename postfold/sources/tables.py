@@ -20,14 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read one of the known tables as a stream of Parquet files.
 
     A table stored as a folder is streamed file by file as files land in it; a table stored
-    as one file is picked out of ``base_dir`` by name.
+    as one file is picked out of ``base_dir`` by name. A micro-batch takes all files there are,
+    or ``files_per_trigger`` at most.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -36,7 +36,7 @@ FEED_EVENT = "kind string, request_key string, cycle int, row_pos int, company_p
 STATE_SCHEMA = "data string"
 
 
-def feed_events(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_events(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Pages and rows of the feed as one stream of events keyed by listing."""
     pages = stream_table(spark, base_dir, "snapshot_pages", files_per_trigger).select(
         F.lit("page").alias("kind"),

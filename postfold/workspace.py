@@ -54,6 +54,19 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, on any Hadoop file system; none when it is absent."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from postfold.operators import store
@@ -56,14 +58,28 @@ def test_load_by_outward_second_run_adds_nothing(spark, sf001):
     assert load_jobs.load_by_outward(spark, sf001, path).count() == n1
 
 
-def test_stopped_load_restarts_to_same_table(spark, sf001):
-    """A run stopped before its append leaves the table as it was; the rerun completes it."""
+@pytest.mark.parametrize("stage", ["empty seed", "half a seed", "staging", "half an append"])
+def test_stopped_load_restarts_to_same_table(spark, sf001, monkeypatch, stage):
+    """Wherever a load stops, running it again gives the table of a load that was never stopped."""
     whole = Workspace.new(spark, "whole").table("companies")
     load_jobs.load_by_postcode(spark, sf001, whole)
     stopped = Workspace.new(spark, "stopped").table("companies")
-    load_jobs.seed_company_table(spark, sf001, stopped)
-    staging_only = os.path.join(stopped + "_staging", "abandoned")
-    spark.range(1).write.parquet(staging_only)
+    stored = store.conform_company_table(read_table(spark, sf001, "stored_companies"))
+    if stage == "empty seed":
+        os.makedirs(f"{stopped}/_temporary/0")
+    elif stage == "half a seed":
+        stored.where("crc32(company) % 2 = 0").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    else:
+        load_jobs.seed_company_table(spark, sf001, stopped)
+
+        def stop(rows, path):
+            if stage == "half an append":
+                rows.where("crc32(company) % 2 = 0").write.mode("append").parquet(path)
+            raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(store, "append_companies", stop)
+            load_jobs.load_by_postcode(spark, sf001, stopped)
     resumed = load_jobs.load_by_postcode(spark, sf001, stopped)
     a = store.read_company_table(spark, whole)
     assert resumed.exceptAll(a).count() == 0 and a.exceptAll(resumed).count() == 0
