@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from postfold.plans import capture_jobs, directory_jobs, feed_jobs, insight_jobs, load_jobs, report_jobs
+from postfold.plans import capture_jobs, directory_jobs, feed_jobs, history_jobs, insight_jobs, load_jobs, report_jobs
 from postfold.streaming import jobs as stream_jobs
 
-JOB_MODULES = (feed_jobs, capture_jobs, directory_jobs, load_jobs, report_jobs, insight_jobs, stream_jobs)
+JOB_MODULES = (feed_jobs, capture_jobs, directory_jobs, load_jobs, report_jobs, history_jobs, insight_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -134,4 +134,19 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]),
     "stored_companies": COMPANY_SCHEMA,
+    "company_loads": T.StructType([
+        T.StructField("row_id", T.LongType()),
+        T.StructField("request_key", T.StringType()),
+        T.StructField("captured_at", _TS),
+        *COMPANY_SCHEMA,
+    ]),
+    "run_captures": T.StructType([
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("cycle", T.IntegerType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("fetched_at", _TS),
+        T.StructField("html", T.StringType()),
+    ]),
 }

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["folder_pages", "directory_exports", "listing_pages", "snapshot_pages", "snapshot_rows", "stored_companies"]
+TABLES = ["folder_pages", "directory_exports", "listing_pages", "snapshot_pages", "snapshot_rows", "stored_companies", "company_loads", "run_captures"]
 
 
 def duck(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postfold.plans import capture_jobs, directory_jobs, feed_jobs, load_jobs, report_jobs
+from postfold.plans import capture_jobs, directory_jobs, feed_jobs, history_jobs, load_jobs, report_jobs
 
 from .sqlcheck import assert_same
 
@@ -55,6 +55,10 @@ CASES = [
     (report_jobs.directory_completion, report_jobs.DIRECTORY_COMPLETION_SQL),
     (load_jobs.ingest_companies, report_jobs.INGEST_COMPANIES_SQL),
     (load_jobs.conform_company_table, load_jobs.CONFORM_COMPANY_TABLE_SQL),
+    (history_jobs.company_history, history_jobs.COMPANY_HISTORY_SQL),
+    (history_jobs.renamed_companies, history_jobs.RENAMED_COMPANIES_SQL),
+    (history_jobs.refresh_company_table, history_jobs.REFRESH_COMPANY_TABLE_SQL),
+    (history_jobs.refetch_plan, history_jobs.REFETCH_PLAN_SQL),
 ]
 
 
