@@ -33,7 +33,8 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 
 def plain_words(text: str | None) -> bytes:
     """The text's words in lower case; digits and signs, which tell nothing of the language, are left out."""
-    return NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    words = NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""  # such as raised digits alone
 
 
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:

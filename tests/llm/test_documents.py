@@ -91,7 +91,7 @@ def test_language_held_out(spark, base):
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in got)
     judged = [r for r in got if r["held_out"] and r["lang"] and r["lang_pred"] != "und"]
     assert sum(r["lang"] == r["lang_pred"] for r in judged) >= 0.97 * len(judged)
-    assert all((r["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) for r in got)
+    assert all((r["lang_pred"] == "und") == (not any(map(str.isalpha, r["text"] or ""))) for r in got)
 
 
 def test_language_odd_rows(odd_docs):
@@ -99,6 +99,7 @@ def test_language_odd_rows(odd_docs):
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(odd_docs, samples).collect()}
     assert got == {1: "und", 2: "und", 3: "und", None: "de", 5: "en", 6: "und"}
     assert {r["lang_pred"] for r in language_id.identify(odd_docs, {}).collect()} == {"und"}
+    assert language_id.Classifier(samples)("2² ½") == ("und", 0.0)
     assert language_id.learn_languages(odd_docs.limit(0)) == {}
     assert language_id.keep_identified(odd_docs).columns == odd_docs.columns
 
