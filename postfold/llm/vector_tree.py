@@ -162,12 +162,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if len(asked) and len(held):
             held = held.sort_values("vec_id")
             ids, matrix = held["vec_id"].to_numpy(), np.stack(held["embedding"])
+            distinct, place = np.unique(matrix, axis=0, return_inverse=True)  # equal vectors must tie exactly
             for start in range(0, len(asked), 256):
                 block = asked.iloc[start : start + 256]
-                scores = np.stack(block["query"]) @ matrix.T
+                asking = np.stack(block["query"])
+                scores = (asking @ distinct.T)[:, place.ravel()]
                 scores[block["query_id"].to_numpy()[:, None] == ids] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties stay in order of id
-                found.append(pd.DataFrame({"query_id": np.repeat(block["query_id"].to_numpy(), best.shape[1]), "vec_id": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
+                # a matrix product rounds by its shape, so what is returned is summed pair by pair, alike in every task
+                exact = np.where(np.take_along_axis(scores, best, 1) > -np.inf, (asking[:, None] * matrix[best]).sum(axis=2), -np.inf)
+                found.append(pd.DataFrame({"query_id": np.repeat(block["query_id"].to_numpy(), best.shape[1]), "vec_id": ids[best].ravel(), "score": exact.ravel()}))
         found = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return found[found["score"] > -np.inf]
 
