@@ -33,6 +33,8 @@ SMALL_SET = 128
 BLOCKS = 48
 #: Large groups are compared in tiles of so many documents, and so many rows are compared in one call.
 TILE, CALL_ROWS = 2000, 20_000
+#: The partners of one document are verified in so many groups.
+SHARES = 256
 #: Least width of a sketch, so that small sets of any size can be told apart.
 LEAST_BITS = 256
 REMEMBERED = 400_000
@@ -216,11 +218,22 @@ def verified(work: Workspace, docs: DataFrame, pairs: DataFrame, name: str) -> D
 
     texts = docs.select("doc_id", "text").where("text is not null").join(wanted, "doc_id", "left_semi")
     sets = work.stage(texts.mapInArrow(collect, "node long, found array<long>"), f"{name}_sets").dropDuplicates(["node"])
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("found").alias("left")), "a").join(sets.select(F.col("node").alias("b"), F.col("found").alias("right")), "b")
+    both = with_set(with_set(pairs, sets, "a", "b", "left"), sets, "b", "a", "right")
     common = F.size(F.array_intersect("left", "right"))
     return both.select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("sizes")).where("100 * common >= 75 * (sizes - common)").select("a", "b")
 
 
+def with_set(pairs: DataFrame, sets: DataFrame, node: str, partner: str, name: str) -> DataFrame:
+    """``pairs`` with the set of their ``node`` added.
+
+    A document with very many partners has them dealt to SHARES groups, each with its own copy
+    of the set, so that no task gets them all; one with a single partner has a single copy.
+    """
+    dealt = pairs.withColumn("share", F.pmod(F.xxhash64(partner), F.lit(SHARES)))
+    copies = dealt.select(node, "share").distinct().join(sets.select(F.col("node").alias(node), F.col("found").alias(name)), node)
+    return dealt.join(copies, [node, "share"]).drop("share")
+
+
 def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
     """The smallest node that each linked node (a, b) reaches: node, component."""
     ways = work.stage(links.union(links.select("b", "a")).toDF("node", "next"), f"{name}_ways")
