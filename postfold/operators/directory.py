@@ -8,9 +8,8 @@ the link positions kept as a path so that sorting by path gives depth-first docu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postfold import rejects
 from postfold.workspace import checkpoint_root
@@ -158,13 +157,11 @@ def resume_from_code(codes: DataFrame, start: str | None = "SE14") -> DataFrame:
 def order_outward_codes(codes: DataFrame, start: str | None = "SE14") -> DataFrame:
     """Codes from ``start`` down, descending as strings, numbered from 0 in that order.
 
-    Numbering is a distributed sort followed by ``zipWithIndex``, which counts each sorted
-    partition and offsets the next, so no single task sees every code.
+    One task numbers them all: there are only as many outward codes as the postal system has,
+    a few thousand, however many pages were captured.
     """
-    kept = resume_from_code(codes, start).orderBy(F.col("outward").desc())
-    schema = T.StructType([T.StructField("seq", T.IntegerType()), T.StructField("outward", T.StringType())])
-    numbered = kept.rdd.zipWithIndex().map(lambda pair: (int(pair[1]), pair[0]["outward"]))
-    return kept.sparkSession.createDataFrame(numbered, schema)
+    seq = F.row_number().over(Window.orderBy(F.col("outward").desc())) - 1
+    return resume_from_code(codes, start).select(seq.alias("seq"), "outward")
 
 
 def directory_drift(walked_directory: DataFrame, flattened: DataFrame) -> DataFrame:
