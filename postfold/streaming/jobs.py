@@ -3,24 +3,23 @@
 Each job takes the session, the folder holding the input tables, and optionally a state
 folder. Given the same state folder a second time, a job resumes from its checkpoints
 instead of starting over; without one, it uses a fresh folder in the run's workspace. The
-result returned is the folded log once everything available has been processed.
+result covers everything that was available.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postfold.operators import feed, reconcile, store
-from postfold.schema import COMPANY_SCHEMA, REJECT_SCHEMA, TABLE_SCHEMAS
+from postfold.schema import REJECT_SCHEMA
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table, stream_table
-from postfold.streaming import listing_state as S
-from postfold.streaming.runner import batch_writer, read_log, run_available
+from postfold.streaming.landed_feed import refresh_listings
+from postfold.streaming.runner import append_available, batch_writer, finished_versions, new_version, read_log, run_available
 from postfold.workspace import Workspace
 
-_CAPTURE_SCHEMA = "source string, url string, cycle int, capture_id bigint, fetched_at timestamp, html string"
+_WINNER_SCHEMA = "source string, url string, cycle int, fetched_at timestamp, capture_id bigint"
 
 
 def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
@@ -29,47 +28,42 @@ def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
 
 def stream_snapshot_dedup(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """First sighting per listing and raw Company cell, maintained from the streamed feed."""
-    root = _state_dir(spark, "stream_snapshot_dedup", state_dir)
-    updates = S.dedup_updates(S.feed_events(spark, base_dir))
-    run_available(updates, batch_writer(f"{root}/log"), f"{root}/checkpoint")
-    return S.fold_dedup(read_log(spark, f"{root}/log", S.DEDUP_OUTPUT))
 
+    def first_seen(rows: DataFrame, pages: DataFrame) -> DataFrame:
+        return reconcile.dedup_first_seen(feed.trim_edge_columns(rows, pages))
 
-def stream_coverage(spark: SparkSession, base_dir: str, state_dir: str | None = None, cap: int = 50) -> DataFrame:
+    return refresh_listings(spark, base_dir, _state_dir(spark, "stream_snapshot_dedup", state_dir), first_seen)[0]
+
+
+def stream_coverage(spark: SparkSession, base_dir: str, state_dir: str | None = None, cap: int = reconcile.DEFAULT_CAP) -> DataFrame:
     """The per-listing coverage report, maintained from the streamed feed."""
-    root = _state_dir(spark, "stream_coverage", state_dir)
-    updates = S.coverage_updates(S.feed_events(spark, base_dir), cap)
-    run_available(updates, batch_writer(f"{root}/log"), f"{root}/checkpoint")
-    return S.fold_coverage(read_log(spark, f"{root}/log", S.COVERAGE_OUTPUT))
 
+    def coverage(rows: DataFrame, pages: DataFrame) -> DataFrame:
+        counts = feed.expected_counts(pages)
+        kept = reconcile.first_seen_rows(feed.trim_edge_columns(rows, pages), counts, cap)
+        return reconcile.coverage_report(pages, rows, counts, kept)
 
-def _capture_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.captures(stream_table(spark, base_dir, "listing_pages"), stream_table(spark, base_dir, "folder_pages"))
+    return refresh_listings(spark, base_dir, _state_dir(spark, "stream_coverage", state_dir), coverage)[0]
 
 
 def stream_capture_admission(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The usable capture of every page, latest fetch winning, kept by a streaming aggregate.
 
-    The aggregate's state holds the current winner per page; each trigger emits the pages
-    whose winner changed. Failed fetches are deduplicated on capture_id by a second query
-    whose state remembers every capture already rejected, so each reaches the rejects table
-    once, across restarts too.
+    The aggregate's state holds only the winner's id and fetch time per page; each trigger
+    logs the pages whose winner changed, and the bodies are read from the captures at the end.
+    Failed fetches are deduplicated on capture_id by a second query whose state remembers every
+    capture already rejected, so each is rejected once, across restarts too.
     """
     root = _state_dir(spark, "stream_capture_admission", state_dir)
-    caps = _capture_stream(spark, base_dir)
-    winner = F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id"))
-    updates = P.usable(caps).groupBy(*P.PAGE_KEY).agg(winner.alias("w")).select(
-        *P.PAGE_KEY, "w.capture_id", "w.fetched_at", "w.html"
-    )
-    run_available(updates, batch_writer(f"{root}/log"), f"{root}/checkpoint")
-
-    failed = caps.where(~((F.col("status") == 200) & F.col("html").isNotNull())).dropDuplicates(["source", "capture_id"])
-    failed_rejects = P.failed_fetches(failed)
-    run_available(failed_rejects, batch_writer(f"{root}/rejects"), f"{root}/rejects_checkpoint", mode="append")
+    streamed = P.captures(stream_table(spark, base_dir, "listing_pages"), stream_table(spark, base_dir, "folder_pages"))
+    winners = P.usable(streamed).groupBy(*P.PAGE_KEY).agg(F.max(F.struct("fetched_at", "capture_id")).alias("w")).select(*P.PAGE_KEY, "w.*")
+    run_available(winners, batch_writer(f"{root}/log"), f"{root}/checkpoint")
+    append_available(P.failed_fetches(streamed), f"{root}/rejects", f"{root}/rejects_checkpoint")
 
-    log = read_log(spark, f"{root}/log", _CAPTURE_SCHEMA)
-    latest = log.groupBy(*P.PAGE_KEY).agg(F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("w"))
-    return latest.select(*P.PAGE_KEY, "w.capture_id", "w.fetched_at", "w.html")
+    log = read_log(spark, f"{root}/log", _WINNER_SCHEMA)
+    latest = log.groupBy(*P.PAGE_KEY).agg(F.max(F.struct("fetched_at", "capture_id")).alias("w")).select("source", "w.capture_id")
+    stored = P.captures(read_table(spark, base_dir, "listing_pages"), read_table(spark, base_dir, "folder_pages"))
+    return P.scan_captures(stored.join(latest, ["source", "capture_id"], "left_semi"))
 
 
 def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -77,83 +71,23 @@ def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_log(spark, f"{state_dir.rstrip('/')}/rejects", REJECT_SCHEMA)
 
 
-_TOUCHED_SCHEMA = "request_key string, batch_id long"
-_LISTING_ROWS_SCHEMA = T.StructType(
-    [T.StructField("request_key", T.StringType()), T.StructField("cycle", T.IntegerType()),
-     T.StructField("row_pos", T.IntegerType()), *COMPANY_SCHEMA.fields, T.StructField("batch_id", T.LongType())]
-)
-
-
-def _landing_writer(spark: SparkSession, root: str):
-    """Lands each micro-batch of feed events and re-reconciles only the listings it touched.
-
-    A listing's reconciled rows depend on its own pages and rows alone, so each micro-batch
-    recomputes just the listings that received something, from everything landed for them,
-    and writes those rows as the listing's newest version (``listings/batch_id=<n>``, with the
-    touched keys in ``touched/batch_id=<n>``). Writes are per batch id and overwrite, so a
-    batch replayed after a restart replaces its own output.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _bucket(F.col("request_key"))).persist()
-        pages = batch.where(F.col("_kind") == "page").select(*TABLE_SCHEMAS["snapshot_pages"].names, "bucket")
-        rows = batch.where(F.col("_kind") == "row").select(*TABLE_SCHEMAS["snapshot_rows"].names, "bucket")
-        pages.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/landed/pages/batch_id={batch_id}")
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/landed/rows/batch_id={batch_id}")
-        touched = batch.select("request_key").distinct()
-        touched.write.mode("overwrite").parquet(f"{root}/touched/batch_id={batch_id}")
-        batch.unpersist()
-        keys = spark.read.parquet(f"{root}/touched/batch_id={batch_id}").withColumn("bucket", _bucket(F.col("request_key")))
-        # Joining on the bucket partition column lets dynamic partition pruning skip the
-        # landed files of listings this batch did not touch.
-        landed_pages = _landed(spark, f"{root}/landed/pages", "snapshot_pages").join(keys, ["bucket", "request_key"], "left_semi")
-        landed_rows = _landed(spark, f"{root}/landed/rows", "snapshot_rows").join(keys, ["bucket", "request_key"], "left_semi")
-        trimmed = feed.trim_edge_columns(landed_rows, landed_pages)
-        listing_rows = reconcile.reconcile_snapshots(trimmed, feed.expected_counts(landed_pages)).drop("_rejects")
-        listing_rows.write.mode("overwrite").parquet(f"{root}/listings/batch_id={batch_id}")
-
-    return write
-
-
-LANDING_BUCKETS = 64
-
-
-def _bucket(key):
-    return F.pmod(F.xxhash64(key), F.lit(LANDING_BUCKETS)).cast("int")
-
-
-def _landed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    schema = T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def current_listing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Each listing's reconciled rows from the newest batch that touched it."""
-    latest = read_log(spark, f"{root}/touched", _TOUCHED_SCHEMA).groupBy("request_key").agg(F.max("batch_id").alias("batch_id"))
-    versions = read_log(spark, f"{root}/listings", _LISTING_ROWS_SCHEMA)
-    return versions.join(latest, ["request_key", "batch_id"], "left_semi").drop("batch_id")
-
-
 def stream_company_load(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The company table kept up to date from the streamed feed, stored rows winning conflicts.
 
-    The table is the stored rows plus, per new company, the lowest (request_key, cycle,
-    row_pos) row among the listings' newest reconciled versions: a company added earlier is
-    replaced when a later row wins its key, and no company appears twice.
+    The table holds the stored rows plus, per new company, its reconciled row with the lowest
+    (request_key, cycle, row_pos). A late row can replace a company added earlier, so each run
+    that received something writes the table anew, below ``companies`` in the state folder.
     """
     root = _state_dir(spark, "stream_company_load", state_dir)
-    pages = stream_table(spark, base_dir, "snapshot_pages")
-    rows = stream_table(spark, base_dir, "snapshot_rows")
-    events = pages.select(
-        F.lit("page").alias("_kind"), *pages.columns, F.lit(None).cast("int").alias("row_pos"),
-        F.lit(None).cast("array<string>").alias("cells"),
-    ).unionByName(rows.select(
-        F.lit("row").alias("_kind"), "request_key", "cycle", F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("string").alias("header_text"), F.lit(None).cast("string").alias("sort_header"),
-        F.lit(None).cast("boolean").alias("sort_desc"), F.lit(None).cast("array<string>").alias("headers"),
-        "row_pos", "cells",
-    ))
-    run_available(events, _landing_writer(spark, root), f"{root}/checkpoint", mode="append")
-    stored = store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
-    additions = store.conform_company_table(store.new_companies(current_listing_rows(spark, root), stored))
-    return stored.unionByName(additions)
+
+    def companies(rows: DataFrame, pages: DataFrame) -> DataFrame:
+        return reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages), feed.expected_counts(pages)).drop("_rejects")
+
+    listed, batches = refresh_listings(spark, base_dir, root, companies)
+    tables = finished_versions(spark, f"{root}/companies")
+    if batches not in tables:
+        tables[batches] = new_version(f"{root}/companies", batches)
+        stored = store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
+        added = store.conform_company_table(store.new_companies(listed, stored))
+        stored.unionByName(added).write.parquet(tables[batches])
+    return store.read_company_table(spark, tables[batches])

@@ -1,23 +1,23 @@
-"""Running a streaming query into an append-only log, one folder per micro-batch.
+"""Running a streaming query into an append-only log, and versions of tables made from it.
 
-``foreachBatch`` writes each micro-batch to ``<log>/batch_id=<n>`` with overwrite, so when a
-restarted query replays a batch from its checkpoint it replaces that batch's folder instead
-of adding a second copy: the log holds each batch exactly once.
+A restarted query may replay the micro-batch it was stopped in, so a log can hold copies of
+that batch's rows; whoever reads a log folds them. Nothing written is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postfold.workspace import path_exists
+from postfold.workspace import folders_in, path_exists
 
 
 def batch_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{log_path}/batch_id={batch_id}")
 
     return write
 
@@ -34,9 +34,25 @@ def run_available(updates: DataFrame, sink: Callable[[DataFrame, int], None], ch
     query.awaitTermination()
 
 
+def append_available(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Add everything available now to the Parquet table at ``path``, each row once across restarts."""
+    query = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def read_log(spark: SparkSession, log_path: str, schema: str | StructType) -> DataFrame:
     """All batches of a log (empty when nothing was written yet)."""
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(log_path)
 
+
+def new_version(path: str, batches: int) -> str:
+    """A fresh folder below ``path`` for a table that covers the first ``batches`` micro-batches."""
+    return f"{path}/{batches}-{uuid.uuid4().hex}"
+
+
+def finished_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The versions below ``path`` that were written in full, by the micro-batches they cover."""
+    finished = [folder for folder in folders_in(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in finished}

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from postfold.plans import capture_jobs, feed_jobs
+from postfold.operators import store
+from postfold.plans import capture_jobs, feed_jobs, load_jobs
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table
 from postfold.streaming import jobs as S
+from postfold.streaming.runner import finished_versions
 from postfold.workspace import Workspace
 
 FEED = ["snapshot_pages", "snapshot_rows"]
@@ -101,9 +103,16 @@ def test_stream_company_load_restart(spark, odd, streamed_feed):
     _write(first)
     S.stream_company_load(spark, root, state)
     _write(later)
+    # a version without its success marker is what a stopped run leaves behind
+    for table in ("listings", "companies"):
+        os.makedirs(os.path.join(state, table, "2-stopped"))
     final = S.stream_company_load(spark, root, state)
-    from postfold.plans import load_jobs
 
+    assert len(os.listdir(os.path.join(state, "landed"))) == 2  # one micro-batch a run, however many files
+    on_disk = finished_versions(spark, f"{state}/companies")
+    assert sorted(on_disk) == [1, 2]
+    assert _same(final, store.read_company_table(spark, on_disk[2]), ["company", "postcode"])
+    assert _same(S.stream_company_load(spark, root, state), final, ["company", "postcode"])  # nothing new, nothing changed
     cols = ["company", "status", "net_assets", "address", "postcode", "incorporation"]
     assert final.count() == final.select("company").distinct().count()
     assert _same(final, load_jobs.ingest_companies(spark, odd), cols)
