@@ -78,7 +78,8 @@ def best_paths(messages: DataFrame) -> DataFrame:
     path = leaves.groupBy("tree").agg(F.max_by(F.struct("node", "depth"), rank).alias("leaf")).select("tree", "leaf.*")
     for k, level in enumerate(levels[:-1]):
         up = level.where("up is not null").select("tree", "node", "up")
-        path = path.unionByName(path.join(up, ["tree", "node"]).select("tree", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth")))
+        above = path.join(up, ["tree", "node"]).select("tree", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth"))
+        path = work.stage(path.unionByName(above), f"path-{k}")  # unstaged, the plan would double with every level
     return path.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
 
 
