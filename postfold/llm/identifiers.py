@@ -5,7 +5,7 @@ identifiers (account, passport or customer numbers) have none that is known befo
 are found by bootstrapping. The fixed patterns' finds are seeds; the words before them are
 taken as lexical patterns; patterns and the strings they introduce form a graph whose scores
 are worked out in a few rounds of joins, and patterns that keep introducing identifiers then
-reveal numbers of unknown form.
+reveal numbers of unknown form. These are seeds for further patterns in turn.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ CANDIDATE = re.compile(r"(?<![\w@+./-])(?=(?:[A-Za-z./-]*[0-9]){4})[A-Za-z0-9]+(
 CONTEXT = re.compile(r"(\w+)\W+(\w+)\W*$")
 CONTEXT_CHARS = 60
 
-#: Rounds of scoring, and what a pattern needs to be trusted: its score, and different seeds.
-ROUNDS, LEAST_SCORE, LEAST_SEEDS = 3, 0.6, 5
+#: Rounds of scoring, and what a pattern needs to be trusted: its score, and different strings known to be identifiers.
+ROUNDS, LEAST_SCORE, LEAST_SUPPORT = 3, 0.6, 5
 
 SPANS = "array<struct<rank:int,start:int,end:int>>"
 FOUND = f"spans {SPANS}, mentions array<struct<start:int,end:int,pattern:string,instance:string,seed:boolean>>"
@@ -116,21 +116,56 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 def trusted_patterns(work: Workspace, seen: DataFrame) -> DataFrame:
     """The patterns that mostly introduce identifiers.
 
-    Seeds score 1. A pattern scores the mean of the different strings it introduces, and a
-    string of unknown form the mean of its patterns, round after round.
+    Strings found by the fixed patterns support the first patterns. Strings that these reveal
+    support further ones, until no more patterns become trusted.
     """
-    edges = work.stage(seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "edges")
-    # only patterns with enough seeds can ever be trusted, so only their strings are scored
-    rooted = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
-    edges = work.stage(edges.join(rooted, "pattern", "left_semi"), "rooted")
-    scored = edges.select("pattern", "instance", F.col("seed").cast("double").alias("score"), "seed")
-    for _ in range(ROUNDS if not edges.where("not seed").isEmpty() else 1):
+    edges = seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    # a pattern with fewer different strings can never have enough support
+    able = edges.groupBy("pattern").count().where(F.col("count") >= LEAST_SUPPORT).select("pattern")
+    edges = work.stage(edges.join(able, "pattern", "left_semi"), "edges")
+    # given: the score of a string that supports its patterns, else null
+    supported = edges.select("pattern", "instance", F.when(F.col("seed"), 1.0).alias("given"))
+    trusted = work.stage(scored_patterns(work, supported, "hop0"), "trusted0")
+    reached, hop = 0, 0
+    while (now := trusted.count()) > reached:
+        reached, hop = now, hop + 1
+        revealed = work.stage(revealed_strings(edges, trusted), f"revealed{hop}")
+        if revealed.isEmpty():
+            break
+        supported = edges.join(revealed, "instance", "left").select("pattern", "instance", F.when(F.col("seed"), 1.0).otherwise(F.col("confidence")).alias("given"))
+        trusted = work.stage(trusted.union(scored_patterns(work, supported, f"hop{hop}")).distinct(), f"trusted{hop}")
+    return trusted
+
+
+def scored_patterns(work: Workspace, supported: DataFrame, name: str) -> DataFrame:
+    """The patterns with enough support and a high score.
+
+    A pattern scores the mean of the different strings it introduces, and a string without a
+    given score the mean of its patterns, round after round.
+    """
+    rooted = supported.groupBy("pattern").agg(F.count("given").alias("support")).where(F.col("support") >= LEAST_SUPPORT).select("pattern")
+    edges = work.stage(supported.join(rooted, "pattern", "left_semi"), name)
+    scored = edges.select("pattern", "instance", F.coalesce("given", F.lit(0.0)).alias("score"))
+    for _ in range(ROUNDS if not edges.where("given is null").isEmpty() else 1):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("pattern_score"))
-        strings = edges.where("not seed").join(patterns, "pattern").groupBy("instance").agg(F.avg("pattern_score").alias("mean"))
-        scored = edges.join(strings, "instance", "left").select("pattern", "instance", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))).alias("score"), "seed")
+        strings = edges.where("given is null").join(patterns, "pattern").groupBy("instance").agg(F.avg("pattern_score").alias("mean"))
+        scored = edges.join(strings, "instance", "left").select("pattern", "instance", F.coalesce("given", "mean", F.lit(0.0)).alias("score"))
     return patterns.where(F.col("pattern_score") >= LEAST_SCORE).select("pattern")
 
 
+def revealed_strings(edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Strings of unknown form that ``trusted`` patterns introduce, and whose other patterns fit: instance, confidence.
+
+    A year or a round number may follow a trusted pattern too, but most of its patterns
+    introduce all sorts of numbers, which keeps its confidence low.
+    """
+    introduced = edges.where("not seed").join(trusted, "pattern", "left_semi").select("instance").distinct().withColumn("introduced", F.lit(True))
+    marked = edges.join(introduced, "instance", "left").withColumn("introduced", F.coalesce("introduced", F.lit(False)))
+    shares = marked.groupBy("pattern").agg(F.avg((F.col("seed") | F.col("introduced")).cast("double")).alias("share"))
+    strings = marked.where("introduced and not seed").join(shares, "pattern").groupBy("instance").agg(F.avg("share").alias("confidence"))
+    return strings.where(F.col("confidence") >= LEAST_SCORE)
+
+
 def text_hash():
     return F.xxhash64("text")
 

@@ -50,6 +50,18 @@ def test_patterns_reveal_unknown_identifiers(spark):
     assert {(r["doc_id"], tuple(map(tuple, r["spans"]))) for r in rows if len(r["spans"]) > len(r["base"])} == {(200, ((4, 17, 26),))}
 
 
+def test_revealed_identifiers_support_further_patterns(spark):
+    texts = [f"Payment reference number: 10.0.0.{k} thanks" for k in range(12)]
+    texts += [f"reference number AB-77880{k}" for k in range(6)] + [f"her passport no AB-77880{k}" for k in range(6)]
+    texts += [f"her passport no CD-11220{k}" for k in range(6)] + [f"old customer code CD-11220{k}" for k in range(6)]
+    # years follow a trusted pattern as well, but mostly patterns that introduce anything
+    texts += [f"reference number {1990 + k}" for k in range(5)] + [f"{lead} {n}" for lead in ("in about", "more than", "the year") for n in range(1990, 2020)]
+    last = ["her passport no XY-556677", "old customer code ZZ-998877", "more than 2001"]
+    docs = spark.createDataFrame(list(enumerate(last + texts)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in identifiers.mask_identifiers(docs).collect()}
+    assert [masked[k] for k in range(3)] == ["her passport no [ID]", "old customer code [ID]", "more than 2001"]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "Write to me@my-host.org or +1 (736) 555-2678.", "x", 1), (1, "Write to me@my-host.org or +1 (736) 555-2678.", "x", 1), (1, "Write to nobody", None, 2), (None, "from 10.0.0.1", "x", 3), (3, None, "x", 4), (4, "", "x", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, identifier_rank int")
