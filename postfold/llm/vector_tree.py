@@ -82,7 +82,7 @@ class KMeansTree:
             yield node
 
     def visited(self, query: np.ndarray, sizes: np.ndarray, least: float) -> list[int]:
-        """The leaves to search until they hold ``least`` vectors."""
+        """The leaves to search until their ``sizes`` add up to ``least``."""
         seen, leaves = 0, []
         for leaf in self.best_first(query):
             if sizes[leaf]:
@@ -98,19 +98,27 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def calibrate(tree: KMeansTree, sample: np.ndarray, k: int, recall: float = RECALL) -> float:
-    """The share of all vectors that a query must see to find ``recall`` of its ``k`` nearest in the sample."""
+    """The share of all different vectors that a query must see to find ``recall`` of its ``k`` nearest in the sample.
+
+    Equal vectors count once, as queries and as vectors seen, so that a large group of copies,
+    which are easy to find, does not narrow the search for all others.
+    """
     filed = tree.file(sample)
-    sizes = np.bincount(filed, minlength=tree.leaves)
-    trials = sample[:: max(1, len(sample) // TRIAL_QUERIES)]
+    different = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+    sizes = np.bincount(filed[different], minlength=tree.leaves)
+    picked = different[:: max(1, len(different) // TRIAL_QUERIES)]
+    trials, k = sample[picked], min(k, len(sample) - 1)
+    if not k:
+        return 1.0
     near = trials @ sample.T
-    bound = np.partition(near, -min(k, len(sample)), axis=1)[:, -min(k, len(sample))]
-    rank_of_leaf = np.zeros((len(trials), tree.leaves))  # vectors seen once a leaf has been searched
+    near[np.arange(len(picked)), picked] = -np.inf  # a query is no neighbour of its own
+    nearest_k = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    rank_of_leaf = np.zeros((len(trials), tree.leaves))  # different vectors seen once a leaf has been searched
     for row, query in enumerate(trials):
         order = list(tree.best_first(query))
         rank_of_leaf[row, order] = np.cumsum(sizes[order])
-    rows, found = np.nonzero(near >= bound[:, None])
-    needed = np.sort(rank_of_leaf[rows, filed[found]])
-    return float(needed[int(np.ceil(recall * len(needed))) - 1]) / len(sample)
+    needed = np.sort(np.take_along_axis(rank_of_leaf, filed[nearest_k], axis=1), axis=None)
+    return float(needed[int(np.ceil(recall * len(needed))) - 1]) / len(different)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -140,16 +148,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     work = Workspace.new(spark, "nearest")
     filed = work.stage(vectors.mapInArrow(file, "vec_id long, embedding array<double>, leaf long"), "vectors")
-    counts = np.zeros(tree.leaves, np.int64)
-    for row in filed.groupBy("leaf").count().collect():  # at most a row per leaf
-        counts[row["leaf"]] = row["count"]
+    counts, different = np.zeros((2, tree.leaves), np.int64)
+    copies = filed.groupBy("leaf", F.xxhash64("embedding").alias("vector")).count()
+    for row in copies.groupBy("leaf").agg(F.sum("count").alias("n"), F.count("*").alias("different")).collect():  # at most a row per leaf
+        counts[row["leaf"]], different[row["leaf"]] = row["n"], row["different"]
     # twice the neighbours at least, so that few candidates are searched whole
-    least = max(share * counts.sum(), 2 * k + 1)
+    least = max(share * different.sum(), 2 * k + 1)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch["embedding"].flatten().to_numpy().reshape(-1, length["n"])
-            visits = [[(leaf, part) for leaf in shared.value.visited(q, counts, least) for part in range(parts(counts[leaf]))] for q in flat]
+            visits = [[(leaf, part) for leaf in shared.value.visited(q, different, least) for part in range(parts(counts[leaf]))] for q in flat]
             at = np.repeat(np.arange(len(visits)), [len(v) for v in visits])
             pairs = np.array([p for v in visits for p in v], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in batch.columns), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["query_id", "query", "leaf", "part"])

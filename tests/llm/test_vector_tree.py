@@ -48,6 +48,20 @@ def test_equal_vectors_tie(spark, monkeypatch):
     assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in plain_nearest(vectors, [1, 200]).items()}
 
 
+def test_recall_beside_many_copies(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 16))
+    common = centres[0] + rng.normal(size=16)
+    vectors = {i: (common if i % 3 == 0 else centres[i % 40] + rng.normal(size=16)).tolist() for i in range(9000)}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>").repartition(4)
+    asked = [i for i in vectors if i % 3 and i % 20 == 1]
+    # copies of the common vector tie, so neighbours are judged by their scores
+    want = {q: found[-1][1] for q, found in plain_nearest(vectors, asked).items()}
+    got = by_query(vector_tree.nearest(frame, frame.where("vec_id % 3 <> 0 and vec_id % 20 = 1")).collect())
+    hits = sum(score >= want[q] - 1e-9 for q in asked for _, score in got[q])
+    assert hits >= 0.95 * 20 * len(asked)
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0]), (9, [1.0, 2.0, 3.0]), (None, [1.0, 1.0])]
     frame = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, leaf string")
