@@ -18,11 +18,13 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Long tokens of base64, URL-safe base64 or hex characters that hold a digit.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
-#: Tokens that look random but are no secrets: UUIDs, timestamps, lower-case paths and names, placeholders.
-HARMLESS = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9TZ_-]+$|^[/a-z_-]*([/_-][a-z0-9]+)+/?$|(?i:example|sample|dummy|placeholder|changeme)"
+#: Tokens that look random but are no secrets: UUIDs, timestamps, placeholders.
+HARMLESS = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9TZ_-]+$|(?i:example|sample|dummy|placeholder|changeme)"
 #: Width of the window, and the least entropy in bits per character for a secret by character class.
 WINDOW = 20
-HEX_BITS, BASE64_BITS = 3.0, 3.8
+HEX_BITS, LOWER_BITS, UPPER_BITS, BASE64_BITS = 3.0, 3.5, 3.4, 3.8
+#: Letters of both cases, as in base64.
+MIXED = "[a-z].*[A-Z]|[A-Z].*[a-z]"
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 KINDS = ("assign", "access", "hex", "entropy")
@@ -44,7 +46,7 @@ def scan_secrets(docs: DataFrame, harmless: str = HARMLESS) -> DataFrame:
             _when(text.rlike(HEX), found(text, HEX, 2)),
         )
     )
-    extra = _when(text.rlike(TOKEN), found(text, TOKEN, 3, lambda s: ~s.rlike(harmless) & looks_random(s)))
+    extra = _when(text.rlike(TOKEN), found(text, TOKEN, 3, lambda s: ~s.rlike(harmless) & holds_random(s, harmless)))
     apart = F.filter("extra", lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
     return (
         docs.select("doc_id", base.alias("base"), extra.alias("extra"))
@@ -74,11 +76,20 @@ def found(text: Column, pattern: str, rank: int, keep: Callable[[Column], Column
     return F.aggregate(parts, none, step, lambda state: state["spans"])
 
 
+def holds_random(token: Column, harmless: str) -> Column:
+    """Whether the token looks random, or one of its parts if it may be a path or a name in one case.
+
+    Words joined by signs have a high entropy together, so only what lies between the signs counts.
+    """
+    parts = F.filter(F.split(token, "[/_-]"), lambda p: (F.length(p) >= WINDOW) & ~p.rlike(harmless))
+    return F.exists(F.when(token.rlike(MIXED), F.array(token)).otherwise(parts), looks_random)
+
+
 def looks_random(token: Column) -> Column:
-    """Whether a window of the token has the entropy of random characters of its class."""
-    bits = peak_entropy(token)
-    mixed = token.rlike("[a-z]") & token.rlike("[A-Z]")
-    return F.when(token.rlike("^[0-9a-fA-F]+$"), bits >= HEX_BITS).when(mixed, bits >= BASE64_BITS).otherwise(False)
+    """Whether a window of the token has the entropy of random characters of its class; letters of one case need a digit."""
+    least = F.when(token.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(token.rlike(MIXED), BASE64_BITS)
+    least = least.when(token.rlike("[0-9]"), F.when(token.rlike("[a-z]"), LOWER_BITS).otherwise(UPPER_BITS))
+    return F.when(least.isNotNull(), peak_entropy(token) >= least).otherwise(False)
 
 
 def peak_entropy(token: Column, width: int = WINDOW) -> Column:

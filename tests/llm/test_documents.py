@@ -67,6 +67,15 @@ def test_secret_entropy(spark):
     assert got == {1: [("entropy", 2, 2 + len(token))], 2: [], 3: [], 4: [("hex", 0, 60)], 5: [("assign", 0, 6 + len(token))], 6: [], 7: []}
 
 
+def test_secret_entropy_in_one_case(spark):
+    # made-up keys: lower case, upper case (base32), and lower case behind a name; then a path, a name in capitals and a dated log
+    keys = ["x7k2mq9zt4wv8hn3rj6pb5ycg1sd0flu", "MZXW6YTBOI2GK3TPQ5RVS7LHJD4NUCEA", "key-x7k2mq9zt4wv8hn3rj6pb5ycg1sd0flu"]
+    harmless = ["/usr/share/doc/python3/examples/http-server", "QUARTERLY-REPORT-2019-SECOND-EDITION", "backup-log_20240131123456789012"]
+    rows = spark.createDataFrame(list(enumerate(keys + harmless)), "doc_id long, text string")
+    got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in secret_scan.scan_secrets(rows).collect()}
+    assert got == {k: [("entropy", 0, len(keys[k]))] if k < len(keys) else [] for k in range(6)}
+
+
 def test_entropy_matches_definition(spark):
     words = ["abcd" * 10, "q7Rt9ZxW2mKp4VbN8sLd3Hf", "a" * 30, "0123456789abcdef0123", "aab" * 9 + "xyzXYZ0123456789"]
     def entropy(s):
