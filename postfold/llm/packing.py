@@ -153,7 +153,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKENS, most_
     def merge(left: pd.DataFrame) -> pd.DataFrame:
         packer = Packer(size, len(left) + 1, size)
         left = left.sort_values(["length", "part", "sequence", "offset"], ascending=[False, True, True, True])
-        left["sequence"], left["offset"], _ = zip(*(next(packer.place(n)) for n in left["length"]), strict=True)
+        left["sequence"], left["offset"], _ = zip(*(spot for n in left["length"] for spot in packer.place(n)), strict=True)
         return left
 
     work = Workspace.new(docs.sparkSession, "packing")

@@ -153,6 +153,15 @@ def test_word_ids_equal_whole_text():
         assert words.ids(text) == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_leftovers_share_sequences(spark):
+    docs = spark.range(0, 40, 1, 40).selectExpr("id as doc_id", "repeat('word ', 20) as text")
+    pieces = packing.pack(docs, os.environ["TOKENIZER_DIR"], size=256).collect()
+    tokens = pieces[0]["doc_tokens"]
+    assert {r["length"] for r in pieces} == {tokens}
+    assert len({r["sequence_id"] for r in pieces}) == math.ceil(40 / (256 // tokens))
+    assert len({(r["sequence_id"], r["offset"]) for r in pieces}) == 40
+
+
 def test_packing_odd_rows(odd_docs):
     pieces = packing.pack(odd_docs.where("doc_id is null or doc_id <> 3"), os.environ["TOKENIZER_DIR"], size=64, most_open=2).collect()
     assert {p["doc_id"] for p in pieces} == {1, 2, None, 5, 6}
