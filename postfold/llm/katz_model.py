@@ -1,9 +1,9 @@
 """Score texts with a Katz backoff model of word pairs learned from the corpus.
 
-A word is predicted from the one before it. Pairs seen at least twice have a probability of
-their own, lowered by Good-Turing discounts; for all others the model backs off to the single
-word, with a weight per preceding word that makes the probabilities add up to one. Words that
-never occurred share the mass that the discounts leave over.
+A word is predicted from the one before it. Pairs that were seen have a probability of their
+own, lowered by Good-Turing discounts; for all others the model backs off to the single word,
+with a weight per preceding word that makes the probabilities add up to one. Words that never
+occurred share the mass that the discounts leave over.
 
 Counts are kept in tables spread over the cluster. Only the most frequent words and pairs, of
 which there is a fixed number at most, are sent to every task: they make up most of a text and
@@ -28,8 +28,8 @@ from postfold.workspace import Workspace
 
 #: Most words and pairs that are broadcast, and 64-bit blocks of the filter for the other pairs.
 FREQUENT_WORDS, FREQUENT_PAIRS, FILTER_BLOCKS = 1 << 19, 1 << 20, 1 << 21
-#: Counts up to this one are discounted; pairs seen less often than LEAST_PAIR count as unseen.
-DISCOUNTED, LEAST_PAIR = 5, 2
+#: Counts up to this one are discounted.
+DISCOUNTED = 5
 #: Kept back from every history and from the words, so that something is left for what is unseen.
 RESERVE = 0.5
 END = b" "  # no word is a space
@@ -140,7 +140,7 @@ def learn(work: Workspace, training: DataFrame) -> tuple[Model, DataFrame, DataF
     seen = Observation()
     rarely = [F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, DISCOUNTED + 2)]
     counted = texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).observe(seen, *rarely)
-    pairs = work.stage(counted.where(F.col("n") >= LEAST_PAIR), "pairs")
+    pairs = work.stage(counted, "pairs")
     model.pair_discounts = discounts({int(r): n for r, n in seen.get.items()})
     shared = spark.sparkContext.broadcast(model)
 

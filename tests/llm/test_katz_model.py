@@ -25,7 +25,7 @@ def plain_scores(texts, training):
     total, d1, d2 = sum(words.values()), katz_model.discounts(Counter(words.values())), katz_model.discounts(Counter(pairs.values()))
     single = {w: d1[min(n, 6)] * n / (total + 0.5) for w, n in words.items()}
     unseen = 1 - sum(single.values())
-    stored = {(v, w): d2[min(n, 6)] * n / (words[v] + 0.5) for (v, w), n in pairs.items() if n >= 2}
+    stored = {(v, w): d2[min(n, 6)] * n / (words[v] + 0.5) for (v, w), n in pairs.items()}
     own, backed = defaultdict(float), defaultdict(float)
     for (v, w), p in stored.items():
         own[v] += p
