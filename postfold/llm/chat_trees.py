@@ -55,9 +55,11 @@ def best_paths(messages: DataFrame) -> DataFrame:
     score. The path with the highest mean score wins, then the longest, then the smallest
     leaf. A message whose parent is missing is a root; of several roots in a tree the best
     path wins. Messages that answer each other in a circle reach no root and are left out.
+    Messages with a null tree are one tree.
     """
     work = Workspace.new(messages.sparkSession, "reply_trees")
-    nodes = work.stage(messages.select("tree", "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
+    # the tree is held in a struct, since joins match a null inside one
+    nodes = work.stage(messages.select(F.struct("tree").alias("tree"), "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
     known = nodes.select("tree", F.col("node").alias("parent"))
     # up: the message so many steps above, null beyond the root; total and depth cover the steps made
     linked = nodes.join(known, ["tree", "parent"], "left_semi").select("tree", "node", F.col("parent").alias("up"))
@@ -80,7 +82,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
         up = level.where("up is not null").select("tree", "node", "up")
         above = path.join(up, ["tree", "node"]).select("tree", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth"))
         path = work.stage(path.unionByName(above), f"path-{k}")  # unstaged, the plan would double with every level
-    return path.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
+    return path.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]).withColumn("tree", F.col("tree.tree"))
 
 
 def format_conversations(path: DataFrame, learn: str = "assistant") -> DataFrame:

@@ -48,3 +48,10 @@ def test_repeated_null_and_no_turns(spark):
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert formatted(chat_trees.reply_chains(frame)) == {1: ([("", ""), ("user", "a"), ("user", "a"), ("assistant", "")], "")}
     assert formatted(chat_trees.reply_chains(frame.limit(0))) == {}
+
+
+def test_turns_without_conversation_stay(spark):
+    # made-up turns
+    turns = spark.createDataFrame([(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (None, 3, "user", "bye"), (7, 1, "user", "yes")], "conv_id long, turn int, role string, text string")
+    path = chat_trees.best_paths(chat_trees.reply_chains(turns))
+    assert sorted((r["tree"] or 0, r["depth"], r["text"]) for r in path.collect()) == [(0, 1, "hi"), (0, 2, "hello"), (0, 3, "bye"), (7, 1, "yes")]
