@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -15,60 +16,58 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def plain_scores(texts, training):
-    """Base and backoff scores with dictionaries of all words and pairs."""
-    words, pairs = Counter(), Counter()
+def plain_scores(texts, training, order):
+    """Base and backoff scores with dictionaries of all sequences. A text's first token follows "start"."""
+    counts = [Counter() for _ in range(order + 1)]  # by length
     for text in training:
         own = tokens(text)
-        words.update(own)
-        pairs.update(zip([None, *own], own, strict=False))
-    total, d1, d2 = sum(words.values()), katz_model.discounts(Counter(words.values())), katz_model.discounts(Counter(pairs.values()))
-    single = {w: d1[min(n, 6)] * n / (total + 0.5) for w, n in words.items()}
-    unseen = 1 - sum(single.values())
-    stored = {(v, w): d2[min(n, 6)] * n / (words[v] + 0.5) for (v, w), n in pairs.items()}
-    own, backed = defaultdict(float), defaultdict(float)
-    for (v, w), p in stored.items():
-        own[v] += p
-        backed[v] += single[w]
-
-    def chance(v, w):
-        if (v, w) in stored:
-            return stored[v, w]
-        weight = (1 - own[v]) / (1 - backed[v]) if v in words else 1.0
-        return weight * single.get(w, unseen)
-
-    for v in list(words)[:50]:  # exactly normalised
-        assert sum(chance(v, w) for w in words) + chance(v, "never seen") == pytest.approx(1)
+        for n in range(1, order + 1):
+            counts[n].update(sequence(own, at, n) for at in range(len(own)))
+    total, factors = sum(counts[1].values()), [katz_model.discounts(Counter(c.values())) for c in counts]
+    follow = [defaultdict(list) for _ in range(order + 1)]
+    for n in range(1, order + 1):
+        for seq in counts[n]:
+            follow[n][seq[:-1]].append(seq)
+
+    @cache
+    def chance(seq):
+        n, history = len(seq), seq[:-1]
+        if n == 0:
+            return 1.0
+        before = sum(counts[n][s] for s in follow[n][history]) + 0.5
+        own = counts[n][seq]
+        if own:
+            return factors[n][min(own, 6)] * own / before
+        kept = sum(chance(s) for s in follow[n][history])
+        lower = sum(chance(s[1:]) for s in follow[n][history]) if n > 1 else 0
+        return (1 - kept) / (1 - lower) * (chance(seq[1:]) if n > 1 else 1)
+
+    for history in list(follow[order])[:50]:  # exactly normalised
+        assert sum(chance((*history, w)) for (w,) in counts[1]) + chance((*history, "never seen")) == pytest.approx(1)
     for text in texts:
-        seq = tokens(text)
-        base = sum(math.log10((words[w] + 0.5) / (total + 0.5 * (len(words) + 1))) for w in seq)
-        yield len(seq), sum(words[w] > 0 for w in seq), total, base, sum(math.log10(chance(v, w)) for v, w in zip([None, *seq], seq, strict=False))
+        own = tokens(text)
+        base = sum(math.log10((counts[1][(w,)] + 0.5) / (total + 0.5 * (len(counts[1]) + 1))) for w in own)
+        yield len(own), sum(counts[1][(w,)] > 0 for w in own), total, base, sum(math.log10(chance(sequence(own, at, order))) for at in range(len(own)))
+
+
+def sequence(own, at, n):
+    """The token at ``at`` behind the n - 1 before it."""
+    return tuple(own[k] if k >= 0 else "start" for k in range(at - n + 1, at + 1))
 
 
-def test_scores_equal_plain_model(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize(("order", "tokens_at_once"), [(1, 10**6), (2, 10**6), (2, 70), (3, 10**6), (3, 90)])
+def test_scores_equal_plain_model(spark, monkeypatch, order, tokens_at_once):
+    """Also with many blocks and shards, where frequent histories are spread."""
+    monkeypatch.setattr(katz_model, "BLOCK_TOKENS", tokens_at_once)
+    monkeypatch.setattr(katz_model, "SHARD_TOKENS", tokens_at_once)
+    rng = random.Random(order)
     vocabulary = [f"w{k}" for k in range(40)]
-    training = [" ".join(rng.choices(vocabulary, weights=range(1, 41), k=30)) for _ in range(60)]
-    texts = [*training[:5], "W1 w2\tw3", "w1 never w2 seen", None, "", " \n"]
+    training = [" ".join(rng.choices(vocabulary, weights=[k**2 for k in range(1, 41)], k=30)) for _ in range(60)]
+    texts = [*training[:5], "W1 w2\tw3", "w1 never w2 seen w40 w39 w40", None, "", " \n", "w40 " * 50]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r[0]: tuple(r[1:]) for r in katz_model.score_texts(docs, spark.createDataFrame([(t,) for t in training], "text string")).collect()}
-    words_seen = set(" ".join(training).split())
-    for doc, want in enumerate(plain_scores(texts, training)):
-        if all(w is None or w.decode() in words_seen for w in tokens(texts[doc])[:-1]):  # after an unseen word the weight is that of all rare words
-            assert got[doc] == pytest.approx(want)
-        assert got[doc][:4] == pytest.approx(want[:4])
-
-
-def test_lookups_in_tables_give_the_same_scores(spark, data_root, monkeypatch):
-    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
-    whole = {r["doc_id"]: r for r in katz_model.score_texts(docs, docs).collect()}
-    monkeypatch.setattr(katz_model, "FREQUENT_PAIRS", 100)
-    split = {r["doc_id"]: r for r in katz_model.score_texts(docs, docs).collect()}
-    assert len(whole) == docs.count()
-    assert all(tuple(split[doc]) == pytest.approx(tuple(row)) for doc, row in whole.items())
-    monkeypatch.setattr(katz_model, "FREQUENT_WORDS", 200)
-    rare = {r["doc_id"]: r for r in katz_model.score_texts(docs, docs).collect()}
-    assert all(tuple(rare[doc])[:5] == pytest.approx(tuple(row)[:5]) for doc, row in whole.items())
+    got = {r[0]: tuple(r[1:]) for r in katz_model.score_texts(docs, spark.createDataFrame([(t,) for t in training], "text string"), order).collect()}
+    for doc, want in enumerate(plain_scores(texts, training, order)):
+        assert got[doc] == pytest.approx(want, rel=1e-5)
 
 
 def test_held_out_texts(spark, data_root):
