@@ -252,12 +252,11 @@ class Model:
     levels: list[Level] = field(default_factory=list)
     types: int = 0
 
-    def block(self, row: pa.Table, answers: pa.Table) -> Block:
+    def block(self, row: dict, answers: list[dict]) -> Block:
         """A block that has taken the answers of all levels."""
-        found = Block(row.to_pylist()[0], self.tokens, self.texts)
-        rows = answers.to_pylist()
+        found = Block(row, self.tokens, self.texts)
         for k, level in enumerate(self.levels):
-            found.take([r for r in rows if r["level"] == k], level)
+            found.take([r for r in answers if r["level"] == k], level)
         return found
 
 
@@ -279,15 +278,22 @@ def learn(work: Workspace, blocks: DataFrame, order: int) -> tuple[Model, DataFr
     for k in range(order):
         level = Level(shards, spread)
 
-        def ask(row: pa.Table, known: pa.Table) -> pa.Table:
-            if not len(row):
-                return REQUEST_TYPE.empty_table()
+        def wanted(row: dict, known: list[dict]) -> list[dict]:
             block = model.block(row, known)
             found = Sequences(block.history, block.word, level).requests(block.learned, block.chance if k else np.zeros(len(block.word)))
-            number = row["block"][0].as_py()
-            return pa.Table.from_pylist([dict(zip(REQUEST_TYPE.names, (shard, number, *packed), strict=True)) for shard, *packed in found], REQUEST_TYPE)
+            return [dict(zip(REQUEST_TYPE.names, (shard, row["block"], *packed), strict=True)) for shard, *packed in found]
+
+        def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+                yield pa.RecordBatch.from_pylist(wanted(row, []), REQUEST_TYPE)
+
+        def ask(row: pa.Table, known: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(wanted(row.to_pylist()[0], known.to_pylist()) if len(row) else [], REQUEST_TYPE)
 
-        requests = blocks.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(ask, REQUEST)
+        if k:
+            requests = blocks.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(ask, REQUEST)
+        else:  # nothing is known yet, so the blocks can stay where they are
+            requests = blocks.mapInArrow(ask_first, REQUEST)
         frequent = LARGE_SHARE * tokens / shards
         given = work.stage(requests.groupBy("shard").applyInArrow(lambda table: answer(table, level, frequent), ANSWER), f"level{k + 1}")
         totals = given.where("block is null")
@@ -320,7 +326,7 @@ def score_marked(texts: DataFrame, order: int = ORDER) -> DataFrame:
     def score(row: pa.Table, known: pa.Table) -> pa.Table:
         if not len(row):
             return pa.table({c.split()[0]: [] for c in SCORES.split(", ")}, SCORE_TYPE)
-        block = model.block(row, known)
+        block = model.block(row.to_pylist()[0], known.to_pylist())
         chosen = unpack(row["scored"][0].as_py(), bool)
         sums = (np.add.reduceat(x, block.starts)[chosen] for x in ((block.single > 0).astype(np.int64), np.log10(block.single + 0.5), np.log10(block.chance)))
         ids = row["doc_id"].combine_chunks().flatten().filter(pa.array(chosen))
