@@ -39,7 +39,7 @@ def test_recall(spark, data_root):
 
 
 def test_equal_vectors_tie(spark, monkeypatch):
-    monkeypatch.setattr(vector_tree, "PART_VECTORS", 37)
+    monkeypatch.setattr(vector_tree, "BIN_VECTORS", 37)
     rng = np.random.default_rng(2)
     common = rng.normal(size=48)
     vectors = {i: (common if i % 3 else rng.normal(size=48)).tolist() for i in range(400)}
@@ -62,6 +62,28 @@ def test_recall_beside_many_copies(spark):
     assert hits >= 0.95 * 20 * len(asked)
 
 
+def test_walk_takes_leaves_by_their_centres():
+    """The queue's bounds must never hide a leaf behind a branch that looks worse."""
+    rng = np.random.default_rng(8)
+    sample = rng.normal(size=(4000, 12))
+    tree = vector_tree.KMeansTree(sample)
+    centres = {}
+
+    def collect(node):
+        for centre, branch in zip(node[0], node[2], strict=True):
+            if isinstance(branch, int):
+                centres[branch] = centre
+            else:
+                collect(branch)
+
+    collect(tree.root)
+    assert sorted(centres) == list(range(tree.leaves))
+    for query in rng.normal(size=(20, 12)):
+        near = [centres[leaf] @ query for leaf in tree.best_first(query)]
+        assert len(near) == tree.leaves
+        assert (np.diff(near) < 0.3).all()  # a leaf's centre can move a little in the last step of its k-means
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0]), (9, [1.0, 2.0, 3.0]), (None, [1.0, 1.0])]
     frame = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, leaf string")
