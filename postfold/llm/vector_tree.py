@@ -54,7 +54,7 @@ class KMeansTree:
         filled = np.unique(nearest)
         if len(filled) == 1:
             return self._leaf(vectors)
-        centres = centres[filled]
+        centres = np.stack([vectors[nearest == k].mean(axis=0) for k in filled])
         branches, below = zip(*(self._grow(vectors[nearest == k]) for k in filled), strict=True)
         reach = np.array([np.sqrt(((own - centre) ** 2).sum(axis=1)).max() for own, centre in zip(below, centres, strict=True)])
         return (centres, reach, branches), np.concatenate(below)

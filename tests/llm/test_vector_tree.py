@@ -81,7 +81,7 @@ def test_walk_takes_leaves_by_their_centres():
     for query in rng.normal(size=(20, 12)):
         near = [centres[leaf] @ query for leaf in tree.best_first(query)]
         assert len(near) == tree.leaves
-        assert (np.diff(near) < 0.3).all()  # a leaf's centre can move a little in the last step of its k-means
+        assert (np.diff(near) < 1e-9).all()
 
 
 def test_odd_rows(spark):
