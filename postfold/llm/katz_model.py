@@ -40,7 +40,7 @@ BLOCK_TOKENS, SHARD_TOKENS = 1_000_000, 2_000_000
 LARGE_SHARE = 2
 
 BLOCK = "block long, doc_id array<long>, scored binary, learned binary, lengths binary, codes binary, words binary"
-REQUEST = "shard long, block long, keys binary, changes binary, histories binary, learned binary, lower binary"
+REQUEST = "shard long, block long, keys binary, changes binary, histories binary, learned binary, codes binary, lower binary"
 ANSWER = (
     "shard long, block long, counts binary, few binary, lower binary, "
     "times array<long>, frequent array<long>, spread array<struct<history:long,few:array<long>,lower:double>>"
@@ -151,7 +151,9 @@ class Sequences:
             part = slice(*self.bounds[shard : shard + 2])
             history = self.history[part]
             changes = np.append(True, history[1:] != history[:-1])
-            yield shard, *map(pack, (self.distinct[part], changes, history[changes], times[part], lower[part]))
+            values, codes = np.unique(lower[part], return_inverse=True)  # many words have the same
+            steps = np.diff(self.distinct[part], prepend=np.uint64(0))
+            yield shard, *map(pack, (steps, changes, history[changes], times[part], codes.astype(np.uint32), values))
 
     def chances(self, answers: list[dict], level: Level, before: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and probability of every token, given the count of its history and the probability after the shorter one."""
@@ -206,9 +208,10 @@ START = 1  # the history of a text's first token
 def answer(table: pa.Table, level: Level, frequent: float) -> pa.Table:
     """Counts for every request to a shard, and a last row with what the shard knows of all sequences."""
     rows = table.to_pylist()
-    keys = [unpack(row["keys"], np.uint64) for row in rows]
+    keys = [np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64) for row in rows]
     history = np.concatenate([unpack(row["histories"], np.uint64)[np.cumsum(unpack(row["changes"], bool)) - 1] for row in rows])
-    learned, lower = (np.concatenate([unpack(row[c], kind) for row in rows]) for c, kind in (("learned", np.int32), ("lower", np.float32)))
+    learned = np.concatenate([unpack(row["learned"], np.int32) for row in rows])
+    lower = np.concatenate([unpack(row["lower"], np.float32)[unpack(row["codes"], np.uint32)] for row in rows])
     distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     counts = np.bincount(place, learned).astype(np.int64)
     seen = counts > 0
@@ -314,7 +317,7 @@ def learn(work: Workspace, blocks: DataFrame, order: int) -> tuple[Model, DataFr
     return model, answers
 
 
-REQUEST_TYPE = pa.schema({"shard": pa.int64(), "block": pa.int64(), **{c: pa.binary() for c in ("keys", "changes", "histories", "learned", "lower")}})
+REQUEST_TYPE = pa.schema({"shard": pa.int64(), "block": pa.int64(), **{c: pa.binary() for c in ("keys", "changes", "histories", "learned", "codes", "lower")}})
 
 
 def score_marked(texts: DataFrame, order: int = ORDER) -> DataFrame:
