@@ -76,13 +76,14 @@ def refreshed_companies(loads: DataFrame, companies: DataFrame) -> DataFrame:
     return kept.unionByName(newest).select(*COMPANY_SCHEMA.fieldNames())
 
 
-COMMENT = r"(?s)<!--.*?-->"
+#: Comments, scripts and styles, whose content is no part of the page.
+NOT_SHOWN = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>]).*?(</\1(?=[\s/>])|\z)"
 TABLE_OR_HEADER = r"""(?i)<table[\s/>]|<[a-z][^>]*\sclass\s*=\s*("([^"]*\s)?explorer-header[\s"]|'([^']*\s)?explorer-header[\s']|explorer-header[\s/>])"""
 
 
 def failure_kind(source: Column, status: Column, html: Column) -> Column:
     """Why a capture can't be used: ``http``, ``no_body`` or ``challenge``; null when it can."""
-    empty_page = (source == "listing") & ~F.regexp_replace(html, COMMENT, "").rlike(TABLE_OR_HEADER)
+    empty_page = (source == "listing") & ~F.regexp_replace(html, NOT_SHOWN, "").rlike(TABLE_OR_HEADER)
     return F.when(~status.eqNullSafe(F.lit(200)), "http").when(html.isNull(), "no_body").when(empty_page, "challenge")
 
 

@@ -38,7 +38,7 @@ def _company_raw() -> Column:
     return cell_named("Company")
 
 
-def _is_company(raw: Column) -> Column:
+def is_company(raw: Column) -> Column:
     return raw.isNotNull() & (raw != F.lit("")) & (raw != F.lit(C.EN_DASH))
 
 
@@ -49,7 +49,7 @@ def dedup_first_seen(trimmed: DataFrame) -> DataFrame:
     so a company repeated across many views is collapsed before any shuffle.
     """
     raw = _company_raw()
-    seen = trimmed.where(_is_company(raw)).select(
+    seen = trimmed.where(is_company(raw)).select(
         "request_key", raw.alias("company_raw"), _row_order(F.col("cycle"), F.col("row_pos")).alias("_order")
     )
     first = seen.groupBy("request_key", "company_raw").agg(F.min("_order").alias("_order"))
@@ -94,7 +94,7 @@ def first_seen_rows(trimmed: DataFrame, counts: DataFrame, cap: int = DEFAULT_CA
         trimmed.where(F.col("cycle") <= cap)
         .join(listings, "request_key", "inner")
         .withColumn("company_raw", raw)
-        .where(_is_company(F.col("company_raw")))
+        .where(is_company(F.col("company_raw")))
     )
     first_order = Window.partitionBy("request_key", "company_raw").orderBy("cycle", "row_pos")
     first = candidates.withColumn("_rn", F.row_number().over(first_order)).where(F.col("_rn") == 1).drop("_rn")
@@ -110,17 +110,21 @@ def reconcile_snapshots(trimmed: DataFrame, counts: DataFrame, cap: int = DEFAUL
 
 
 def coverage_report(
-    pages: DataFrame, rows: DataFrame, counts: DataFrame, reconciled: DataFrame
+    pages: DataFrame, rows: DataFrame, counts: DataFrame, reconciled: DataFrame, cap: int = DEFAULT_CAP
 ) -> DataFrame:
-    """Per listing: cycles used, companies kept, the advertised count and the coverage."""
+    """Per listing: cycles read, companies kept, the advertised count and the coverage.
+
+    A cycle that was read counts even when it added no company. All companies first seen before
+    the last cycle read are in ``reconciled``, so these rows tell which cycles were read.
+    """
     listings = (
         pages.select("request_key").unionByName(rows.select("request_key")).distinct()
     )
-    kept = reconciled.groupBy("request_key").agg(
-        F.count_distinct("cycle").alias("cycles"), F.count("*").alias("extracted")
+    read = snapshot_cutoff(pages, reconciled, counts, cap).where("kept").groupBy("request_key").agg(
+        F.count("*").alias("cycles"), F.sum("new_companies").alias("extracted")
     )
     report = listings.join(counts.select("request_key", "expected_count"), "request_key", "left").join(
-        kept, "request_key", "left"
+        read, "request_key", "left"
     )
     extracted = F.coalesce(F.col("extracted"), F.lit(0)).cast("bigint")
     return report.select(

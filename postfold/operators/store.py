@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.schema import COMPANY_FIELDS, COMPANY_SCHEMA, KEY_COLUMNS
-from postfold.workspace import folders_in, path_exists, touch
+from postfold.workspace import folders_in, path_exists, remove_own_folder, touch
 
 
 def conform_company_table(df: DataFrame) -> DataFrame:
@@ -100,15 +100,21 @@ def ingest_companies(spark: SparkSession, batch: DataFrame, table_path: str, key
     append leaves the staged batch for :func:`finish_batches`.
     """
     create_company_table(spark, table_path)
-    stored = read_company_table(spark, table_path)
-    additions = conform_company_table(new_companies(batch, stored, key))
-    staging = f"{_staging(table_path)}/{_unique()}"
-    additions.write.parquet(staging)
+    return add_companies(spark, new_companies(batch, read_company_table(spark, table_path), key), table_path, key)
+
+
+def add_companies(spark: SparkSession, additions: DataFrame, table_path: str, key: list[str] | None = None) -> int:
+    """Append rows that :func:`new_companies` found; returns how many.
+
+    The staged folder carries the names of the key columns, so that another run can finish it.
+    """
+    staging = f"{_staging(table_path)}/{'+'.join(key or ['company'])}-{_unique()}"
+    conform_company_table(additions).write.parquet(staging)
     staged = spark.read.schema(COMPANY_SCHEMA).parquet(staging)
     added = staged.count()
     if added:
         append_companies(staged, table_path)
-    touch(spark, f"{staging}/{APPENDED}")
+    remove_own_folder(spark, staging)
     return added
 
 
@@ -123,9 +129,10 @@ def finish_batches(spark: SparkSession, table_path: str) -> None:
     """
     for staging in folders_in(spark, _staging(table_path)):
         if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{APPENDED}"):
+            key = staging.rsplit("/", 1)[1].rsplit("-", 1)[0].split("+")
             staged = read_company_table(spark, staging)
-            stored = stored_keys_in(staged, read_company_table(spark, table_path), ["company"])
-            append_companies(staged.join(stored, "company", "left_anti").select(*staged.columns), table_path)
+            stored = stored_keys_in(staged, read_company_table(spark, table_path), key)
+            append_companies(staged.join(stored, key, "left_anti").select(*staged.columns), table_path)
             touch(spark, f"{staging}/{APPENDED}")
 
 

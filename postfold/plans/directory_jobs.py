@@ -44,7 +44,7 @@ def build_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.build_directory(walk_folders(spark, base_dir))
 
 
-def _directory(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
+def postcode_directory(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
     """The walked directory, with failed folder pages and malformed links rejected in ``ws``."""
     caps = folder_captures(spark, base_dir)
     edges = ws.stage(D.absolutize_links(folder_links_from(caps, ws)), "edges")
@@ -56,7 +56,7 @@ def _directory(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
 def build_postcode_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """The postcode directory from the folder pages: written as a table and exported as JSON."""
     ws = Workspace.new(spark, "build_postcode_directory")
-    directory = _directory(spark, base_dir, ws)
+    directory = postcode_directory(spark, base_dir, ws)
     J.write_directory_json(directory, ws.table("directory_json"))
     return directory
 
@@ -65,7 +65,7 @@ def write_directory_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The built directory exported as one indented JSON object, written and read back."""
     ws = Workspace.new(spark, "write_directory_json")
     folder = ws.table("directory_json")
-    J.write_directory_json(_directory(spark, base_dir, ws), folder)
+    J.write_directory_json(postcode_directory(spark, base_dir, ws), folder)
     return J.read_directory_text(spark, folder)
 
 
@@ -126,7 +126,7 @@ def order_outward_codes(spark: SparkSession, base_dir: str, start: str | None =
 def directory_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postcodes found only by the folder walk or only in the exported files."""
     ws = Workspace.new(spark, "directory_drift")
-    return D.directory_drift(_directory(spark, base_dir, ws), D.flatten_directory(_pairs(spark, base_dir)))
+    return D.directory_drift(postcode_directory(spark, base_dir, ws), D.flatten_directory(_pairs(spark, base_dir)))
 
 
 def loaded_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:

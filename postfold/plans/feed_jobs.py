@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfold import rejects
-from postfold.operators import clean, feed, reconcile
+from postfold.operators import clean, feed, reconcile, views
 from postfold.plans.common import feed as read_feed
 from postfold.plans.common import finish, write_rejects
 from postfold.schema import KEY_COLUMNS, REJECT_SCHEMA
+from postfold.sources.tables import read_table
 from postfold.workspace import Workspace
 
 
@@ -188,6 +189,25 @@ def sort_column_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.sort_column_yield(pages, reconcile.dedup_first_seen(trimmed))
 
 
+def sorted_view_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Few sorted views per listing that together show all its companies, to capture next time."""
+    trimmed, _, pages = _trimmed(spark, base_dir)
+    return views.sorted_view_plan(pages, trimmed)
+
+
+def listing_size_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many companies each listing holds, estimated from the overlap of its views."""
+    trimmed, _, pages = _trimmed(spark, base_dir)
+    return views.listing_size_estimate(pages, trimmed, feed.expected_counts(pages))
+
+
+def departed_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored companies that the complete listing of their postcode no longer shows."""
+    trimmed, _, _ = _trimmed(spark, base_dir)
+    cleaned = rejects.strip(clean.clean_listing(trimmed)).select("request_key", "company")
+    return views.departed_companies(read_table(spark, base_dir, "stored_companies"), coverage_report(spark, base_dir), cleaned)
+
+
 def stamp_requested_postcode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-postcode listing rows with the requested postcode, and whether the address agrees."""
     rows = reconciled_rows(spark, base_dir).where(F.col("request_key").contains("-"))
@@ -272,13 +292,14 @@ SELECT request_key, cycle, n FROM sb WHERE seen_before < expected_count
 
 COVERAGE_REPORT_SQL = f"""
 WITH k AS ({_KEPT_SQL}),
-rec AS (SELECT request_key, count(DISTINCT cycle) AS cycles, sum(n) AS extracted FROM k GROUP BY request_key),
+rd AS (SELECT request_key, count(*) AS cycles FROM ({SNAPSHOT_CUTOFF_SQL}) WHERE kept GROUP BY request_key),
+rec AS (SELECT request_key, sum(n) AS extracted FROM k GROUP BY request_key),
 keys AS (SELECT request_key FROM snapshot_pages UNION SELECT request_key FROM snapshot_rows),
 c AS ({_COUNTS_SQL})
 SELECT keys.request_key, CAST(coalesce(cycles, 0) AS INTEGER) AS cycles, CAST(coalesce(extracted, 0) AS BIGINT) AS extracted,
        c.expected_count,
        CASE WHEN c.expected_count > 0 THEN round_even(100.0 * coalesce(extracted, 0) / c.expected_count, 2) END AS coverage_pct
-FROM keys LEFT JOIN c USING (request_key) LEFT JOIN rec USING (request_key)
+FROM keys LEFT JOIN c USING (request_key) LEFT JOIN rd USING (request_key) LEFT JOIN rec USING (request_key)
 """
 
 SORT_COLUMN_YIELD_SQL = f"""
@@ -485,3 +506,21 @@ SELECT headers, pages, listings,
        list_sort(list_filter(headers[2:len(headers) - 1], lambda h: ({_mapped_sql('h')}) IS NULL)) AS unmapped
 FROM l, m
 """
+
+LISTING_SIZE_ESTIMATE_SQL = f"""
+WITH s AS (SELECT request_key, company_raw, count(DISTINCT cycle) AS times FROM ({_COMPANY_CELLS_SQL})
+           WHERE company_raw IS NOT NULL AND company_raw NOT IN ('', '–') GROUP BY ALL),
+t AS (SELECT request_key, count(*) AS seen, count(*) FILTER (times = 1) AS once, count(*) FILTER (times = 2) AS twice FROM s GROUP BY ALL),
+v AS (SELECT request_key, count(DISTINCT cycle) AS views FROM snapshot_pages GROUP BY ALL),
+j AS (SELECT request_key, c.expected_count, views, coalesce(seen, 0) AS seen, coalesce(once, 0) AS once, coalesce(twice, 0) AS twice
+      FROM v LEFT JOIN t USING (request_key) LEFT JOIN ({_COUNTS_SQL}) c USING (request_key))
+SELECT *, seen + (views - 1) / views * (once * (once - 1)) / (2 * (twice + 1)) AS estimate FROM j
+"""
+
+DEPARTED_COMPANIES_SQL = f"""
+WITH shown AS (SELECT DISTINCT request_key, company FROM ({CLEAN_LISTING_SQL}) WHERE company IS NOT NULL AND contains(request_key, '-')),
+complete AS (SELECT request_key FROM ({COVERAGE_REPORT_SQL}) WHERE contains(request_key, '-') AND extracted >= expected_count)
+SELECT company, postcode, coalesce((SELECT list(request_key ORDER BY request_key) FROM shown s WHERE s.company = c.company), []) AS moved_to
+FROM stored_companies c WHERE postcode IN (SELECT request_key FROM complete)
+AND NOT EXISTS (SELECT 1 FROM shown s WHERE s.company = c.company AND s.request_key = c.postcode)
+"""

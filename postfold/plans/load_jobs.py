@@ -14,6 +14,9 @@ Both loads turn a work list of listing URLs into cleaned company rows in one pla
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,15 @@ from postfold.operators import directory as D
 from postfold.operators import feed, reconcile, store
 from postfold.plans.capture_jobs import counts_from, listing_rows_from
 from postfold.plans.common import write_rejects
+from postfold.plans.directory_jobs import postcode_directory
 from postfold.plans.feed_jobs import reconciled
+from postfold.schema import KEY_COLUMNS
 from postfold.sources import directory_json as J
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table
-from postfold.workspace import Workspace, path_exists
+from postfold.workspace import Workspace, path_exists, publish_text
+
+log = logging.getLogger(__name__)
 
 
 def work_captures(spark: SparkSession, base_dir: str, work: DataFrame) -> DataFrame:
@@ -38,8 +45,9 @@ def work_captures(spark: SparkSession, base_dir: str, work: DataFrame) -> DataFr
 
 def listing_batch(
     spark: SparkSession, base_dir: str, work: DataFrame, ws: Workspace, cap: int = reconcile.DEFAULT_CAP
-) -> DataFrame:
-    """Cleaned, reconciled company rows of the work list's captured listings, staged in ``ws``."""
+) -> tuple[DataFrame, DataFrame]:
+    """(rows, counts): cleaned, reconciled company rows of the work list's captured listings, staged
+    in ``ws`` with their rejects, and the advertised count of each listing captured."""
     caps = work_captures(spark, base_dir, work)
     counts, count_bad = counts_from(caps, ws)
     positive = feed.skip_empty_listings(counts)
@@ -49,17 +57,11 @@ def listing_batch(
         "left_semi",
     )
     rows, table_bad = listing_rows_from(wanted, ws)
-    trimmed = feed.with_positions(rows.select(
-        "request_key",
-        "cycle",
-        "row_pos",
-        feed.inner_headers(F.col("headers")).alias("headers"),
-        F.col("cells").alias("_cells"),
-    ))
-    annotated = reconcile.reconcile_snapshots(trimmed, counts, cap)
-    staged = ws.stage(annotated, "batch")
+    pages = rows.where(F.col("row_pos") == 1).select("request_key", "cycle", "headers")
+    trimmed = feed.trim_edge_columns(rows.select(*KEY_COLUMNS, "cells"), pages)
+    staged = ws.stage(reconcile.reconcile_snapshots(trimmed, counts, cap), "batch")
     write_rejects(ws, P.failed_fetches(caps), count_bad, table_bad, rejects.explode(staged))
-    return rejects.strip(staged)
+    return staged, counts
 
 
 def seed_company_table(spark: SparkSession, base_dir: str, table_path: str) -> None:
@@ -76,6 +78,35 @@ def seed_company_table(spark: SparkSession, base_dir: str, table_path: str) -> N
     store.finish_batches(spark, table_path)
 
 
+@dataclass
+class PostcodeLoad:
+    """What a load of pending postcodes did: its work list, the counts and rows read, and the rows added."""
+
+    work: DataFrame
+    counts: DataFrame
+    rows: DataFrame
+    added: DataFrame
+
+
+def load_pending(
+    spark: SparkSession, base_dir: str, exports: DataFrame, table_path: str, ws: Workspace, cap: int = reconcile.DEFAULT_CAP
+) -> PostcodeLoad:
+    """Load the postcodes of the directory files ``exports`` that the table doesn't hold yet."""
+    seed_company_table(spark, base_dir, table_path)
+    write_rejects(ws, J.directory_rejects(exports))
+    pending = store.pending_postcodes(J.read_directory_json(exports), store.read_company_table(spark, table_path))
+    work = pending.select(
+        F.upper("postcode").alias("request_key"), F.lower(F.concat(F.lit(D.LISTING_BASE), "postcode")).alias("listing_url")
+    )
+    work = ws.stage(work.distinct(), "work")  # what is pending changes with the load
+    rows, counts = listing_batch(spark, base_dir, work, ws, cap)
+    batch = rows.withColumn("postcode", F.col("request_key"))
+    write_rejects(ws, store.null_key_rejects(batch))
+    added = ws.stage(store.new_companies(rejects.strip(batch), store.read_company_table(spark, table_path)), "added")
+    store.add_companies(spark, added, table_path)
+    return PostcodeLoad(work, counts, rows, added)
+
+
 def load_by_postcode(
     spark: SparkSession, base_dir: str, table_path: str | None = None, cap: int = reconcile.DEFAULT_CAP
 ) -> DataFrame:
@@ -84,20 +115,48 @@ def load_by_postcode(
     Re-running adds nothing: a postcode with any stored row is no longer pending, and the
     rows of one still pending lose every key conflict to the stored rows.
     """
-    ws = Workspace.new(spark, "load_by_postcode")
-    table_path = table_path or ws.table("companies")
-    seed_company_table(spark, base_dir, table_path)
-    exports = read_table(spark, base_dir, "directory_exports")
-    write_rejects(ws, J.directory_rejects(exports))
-    pairs = J.read_directory_json(exports)
-    pending = store.pending_postcodes(pairs, store.read_company_table(spark, table_path))
-    work = pending.select(
-        F.upper("postcode").alias("request_key"), F.lower(F.concat(F.lit(D.LISTING_BASE), "postcode")).alias("listing_url")
+    ws = Workspace.new(spark, "load_by_postcode", companies=table_path)
+    load_pending(spark, base_dir, read_table(spark, base_dir, "directory_exports"), ws.table("companies"), ws, cap)
+    return store.read_company_table(spark, ws.table("companies"))
+
+
+def load_run_report(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, rejects_path: str | None = None, cap: int = reconcile.DEFAULT_CAP
+) -> DataFrame:
+    """Load as :func:`load_by_postcode` does, and tell for every postcode fetched how it ended.
+
+    Every failure of the run is written to ``rejects_path``; a message names that folder.
+    """
+    ws = Workspace.new(spark, "load_run_report", companies=table_path, rejects=rejects_path)
+    load = load_pending(spark, base_dir, read_table(spark, base_dir, "directory_exports"), ws.table("companies"), ws, cap)
+    log.warning("failures of this load are listed in %s", ws.table("rejects"))
+    read = load.rows.groupBy("request_key").agg(F.count("*").alias("extracted"), F.sum(F.size(rejects.REJECTS)).alias("rejected_cells"))
+    added = load.added.groupBy("request_key").agg(F.count("*").alias("added"))
+    counts = load.counts.withColumn("captured", F.lit(True))
+    report = load.work.select("request_key").distinct().join(counts, "request_key", "left").join(read, "request_key", "left").join(added, "request_key", "left")
+    outcome = (
+        F.when(F.col("captured").isNull(), "not_captured").when(F.col("expected_count").isNull(), "no_count").when(F.col("expected_count") == 0, "empty")
+        .when(F.col("extracted") == 0, "no_rows").when(F.col("extracted") < F.col("expected_count"), "short").otherwise("complete")
     )
-    batch = listing_batch(spark, base_dir, work, ws, cap).withColumn("postcode", F.col("request_key"))
-    write_rejects(ws, store.null_key_rejects(batch))
-    store.ingest_companies(spark, batch, table_path)
-    return store.read_company_table(spark, table_path)
+    return report.fillna(0, ["extracted", "added", "rejected_cells"]).select("request_key", outcome.alias("outcome"), "expected_count", "extracted", "added", "rejected_cells")
+
+
+def crawl_to_company_table(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, directory_path: str | None = None, rejects_path: str | None = None,
+    cap: int = reconcile.DEFAULT_CAP,
+) -> DataFrame:
+    """From captured pages to the company table: build the directory, write it as JSON, and load from that file.
+
+    The directory file appears whole or not at all, and a run that finds it goes on from there. To
+    read the folder pages anew, name another file. A company table at its path is continued;
+    otherwise the stored companies are its first rows.
+    """
+    ws = Workspace.new(spark, "crawl_to_company_table", companies=table_path, rejects=rejects_path)
+    path = directory_path or ws.table("postcodes.json")
+    if not path_exists(spark, path):
+        publish_text(J.directory_json(postcode_directory(spark, base_dir, ws)), path)
+    load_pending(spark, base_dir, J.read_directory_file(spark, path), ws.table("companies"), ws, cap)
+    return store.read_company_table(spark, ws.table("companies"))
 
 
 def load_by_outward(
@@ -117,7 +176,7 @@ def load_by_outward(
     work = codes.select(
         F.col("outward").alias("request_key"), F.lower(F.concat(F.lit(D.LISTING_BASE), "outward")).alias("listing_url")
     )
-    batch = listing_batch(spark, base_dir, work, ws, cap)
+    batch = rejects.strip(listing_batch(spark, base_dir, work, ws, cap)[0])
     write_rejects(ws, store.null_key_rejects(batch))
     store.ingest_companies(spark, batch, table_path)
     return store.read_company_table(spark, table_path)
@@ -135,10 +194,9 @@ def ingest_companies(spark: SparkSession, base_dir: str, table_path: str | None
 
 
 def conform_company_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """The stored companies held to the 33-column schema, the table created when absent."""
-    ws = Workspace.new(spark, "conform_company_table")
-    table_path = table_path or ws.table("companies")
-    store.create_company_table(spark, table_path)
+    """The stored companies held to the 33-column schema; the table is created from them when absent."""
+    ws = Workspace.new(spark, "conform_company_table", companies=table_path)
+    seed_company_table(spark, base_dir, ws.table("companies"))
     return store.conform_company_table(read_table(spark, base_dir, "stored_companies"))
 
 

@@ -83,3 +83,9 @@ def read_directory_text(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.text(folder, wholetext=True).select("value")
     return text.select(F.regexp_replace("value", "\n$", "").alias("json"))
+
+
+def read_directory_file(spark: SparkSession, path: str) -> DataFrame:
+    """One directory file as a table of exports, which :func:`read_directory_json` takes."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.lit(0).cast("bigint").alias("export_id"), F.lit(path).alias("file_name"), F.col("value").alias("body"))

@@ -35,17 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Workspace:
     """A folder of one job run: ``<checkpoint root>/runs/<job>-<unique id>``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, places: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.places = places or {}
 
     @classmethod
-    def new(cls, spark: SparkSession, job: str) -> Workspace:
+    def new(cls, spark: SparkSession, job: str, **places: str | None) -> Workspace:
+        """A new folder for a run of ``job``. Tables named in ``places`` are kept at the paths given there."""
         root = checkpoint_root(spark)
-        return cls(spark, f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}")
+        return cls(spark, f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}", {name: path for name, path in places.items() if path})
 
     def table(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return self.places.get(name) or f"{self.path}/{name}"
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as Parquet and read it back, cutting the lineage there."""
@@ -61,6 +63,28 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def publish_text(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` of text as the one file ``path``, which appears whole or not at all.
+
+    An existing file stays as it is.
+    """
+    spark, folder = rows.sparkSession, f"{path}.{uuid.uuid4().hex}"
+    rows.coalesce(1).write.text(folder)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    [part] = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)) if s.getPath().getName().startswith("part-")]
+    if not fs.exists(target):
+        fs.rename(part, target)
+    remove_own_folder(spark, folder)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

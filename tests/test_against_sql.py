@@ -33,6 +33,8 @@ CASES = [
     (feed_jobs.snapshot_cutoff, feed_jobs.SNAPSHOT_CUTOFF_SQL),
     (feed_jobs.coverage_report, feed_jobs.COVERAGE_REPORT_SQL),
     (feed_jobs.sort_column_yield, feed_jobs.SORT_COLUMN_YIELD_SQL),
+    (feed_jobs.listing_size_estimate, feed_jobs.LISTING_SIZE_ESTIMATE_SQL),
+    (feed_jobs.departed_companies, feed_jobs.DEPARTED_COMPANIES_SQL),
     (capture_jobs.capture_status_summary, capture_jobs.CAPTURE_STATUS_SUMMARY_SQL),
     (capture_jobs.scan_captures, capture_jobs.SCAN_CAPTURES_SQL),
     (feed_jobs.null_placeholders, feed_jobs.NULL_PLACEHOLDERS_SQL),

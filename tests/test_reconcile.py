@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postfold.operators import feed, reconcile
+from postfold.operators.history import failure_kind
 
 HEADERS = ["", "Company", "Net Assets", "Address", ""]
 
@@ -65,9 +66,9 @@ def test_cap(spark):
     rows, pages = _feed(spark, {"cap": ("3 Companies", [["A", "B"], ["B", "A"], ["C"]])})
     counts = feed.expected_counts(pages)
     kept = reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages), counts, cap=2)
-    report = reconcile.coverage_report(pages, rows, counts, kept).first()
+    report = reconcile.coverage_report(pages, rows, counts, kept, cap=2).first()
     assert sorted(r.company for r in kept.collect()) == ["A Ltd", "B Ltd"]
-    assert report.coverage_pct == 66.67
+    assert (report.cycles, report.coverage_pct) == (2, 66.67)  # the second view was read, though it added nothing
 
 
 def test_cutoff_prefix_and_monotone(results):
@@ -95,3 +96,17 @@ def test_placeholder_company_rows_dropped(spark):
                                   "request_key string, cycle int, header_text string, headers array<string>")
     got = reconcile.dedup_first_seen(feed.trim_edge_columns(rows, pages)).collect()
     assert [(r.company_raw, r.row_pos) for r in got] == [("A  x", 3)]
+
+
+def test_table_in_a_script_is_no_table(spark):
+    """A challenge page may carry the markup of a table inside a script. Made-up pages."""
+    pages = {
+        "<script>x = '<table >'</script><p>wait</p>": "challenge",
+        "<style>.explorer-header {}</style><SCRIPT src=a>\n<div class=explorer-header></SCRIPT >": "challenge",
+        "<!-- <table> --><script>never closed <table>": "challenge",
+        "<script>1</script><table><tr><td>A</table>": None,
+        "<div class='explorer-header'></div>": None,
+    }
+    frame = spark.createDataFrame([(html,) for html in pages], "html string")
+    kinds = frame.select("html", failure_kind(F.lit("listing"), F.lit(200), F.col("html"))).collect()
+    assert dict(map(tuple, kinds)) == pages
