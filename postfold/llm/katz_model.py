@@ -35,7 +35,7 @@ DISCOUNTED = 5
 RESERVE = 0.5
 END = b" "  # no word is a space
 #: Tokens of a block, and those of which one shard holds the counts.
-BLOCK_TOKENS, SHARD_TOKENS = 1_000_000, 2_000_000
+BLOCK_TOKENS, SHARD_TOKENS = 1_000_000, 3_000_000
 #: A history with more tokens than so many average shards hold is spread over all shards.
 LARGE_SHARE = 2
 
@@ -122,7 +122,7 @@ class Level:
     """What every task knows about the sequences of one length."""
 
     shards: int
-    spread: np.ndarray  # histories that are spread over all shards, sorted
+    spread: np.ndarray  # mixed keys of the histories that are spread over all shards, sorted
     factors: np.ndarray | None = None  # discounts by count, once all is counted
     few: np.ndarray | None = None  # by spread history, how many words follow once, twice...
     lower: np.ndarray | None = None  # by spread history, what the shorter history gives the words that follow
@@ -137,7 +137,8 @@ class Sequences:
 
     def __init__(self, history: np.ndarray, word: np.ndarray, level: Level):
         own = mixed(history * np.uint64(0xD6E8FEB86659FD93) + word)
-        near = mixed(history) & np.uint64(0xFFFFFF << 40) | own >> np.uint64(24)
+        history = mixed(history)
+        near = history & np.uint64(0xFFFFFF << 40) | own >> np.uint64(24)
         self.keys = np.where(np.isin(history, level.spread), own, near)
         self.distinct, self.first, self.place = np.unique(self.keys, return_index=True, return_inverse=True)
         self.history = history[self.first]
@@ -153,7 +154,8 @@ class Sequences:
             changes = np.append(True, history[1:] != history[:-1])
             values, codes = np.unique(lower[part], return_inverse=True)  # many words have the same
             steps = np.diff(self.distinct[part], prepend=np.uint64(0))
-            yield shard, *map(pack, (steps, changes, history[changes], times[part], codes.astype(np.uint32), values))
+            short = history[changes] ^ self.distinct[part][changes]  # most begin like their keys
+            yield shard, *map(pack, (steps, changes, short, times[part], codes.astype(np.uint32), values))
 
     def chances(self, answers: list[dict], level: Level, before: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and probability of every token, given the count of its history and the probability after the shorter one."""
@@ -209,7 +211,8 @@ def answer(table: pa.Table, level: Level, frequent: float) -> pa.Table:
     """Counts for every request to a shard, and a last row with what the shard knows of all sequences."""
     rows = table.to_pylist()
     keys = [np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64) for row in rows]
-    history = np.concatenate([unpack(row["histories"], np.uint64)[np.cumsum(unpack(row["changes"], bool)) - 1] for row in rows])
+    changes = [unpack(row["changes"], bool) for row in rows]
+    history = np.concatenate([(unpack(row["histories"], np.uint64) ^ own[new])[np.cumsum(new) - 1] for row, own, new in zip(rows, keys, changes, strict=True)])
     learned = np.concatenate([unpack(row["learned"], np.int32) for row in rows])
     lower = np.concatenate([unpack(row["lower"], np.float32)[unpack(row["codes"], np.uint32)] for row in rows])
     distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -312,7 +315,7 @@ def learn(work: Workspace, blocks: DataFrame, order: int) -> tuple[Model, DataFr
         model.levels.append(level)
         # so many sequences at most as there are shards
         often = [r[0] for r in totals.select(F.explode("frequent")).collect()]
-        spread = np.sort(np.append(np.array(often, np.int64).view(np.uint64), np.uint64(START)))
+        spread = np.sort(mixed(np.append(np.array(often, np.int64).view(np.uint64), np.uint64(START))))
         answers = answers.unionByName(given.withColumn("level", F.lit(k)))
     return model, answers
 
