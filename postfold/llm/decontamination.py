@@ -2,8 +2,8 @@
 
 Each batch of documents is a shard with a suffix array over its words, kept only where the
 next words all occur in the benchmark. Every benchmark suffix is looked up in it by binary
-search; neighbouring hits of one item join into the longest verbatim matches, which are
-returned with their places. The benchmark is taken in blocks of bounded size.
+search; each hit is extended word by word into the longest verbatim match, which is returned
+with its place. The benchmark is taken in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postfold.llm.columns import free_name
+
 #: Words in a row that count as a copy; an item with fewer is matched as a whole.
 WINDOW_WORDS = 13
 #: Characters of benchmark text that are broadcast at once.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 4_000_000
 #: ASCII letters lower-cased, digits kept, other ASCII turned into spaces; bytes of other characters stay.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 MATCHES = "array<struct<start:int,words:int,item:string>>"
@@ -32,23 +34,35 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class Suffixes:
-    """The suffixes of a block of benchmark items, grouped by how many words a copy must have."""
+    """The suffixes of a block of benchmark items, grouped by how many words a copy must have.
+
+    The items' words stand one after another as numbers, with a -1 behind each item.
+    """
 
     def __init__(self, items: list[tuple[str, str]]):
         self.codes: dict[bytes, int] = {}
-        windows: dict[int, dict[tuple, dict[int, int]]] = defaultdict(lambda: defaultdict(dict))
         self.names = [name for name, _ in items]
-        for item, (_, text) in enumerate(items):
-            words = [self.codes.setdefault(w, len(self.codes) + 1) for w in split_words(text)]
-            width = min(WINDOW_WORDS, len(words))
-            for at in range(len(words) - width + 1 if words else 0):
-                windows[width][tuple(words[at : at + width])].setdefault(item, at)
-        self.by_width = {
-            width: (_keys(np.array(list(found), np.int64)), [list(places.items()) for places in found.values()]) for width, found in windows.items()
-        }
+        numbered = [np.array([*(self.codes.setdefault(w, len(self.codes) + 1) for w in split_words(text)), -1], np.int32) for _, text in items]
+        self.words = np.concatenate([*numbered, np.array([-1], np.int32)])
+        lengths = np.array([len(own) - 1 for own in numbered], np.int64)
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        self.by_width = {}
+        for width in np.unique(np.minimum(lengths, WINDOW_WORDS)).tolist():
+            if width:
+                own = np.flatnonzero(np.minimum(lengths, WINDOW_WORDS) == width)
+                counts = lengths[own] - width + 1
+                places = np.arange(counts.sum()) + np.repeat(begins[own] - np.cumsum(counts) + counts, counts)
+                keys = _keys(np.lib.stride_tricks.sliding_window_view(self.words, width)[places])
+                order = np.argsort(keys, kind="stable")
+                distinct, first = np.unique(keys[order], return_index=True)
+                self.by_width[width] = distinct, np.append(first, len(order)), places[order], np.repeat(own, counts)[order]
 
     def matches(self, texts: list[str | None]) -> tuple[list[int], dict[int, list[tuple[int, int, str]]]]:
-        """Word counts of the texts, and (start, words, item) of the longest matches by text."""
+        """Word counts of the texts, and (start, words, item) of the longest matches by text.
+
+        The matches of an item cover every window that the text has from it. Where several places
+        of the item fit, the longest match counts.
+        """
         split = [split_words(text) for text in texts]
         counts = [len(words) for words in split]
         begins = np.cumsum([0, *(n + 1 for n in counts)])
@@ -56,7 +70,7 @@ class Suffixes:
         ends = np.where(codes == 0, np.arange(len(codes)), len(codes))
         known = np.minimum.accumulate(ends[::-1])[::-1] - np.arange(len(codes))  # words from here on that the benchmark has
         found = defaultdict(list)
-        for width, (keys, places) in self.by_width.items():
+        for width, (keys, first_place, places, items) in self.by_width.items():
             array = np.flatnonzero(known >= width)
             if not len(array):
                 continue
@@ -64,22 +78,30 @@ class Suffixes:
             order = np.argsort(suffixes, kind="stable")
             array, suffixes = array[order], suffixes[order]
             first, last = np.searchsorted(suffixes, keys), np.searchsorted(suffixes, keys, "right")
-            runs = defaultdict(list)  # by item and by the distance between the two texts
+            hits = defaultdict(list)  # by text and item: where a window begins, and in which places the item has it
             for hit in np.flatnonzero(last > first):
-                for item, at in places[hit]:
-                    for place in array[first[hit] : last[hit]].tolist():
-                        runs[item, place - at].append(place)
-            for (item, _), starts in runs.items():
-                starts.sort()
-                begin = end = starts[0]
-                for start in [*starts[1:], None]:
-                    if start is None or start > end + 1:
-                        text = int(np.searchsorted(begins, begin, "right")) - 1
-                        found[text].append((begin - int(begins[text]), end - begin + width, self.names[item]))
-                        begin = start
-                    end = start
+                there = slice(first_place[hit], first_place[hit + 1])
+                own, start = np.unique(items[there], return_index=True)  # places are in order of items
+                by_item = list(zip(own.tolist(), np.split(places[there], start[1:]), strict=True))
+                for at in array[first[hit] : last[hit]].tolist():
+                    text = int(np.searchsorted(begins, at, "right")) - 1
+                    for item, where in by_item:
+                        hits[text, item].append((at, where))
+            for (text, item), windows in hits.items():
+                covered = 0
+                for at, where in sorted(windows, key=lambda window: window[0]):
+                    if at + width > covered:
+                        length = max(self._common(codes, at, int(known[at]), place) for place in where.tolist())
+                        covered = at + length
+                        found[text].append((at - int(begins[text]), length, self.names[item]))
         return counts, found
 
+    def _common(self, codes: np.ndarray, at: int, most: int, place: int) -> int:
+        """How many words the text at ``at`` shares with the benchmark at ``place``."""
+        own = self.words[place : place + most]
+        apart = codes[at : at + len(own)] != own
+        return int(np.argmax(apart)) if apart.any() else len(own)
+
 
 def _keys(windows: np.ndarray) -> np.ndarray:
     """Rows of word codes as byte strings that sort alike."""
@@ -136,8 +158,9 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The ``docs`` of which less than a twentieth is copied from ``benchmark``."""
-    marked = find_matches(docs, benchmark, "benchmark_words", "benchmark_matches")
-    return marked.where(~is_contaminated(words_hit(F.col("benchmark_matches")), F.col("benchmark_words"))).select(*docs.columns)
+    words, matches = free_name(docs, "benchmark_words"), free_name(docs, "benchmark_matches")
+    marked = find_matches(docs, benchmark, words, matches)
+    return marked.where(~is_contaminated(words_hit(F.col(matches)), F.col(words))).select(*docs.columns)
 
 
 def contamination_report(spark, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postfold.llm.columns import free_name
 from postfold.workspace import Workspace
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -171,22 +172,35 @@ def text_hash():
 
 
 def mask_identifiers(docs: DataFrame) -> DataFrame:
-    """``docs`` with every identifier in ``text`` replaced by its kind, such as ``[EMAIL]``; all rows and columns stay."""
-    spans = find_identifiers(docs).where(F.size("spans") > 0).groupBy("doc_id", "text_hash").agg(F.first("spans").alias("identifier_spans"))
-    spans = spans.select(F.col("doc_id").alias("identifier_doc"), F.col("text_hash").alias("identifier_text"), "identifier_spans")
-    same = docs["doc_id"].eqNullSafe(spans["identifier_doc"]) & (text_hash() == spans["identifier_text"])
-
-    def step(state, span):
-        """Copies what lies between two spans; a span inside an earlier one adds nothing."""
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        kinds = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-        new = F.struct(span["end"].alias("at"), F.concat(state["done"], gap, F.get(kinds, span["rank"])).alias("done"))
-        return F.when(span["start"] >= state["at"], new).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done")))
-
-    by_start = F.array_sort(F.transform("identifier_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"))))
-    masked = F.aggregate(by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step, lambda s: F.concat(s["done"], F.substring("text", s["at"] + 1, F.length("text"))))
-    joined = docs.join(spans, same, "left")
-    return joined.select(*[F.when(F.col("identifier_spans").isNull(), docs[c]).otherwise(masked).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    """``docs`` with every identifier in ``text`` replaced by its kind, such as ``[EMAIL]``; all rows and columns stay.
+
+    Fixed patterns are found again where the text is. Only what other patterns revealed is joined,
+    which is far less than the texts, so these need not be shuffled.
+    """
+    more, doc, digest = (free_name(docs, name) for name in ("revealed_spans", "revealed_doc", "revealed_text"))
+    revealed = F.filter("spans", lambda s: s["rank"] == len(KINDS) - 1)
+    spans = find_identifiers(docs).withColumn("spans", revealed).where(F.size("spans") > 0).groupBy("doc_id", "text_hash").agg(F.first("spans").alias(more))
+    spans = spans.withColumnsRenamed({"doc_id": doc, "text_hash": digest})
+    columns = docs.columns
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans[doc]) & (F.xxhash64(docs["text"]) == spans[digest]), "left")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["text"].to_pylist(), batch[more].to_pylist(), strict=True)
+            masked = pa.array([text and masked_text(text, [*known_spans(text), *((s["rank"], s["start"], s["end"]) for s in own or ())]) for text, own in texts], pa.string())
+            yield pa.RecordBatch.from_arrays([masked if c == "text" else batch[c] for c in columns], names=columns)
+
+    return joined.select(*[docs[c] for c in columns], more).mapInArrow(mask, docs.schema)
+
+
+def masked_text(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with its spans (rank, start, end) replaced by their kinds; one that begins inside another adds nothing."""
+    pieces, at = [], 0
+    for start, end, rank in sorted((start, end, rank) for rank, start, end in spans):
+        if start >= at:
+            pieces += text[at:start], f"[{KINDS[rank].upper()}]"
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
 
 
 def span_list(spans):

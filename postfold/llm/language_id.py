@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-#: Training sample per language: so many texts, and so many characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 64, 2000
+from postfold.llm.columns import free_name
+
+#: Training sample per language: so many whole texts.
+SAMPLE_TEXTS = 64
 #: Texts are compressed in blocks, so that a long text can't serve as its own dictionary.
 BLOCK_BYTES = 4096
 #: Compression levels: the higher one also finds matches of three bytes, which decide on a short text.
@@ -40,13 +42,13 @@ def plain_words(text: str | None) -> bytes:
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text per language from ``labelled`` (doc_id, text, lang); rows without either are skipped.
 
-    The sample is bounded: the SAMPLE_TEXTS rows of each language whose ids hash lowest, and
-    SAMPLE_CHARS characters of each.
+    The sample is bounded: the SAMPLE_TEXTS rows of each language whose ids hash lowest, each
+    with its whole text.
     """
     usable = labelled.where("lang is not null and text is not null")
     low = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(low)).where(F.col("n") <= SAMPLE_TEXTS).select("doc_id", "lang")
-    texts = usable.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"]).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = usable.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"]).select("lang", "text")
     samples = defaultdict(list)
     for row in texts.collect():
         samples[row["lang"]].append(row["text"])
@@ -114,8 +116,9 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
 
 def keep_identified(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The ``docs`` whose language is clear; their own labels are the training data."""
-    marked = identify(docs, learn_languages(docs), "language_found", "language_margin")
-    return marked.where((F.col("language_found") != UNKNOWN) & (F.col("language_margin") >= least_margin)).select(*docs.columns)
+    found, margin = free_name(docs, "language_found"), free_name(docs, "language_margin")
+    marked = identify(docs, learn_languages(docs), found, margin)
+    return marked.where((F.col(found) != UNKNOWN) & (F.col(margin) >= least_margin)).select(*docs.columns)
 
 
 def language_report(spark, base_dir: str) -> DataFrame:

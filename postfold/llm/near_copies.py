@@ -3,7 +3,8 @@
 Two sets that similar differ in at most a seventh of their joint size. The shingles of a set
 are dealt to blocks by hash and XORed together there, so two sets have at most as many
 differing blocks as they have differing shingles, and similar sets must agree on a block:
-joining on the blocks of each size band finds them. A parity sketch, in which each shingle
+joining on the blocks of each size band finds them. Small sets have a block per shingle, and of
+these the rarest are compared, so that a line in very many texts joins none of them. A parity sketch, in which each shingle
 flips one bit, then discards most other pairs: its Hamming distance is never larger than the
 true difference. What remains is verified on the sets themselves.
 
@@ -31,6 +32,8 @@ SMALL_SET = 128
 #: Blocks compared per size band. Similar sets agree on each with a chance of over two in five,
 #: so all of them differ less than once in 10^11 pairs.
 BLOCKS = 48
+#: The most frequent shingles of small sets, which are compared last.
+COMMON_SHINGLES = 1 << 16
 #: Large groups are compared in tiles of so many documents, and so many rows are compared in one call.
 TILE, CALL_ROWS = 2000, 20_000
 #: The partners of one document are verified in so many groups.
@@ -65,14 +68,13 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
 
 
 def block_keys(found: np.ndarray) -> np.ndarray:
-    """Keys of which sets with a similarity of 0.75 share one."""
-    n, keys = len(found), []
+    """Keys of which sets with a similarity of 0.75 share one, unless both are small."""
+    n, keys = len(found), [found[:0]]
     top = n.bit_length() - 1
     for band in (top, top + 1):
         if band > top and 4 * n < 3 << band:  # no similar set is that large
             continue
         if 1 << band < SMALL_SET:
-            keys.append(found[: n // 4 + 1])
             continue
         # both sizes are below 2 << band, so the difference is below 4/7 of 1 << band
         block = (found >> np.uint64(20)) % np.uint64(3 << band >> 2)
@@ -83,6 +85,16 @@ def block_keys(found: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def rarest_first(found: np.ndarray, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """As many shingles of a small set as must be compared: of two similar sets, each has one of the other's.
+
+    That holds for any order that all sets share. Here the ``common`` shingles (sorted) come last, by ``rank``.
+    """
+    at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
+    last = np.where(common[at] == found, rank[at], -1) if len(common) else np.zeros(len(found), np.int64)
+    return found[np.lexsort((found, last))[: len(found) // 4 + 1]]
+
+
 def parity_sketch(found: np.ndarray) -> bytes:
     """One bit per place, flipped by every shingle that falls on it; at least twice as many places as shingles."""
     width = max(LEAST_BITS, 2 << (len(found) - 1).bit_length())
@@ -100,22 +112,41 @@ def may_be_similar(distance: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, a digest of the set, its block keys and its parity sketch."""
+    """Per document: doc_id, n_shingles, a digest of the set, its block keys, the set itself if small, and its parity sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, digests, keys, sketches = [], [], [], []
+            sizes, digests, keys, small, sketches = [], [], [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), hashes)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 keys.append(block_keys(found).view(np.int64) if len(found) else [])
+                small.append(found.view(np.int64) if len(found) < SMALL_SET else [])
                 sketches.append(parity_sketch(found) if len(found) else b"")
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "keys", "sketch"])
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(small, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "keys", "small", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>, small array<long>, sketch binary")
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>, sketch binary")
+
+def class_keys(classes: DataFrame) -> DataFrame:
+    """key and node of every set, of which two sets with a similarity of 0.75 share one."""
+    small = classes.where(F.size("small") > 0)
+    times = small.select(F.explode("small").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    often = times.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()  # only the order of comparison depends on it
+    common = often["shingle"].to_numpy().view(np.uint64)
+    by_value = np.argsort(common)
+    shared = classes.sparkSession.sparkContext.broadcast((common[by_value], (len(common) - np.arange(len(common)))[by_value]))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = [rarest_first(np.array(found, np.int64).view(np.uint64), *shared.value).view(np.int64) for found in batch["small"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(chosen, pa.list_(pa.int64()))], names=["node", "keys"])
+
+    keys = classes.select("node", "keys").unionByName(small.select("node", "small").mapInArrow(choose, "node long, keys array<long>"))
+    return keys.select(F.explode("keys").alias("key"), "node")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -127,10 +158,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     work = Workspace.new(docs.sparkSession, "near_copies")
     described = work.stage(describe(docs), "described")
     classes = described.where("doc_id is not null and n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("small").alias("small"), F.first("sketch").alias("sketch")
     )
     classes = work.stage(classes, "classes")
-    keys = classes.select(F.explode("keys").alias("key"), "node")
+    keys = class_keys(classes)
     groups = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high")).where("members > 1")
     shared = work.stage(keys.join(groups, "key"), "shared")
 
@@ -248,7 +279,10 @@ def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; rows without id all stay."""
+    """``docs`` with one document of each group, the one with the smallest id; rows without id all stay.
+
+    Rows that share an id are taken as copies of one document, and one of them stays.
+    """
     groups = near_copies(docs).where("doc_id is not null")
     spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")

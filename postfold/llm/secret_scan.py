@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postfold.llm.fingerprints import once
+
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
@@ -26,6 +28,9 @@ HEX_BITS, LOWER_BITS, UPPER_BITS, BASE64_BITS = 3.0, 3.5, 3.4, 3.8
 #: Letters of both cases, as in base64.
 MIXED = "[a-z].*[A-Z]|[A-Z].*[a-z]"
 
+#: Matches whose positions are gathered together.
+BLOCK_PARTS = 128
+
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -39,21 +44,28 @@ def scan_secrets(docs: DataFrame, harmless: str = HARMLESS) -> DataFrame:
     patterns is already covered and not reported again.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.array_sort(
-        F.concat(
-            _when(text.rlike(ASSIGN), found(text, ASSIGN, 0, lambda s: F.length(F.regexp_extract(s, ASSIGN, 2)) >= 8)),
-            _when(text.contains("AKIA"), found(text, ACCESS, 1)),
-            _when(text.rlike(HEX), found(text, HEX, 2)),
-        )
-    )
+    fixed = {
+        "assign": _when(text.rlike(ASSIGN), found(text, ASSIGN, 0, lambda s: F.length(F.regexp_extract(s, ASSIGN, 2)) >= 8)),
+        "access": _when(text.contains("AKIA"), found(text, ACCESS, 1)),
+        "hex": _when(text.rlike(HEX), found(text, HEX, 2)),
+    }
     extra = _when(text.rlike(TOKEN), found(text, TOKEN, 3, lambda s: ~s.rlike(harmless) & holds_random(s, harmless)))
-    apart = F.filter("extra", lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
+    apart = F.filter("extra", lambda e: ~(touches("assign", e) | touches("access", e) | touches("hex", e)))
+    base = F.sort_array(F.concat(*fixed))
     return (
-        docs.select("doc_id", base.alias("base"), extra.alias("extra"))
-        .select("doc_id", "base", F.when(F.size("extra") == 0, F.col("base")).otherwise(F.array_sort(F.concat("base", apart))).alias("spans"))
+        docs.select("doc_id", *[spans.alias(kind) for kind, spans in fixed.items()], extra.alias("extra"))
+        .select("doc_id", base.alias("base"), F.when(F.size("extra") == 0, F.col("extra")).otherwise(apart).alias("extra"))
+        .select("doc_id", "base", F.when(F.size("extra") == 0, F.col("base")).otherwise(F.sort_array(F.concat("base", "extra"))).alias("spans"))
     )
 
 
+def touches(spans: str, other: Column) -> Column:
+    """Whether one of the sorted, separate ``spans`` overlaps ``other``: the last that begins before its end is the one to ask."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(25))])
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(spans, n + step - 1)["start"] < other["end"], n + step).otherwise(n))
+    return F.coalesce(F.get(spans, before - 1)["end"] > other["start"], F.lit(False))
+
+
 def _when(possible: Column, spans: Column) -> Column:
     return F.when(possible, spans).otherwise(F.array().cast(SPAN))
 
@@ -65,6 +77,9 @@ def found(text: Column, pattern: str, rank: int, keep: Callable[[Column], Column
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
 
+    def chars(total: Column, part: Column) -> Column:
+        return total + F.length(part["gap"]) + F.coalesce(F.length(part["hit"]), F.lit(0))
+
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
@@ -72,8 +87,19 @@ def found(text: Column, pattern: str, rank: int, keep: Callable[[Column], Column
         good = part["hit"].isNotNull() if keep is None else part["hit"].isNotNull() & keep(part["hit"])
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).cast(SPAN).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(parts, none, step, lambda state: state["spans"])
+    def in_block(block: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(block, start, step, lambda state: state["spans"])
+
+    def in_blocks(blocks: Column) -> Column:
+        """Every step copies the spans so far, so they are gathered in blocks, whose lengths are added up first."""
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), chars))
+        return once(lengths, lambda n: F.flatten(F.transform(blocks, lambda block, k: in_block(block, F.aggregate(F.slice(n, F.lit(1), k), F.lit(0), lambda a, b: a + b)))))
+
+    def cut(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK_PARTS).cast("int")), lambda k: F.slice(parts, k * BLOCK_PARTS + 1, F.lit(BLOCK_PARTS)))
+
+    return once(once(parts, cut), in_blocks)
 
 
 def holds_random(token: Column, harmless: str) -> Column:
