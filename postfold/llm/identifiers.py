@@ -174,8 +174,7 @@ def text_hash():
 def mask_identifiers(docs: DataFrame) -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by its kind, such as ``[EMAIL]``; all rows and columns stay.
 
-    Fixed patterns are found again where the text is. Only what other patterns revealed is joined,
-    which is far less than the texts, so these need not be shuffled.
+    Fixed patterns are found again where the text is; only what other patterns revealed is joined.
     """
     more, doc, digest = (free_name(docs, name) for name in ("revealed_spans", "revealed_doc", "revealed_text"))
     revealed = F.filter("spans", lambda s: s["rank"] == len(KINDS) - 1)
