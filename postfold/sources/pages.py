@@ -56,10 +56,26 @@ def _latest_first() -> Window:
     return Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc(), F.col("capture_id").desc())
 
 
+#: Captures to leave out are sent to every task up to this many, and joined by a shuffle beyond it.
+BROADCAST_CAPTURES = 1_000_000
+
+
 def scan_captures(caps: DataFrame) -> DataFrame:
-    """One row per page: its usable capture with the latest fetched_at, then greatest capture_id."""
-    ranked = usable(caps).withColumn("_rn", F.row_number().over(_latest_first()))
-    return ranked.where(F.col("_rn") == 1).select(*PAGE_KEY, "capture_id", "fetched_at", "html")
+    """One row per page: its usable capture with the latest fetched_at, then greatest capture_id.
+
+    The winners are found from narrow columns. Most captures are the only one of their page, so
+    the few others are left out where the bodies are read, and only those of replayed winners
+    are shuffled.
+    """
+    narrow = usable(caps).groupBy(*PAGE_KEY, "capture_id", "fetched_at").agg(F.count("*").alias("_copies"))
+    ranked = narrow.withColumn("_rn", F.row_number().over(_latest_first()))
+    capture = ["source", "capture_id"]
+    spare = ranked.where((F.col("_rn") > 1) | (F.col("_copies") > 1)).select(*capture, (F.col("_rn") == 1).alias("_wins"))
+    few = spare.count() <= BROADCAST_CAPTURES
+    spare = F.broadcast(spare) if few else spare
+    pages = usable(caps).select(*PAGE_KEY, "capture_id", "fetched_at", "html")
+    replayed = pages.join(spare.where("_wins"), capture, "left_semi").dropDuplicates(capture)
+    return pages.join(spare, capture, "left_anti").unionByName(replayed)
 
 
 def winning_captures(caps: DataFrame) -> DataFrame:

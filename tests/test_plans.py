@@ -50,3 +50,12 @@ def test_load_plan_is_free_of_cartesian_products(spark, sf001):
     caps = load_jobs.work_captures(spark, sf001, work)
     plan = _plan(caps)
     assert "CartesianProduct" not in plan
+
+
+def test_bodies_of_single_captures_stay_in_place(spark, sf001):
+    """Of the two parts of the result, only the one for replayed captures may shuffle page bodies."""
+    plan = capture_jobs.scan_captures(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    single = plan.split("LeftAnti")[1].split("LeftSemi")[0]
+    left_side = single.split("BroadcastExchange")[0]
+    assert "html" in left_side
+    assert "Exchange hashpartitioning" not in left_side
