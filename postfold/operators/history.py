@@ -15,12 +15,12 @@ def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
-def newest_rows(loads: DataFrame, *key: str | Column) -> DataFrame:
-    """Per key, the 32 fields of its load row captured last (then with the greatest row_id).
+def newest_rows(loads: DataFrame, *key: str | Column, fields: list[str] = FIELDS) -> DataFrame:
+    """Per key, the ``fields`` of its load row captured last (then with the greatest row_id).
 
     The maximum is found within each task first, so a company loaded often moves as a row per task.
     """
-    newest = F.max_by(F.struct(*FIELDS), F.struct("captured_at", "row_id"))
+    newest = F.max_by(F.struct(*fields), F.struct("captured_at", "row_id"))
     return loads.where(F.col("company").isNotNull()).groupBy(*key).agg(newest.alias("newest"))
 
 
@@ -43,12 +43,60 @@ def company_history(loads: DataFrame) -> DataFrame:
     )
 
 
+def accounts_deadlines(loads: DataFrame) -> DataFrame:
+    """Every accounts deadline a company has shown: when, whether it was met, and the status on that day.
+
+    A deadline still shown after its day was ``missed``; one replaced by a later deadline in time
+    was ``met``; of any other the outcome is ``unknown``. A company counts once a day, so the days
+    collected for it are few however often it was captured.
+    """
+    daily = newest_rows(loads, "company", utc_day(F.col("captured_at")).alias("day"), fields=["accounts_due_by", "status"])
+    days = F.array_sort(F.collect_list(F.struct("day", "newest.accounts_due_by", "newest.status")))
+    deadline = F.explode(F.array_distinct(F.array_compact("days.accounts_due_by")))
+    shown = daily.groupBy("company").agg(days.alias("days")).select("company", "days", deadline.alias("accounts_due_by"))
+
+    due = F.col("accounts_due_by")
+    showing = F.filter("days", lambda d: d.accounts_due_by == due)
+    spans = shown.select("*", F.array_min(showing.day).alias("first_shown"), F.array_max(showing.day).alias("last_shown"))
+    met = F.exists("days", lambda d: (d.day > F.col("first_shown")) & (d.day <= due) & (d.accounts_due_by > due))
+    return spans.select(
+        "company",
+        "accounts_due_by",
+        "first_shown",
+        "last_shown",
+        F.try_element_at(F.filter("days", lambda d: d.day <= due), F.lit(-1)).status.alias("status_on_day"),
+        F.when(F.col("last_shown") > due, "missed").when(met, "met").otherwise("unknown").alias("outcome"),
+    )
+
+
+def full_number(number: Column) -> Column:
+    """A registration number with its lost leading zeros filled up to eight digits again."""
+    return F.when(number.rlike(r"^[0-9]{1,7}\z"), F.lpad(number, 8, "0")).otherwise(number)
+
+
+def companies_by_number(loads: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per registration number: its newest loaded values, else the stored ones, and its other names.
+
+    Of several stored rows of a number that no load holds, the one whose name sorts first counts.
+    Rows without a company or number are left out. All names of a number end in one row.
+    """
+    values = F.struct(*[full_number(F.col(c)).alias(c) if c == "reg_no" else F.col(c) for c in COMPANY_SCHEMA.fieldNames()])
+    loaded = loads.select(values.alias("row"), F.struct("captured_at", "row_id").alias("at"))
+    rows = loaded.unionByName(companies.select(values.alias("row")), allowMissingColumns=True)
+    rows = rows.where(F.col("row.company").isNotNull() & F.col("row.reg_no").isNotNull())
+    by_number = rows.groupBy(F.col("row.reg_no").alias("number")).agg(
+        F.coalesce(F.max_by("row", "at"), F.min_by("row", "row.company")).alias("row"), F.collect_set("row.company").alias("names")
+    )
+    others = F.array_sort(F.array_except("names", F.array("row.company")))
+    return by_number.select("row.*", others.alias("other_names"))
+
+
 def renamed_companies(loads: DataFrame, companies: DataFrame) -> DataFrame:
     """Registration numbers that occur with several names: one row per number and name.
 
     Numbers that lost their leading zeros are filled up to eight digits again.
     """
-    number = F.when(F.col("reg_no").rlike(r"^[0-9]{1,7}\z"), F.lpad("reg_no", 8, "0")).otherwise(F.col("reg_no")).alias("reg_no")
+    number = full_number(F.col("reg_no")).alias("reg_no")
     never = F.lit(None).cast("timestamp")
     seen = loads.select(number, "company", F.lit(False).alias("stored"), "captured_at", "row_id").unionByName(
         companies.select(number, "company", F.lit(True).alias("stored"), never.alias("captured_at"), F.lit(None).cast("long").alias("row_id"))
@@ -71,7 +119,11 @@ def renamed_companies(loads: DataFrame, companies: DataFrame) -> DataFrame:
 
 def refreshed_companies(loads: DataFrame, companies: DataFrame) -> DataFrame:
     """The company table with every loaded company at its newest values and all others as they were."""
-    newest = newest_rows(loads, "company").select("company", "newest.*")
+    return updated_companies(newest_rows(loads, "company").select("company", "newest.*"), companies)
+
+
+def updated_companies(newest: DataFrame, companies: DataFrame) -> DataFrame:
+    """The company table with the rows of ``newest``, one per company, in place of the stored ones."""
     kept = companies.join(newest.select("company"), "company", "left_anti")
     return kept.unionByName(newest).select(*COMPANY_SCHEMA.fieldNames())
 

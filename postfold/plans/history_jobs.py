@@ -24,6 +24,25 @@ def renamed_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.renamed_companies(read_table(spark, base_dir, "company_loads"), read_table(spark, base_dir, "stored_companies"))
 
 
+def accounts_deadlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accounts deadline that loaded companies have shown, and whether it was met."""
+    return history.accounts_deadlines(read_table(spark, base_dir, "company_loads"))
+
+
+def companies_by_number(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write a company table keyed on the registration number; rows without a company or number are rejected.
+
+    ``table_path`` must not exist yet.
+    """
+    ws = Workspace.new(spark, "companies_by_number", companies=table_path)
+    loads, companies = read_table(spark, base_dir, "company_loads"), read_table(spark, base_dir, "stored_companies")
+    for table, source, copies in ((loads, F.col("request_key"), ["row_id"]), (companies, F.lit("stored_companies"), None)):
+        lacking = F.when(F.col("company").isNull(), "company").when(F.col("reg_no").isNull(), "reg_no")
+        bad = table.where(lacking.isNotNull()).dropDuplicates(copies)
+        write_rejects(ws, rejects.from_rows(bad, source, None, None, lacking, F.coalesce("company", "reg_no"), "no company name or number"))
+    return ws.stage(history.companies_by_number(loads, companies), "companies")
+
+
 def refresh_company_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the company table anew with the newest loaded values; loaded rows without a company are rejected.
 
@@ -74,6 +93,29 @@ FROM filled LEFT JOIN newest USING (reg_no) GROUP BY reg_no, company
 QUALIFY count(*) OVER (PARTITION BY reg_no) > 1
 """
 
+ACCOUNTS_DEADLINES_SQL = f"""
+WITH daily AS (SELECT company, accounts_due_by AS due, status, {_DAY.format('captured_at')} AS day FROM company_loads WHERE company IS NOT NULL
+               {_NEWEST.format(key="company, " + _DAY.format('captured_at'))}),
+shown AS (SELECT company, due, min(day) AS first_shown, max(day) AS last_shown FROM daily WHERE due IS NOT NULL GROUP BY company, due)
+SELECT s.company, s.due AS accounts_due_by, first_shown, last_shown,
+       (SELECT arg_max_null(d.status, d.day) FROM daily d WHERE d.company = s.company AND d.day <= s.due) AS status_on_day,
+       CASE WHEN last_shown > s.due THEN 'missed'
+            WHEN EXISTS (SELECT 1 FROM daily d WHERE d.company = s.company AND d.day > first_shown AND d.day <= s.due AND d.due > s.due) THEN 'met'
+            ELSE 'unknown' END AS outcome
+FROM shown s
+"""
+
+_FULL_NUMBER = "CASE WHEN regexp_full_match(reg_no, '[0-9]{1,7}') THEN lpad(reg_no, 8, '0') ELSE reg_no END"
+
+COMPANIES_BY_NUMBER_SQL = f"""
+WITH seen AS (SELECT company, {_VALUES}, captured_at, row_id FROM company_loads
+              UNION ALL SELECT company, {_VALUES}, NULL, NULL FROM stored_companies),
+filled AS (SELECT * REPLACE ({_FULL_NUMBER} AS reg_no) FROM seen WHERE reg_no IS NOT NULL AND company IS NOT NULL),
+names AS (SELECT reg_no, list_sort(list(DISTINCT company)) AS names FROM filled GROUP BY reg_no),
+best AS (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY reg_no ORDER BY captured_at DESC NULLS LAST, row_id DESC NULLS LAST, company) = 1)
+SELECT company, {_VALUES}, list_filter(names, lambda n: n <> company) AS other_names FROM best JOIN names USING (reg_no)
+"""
+
 REFRESH_COMPANY_TABLE_SQL = f"""
 WITH newest AS (SELECT company, {_VALUES} FROM company_loads WHERE company IS NOT NULL {_NEWEST.format(key="company")})
 SELECT * FROM newest UNION ALL SELECT company, {_VALUES} FROM stored_companies WHERE company NOT IN (SELECT company FROM newest)

@@ -58,6 +58,8 @@ CASES = [
     (load_jobs.ingest_companies, report_jobs.INGEST_COMPANIES_SQL),
     (load_jobs.conform_company_table, load_jobs.CONFORM_COMPANY_TABLE_SQL),
     (history_jobs.company_history, history_jobs.COMPANY_HISTORY_SQL),
+    (history_jobs.accounts_deadlines, history_jobs.ACCOUNTS_DEADLINES_SQL),
+    (history_jobs.companies_by_number, history_jobs.COMPANIES_BY_NUMBER_SQL),
     (history_jobs.renamed_companies, history_jobs.RENAMED_COMPANIES_SQL),
     (history_jobs.refresh_company_table, history_jobs.REFRESH_COMPANY_TABLE_SQL),
     (history_jobs.refetch_plan, history_jobs.REFETCH_PLAN_SQL),
