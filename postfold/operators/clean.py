@@ -35,6 +35,12 @@ _CONVERSIONS: dict[str, tuple[Callable[[Column], Column], str]] = {
     **{c: (C.percentage, "not a percentage") for c in PERCENT_COLUMNS},
 }
 
+
+def conversion(column: str) -> Callable[[Column], Column]:
+    """How cleaning converts the cells of a stored column that isn't made of several parts."""
+    return _CONVERSIONS[column][0] if column in _CONVERSIONS else lambda cell: cell
+
+
 _POSTCODE_REASON = "address has fewer than two words"
 
 

@@ -83,6 +83,12 @@ def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def trim_captured(rows: DataFrame) -> DataFrame:
+    """Rows extracted from captured pages, trimmed as feed rows are; each carries its page's headers."""
+    pages = rows.where(F.col("row_pos") == 1).select(*PAGE_KEY, "headers")
+    return trim_edge_columns(rows.select(*KEY_COLUMNS, "cells"), pages)
+
+
 def trimmed_output(trimmed: DataFrame) -> DataFrame:
     """Trimmed rows as tables show them: inner headers and the cells under them, same length.
 

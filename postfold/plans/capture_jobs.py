@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postfold.operators import crosscheck, feed
+from postfold.plans.common import feed as read_feed
 from postfold.plans.common import write_rejects
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table
@@ -51,6 +53,18 @@ def counts_from(caps: DataFrame, ws: Workspace | None = None) -> tuple[DataFrame
     return counts.select("request_key", "expected_count"), P.count_rejects(counts)
 
 
+def feed_vs_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages of the listing feed against the captures they were cut from: rows and counts lost or altered."""
+    ws = Workspace.new(spark, "feed_vs_captures")
+    rows, pages = read_feed(spark, base_dir)
+    caps = P.captures(listing_pages=read_table(spark, base_dir, "feed_captures"))
+    captured, bad = listing_rows_from(caps, ws)
+    write_rejects(ws, P.failed_fetches(caps), bad)
+    headings = P.keep_winners(P.parse_headings(P.usable(caps)), P.winning_captures(caps), ["capture_id"])
+    captured_pages = headings.select(P.request_key_of(F.col("url")).alias("request_key"), "cycle", F.col("heading").alias("header_text"))
+    return crosscheck.feed_vs_captures(pages, feed.trim_edge_columns(rows, pages), captured_pages, feed.trim_captured(captured))
+
+
 def extract_listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Header and cell rows of every usable listing capture; pages without a table rejected."""
     ws = Workspace.new(spark, "extract_listing_rows")

@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.operators import directory as D
-from postfold.operators import feed, reconcile, store
+from postfold.operators import feed, history, reconcile, store
 from postfold.plans.capture_jobs import counts_from, listing_rows_from
 from postfold.plans.common import write_rejects
 from postfold.plans.directory_jobs import postcode_directory
 from postfold.plans.feed_jobs import reconciled
-from postfold.schema import KEY_COLUMNS
+from postfold.schema import COMPANY_COLUMNS, KEY_COLUMNS
 from postfold.sources import directory_json as J
 from postfold.sources import pages as P
+from postfold.sources import saved_pages
 from postfold.sources.tables import read_table
-from postfold.workspace import Workspace, path_exists, publish_text
+from postfold.workspace import Workspace, path_exists, publish_table, publish_text
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +44,9 @@ def work_captures(spark: SparkSession, base_dir: str, work: DataFrame) -> DataFr
     return caps.join(urls, "url", "left_semi")
 
 
-def listing_batch(
-    spark: SparkSession, base_dir: str, work: DataFrame, ws: Workspace, cap: int = reconcile.DEFAULT_CAP
-) -> tuple[DataFrame, DataFrame]:
-    """(rows, counts): cleaned, reconciled company rows of the work list's captured listings, staged
-    in ``ws`` with their rejects, and the advertised count of each listing captured."""
-    caps = work_captures(spark, base_dir, work)
+def listing_batch(caps: DataFrame, ws: Workspace, cap: int = reconcile.DEFAULT_CAP) -> tuple[DataFrame, DataFrame]:
+    """(rows, counts): cleaned, reconciled company rows of the captured listings, staged in ``ws``
+    with their rejects, and the advertised count of each listing captured."""
     counts, count_bad = counts_from(caps, ws)
     positive = feed.skip_empty_listings(counts)
     wanted = caps.join(
@@ -57,9 +55,7 @@ def listing_batch(
         "left_semi",
     )
     rows, table_bad = listing_rows_from(wanted, ws)
-    pages = rows.where(F.col("row_pos") == 1).select("request_key", "cycle", "headers")
-    trimmed = feed.trim_edge_columns(rows.select(*KEY_COLUMNS, "cells"), pages)
-    staged = ws.stage(reconcile.reconcile_snapshots(trimmed, counts, cap), "batch")
+    staged = ws.stage(reconcile.reconcile_snapshots(feed.trim_captured(rows), counts, cap), "batch")
     write_rejects(ws, P.failed_fetches(caps), count_bad, table_bad, rejects.explode(staged))
     return staged, counts
 
@@ -99,7 +95,7 @@ def load_pending(
         F.upper("postcode").alias("request_key"), F.lower(F.concat(F.lit(D.LISTING_BASE), "postcode")).alias("listing_url")
     )
     work = ws.stage(work.distinct(), "work")  # what is pending changes with the load
-    rows, counts = listing_batch(spark, base_dir, work, ws, cap)
+    rows, counts = listing_batch(work_captures(spark, base_dir, work), ws, cap)
     batch = rows.withColumn("postcode", F.col("request_key"))
     write_rejects(ws, store.null_key_rejects(batch))
     added = ws.stage(store.new_companies(rejects.strip(batch), store.read_company_table(spark, table_path)), "added")
@@ -176,12 +172,67 @@ def load_by_outward(
     work = codes.select(
         F.col("outward").alias("request_key"), F.lower(F.concat(F.lit(D.LISTING_BASE), "outward")).alias("listing_url")
     )
-    batch = rejects.strip(listing_batch(spark, base_dir, work, ws, cap)[0])
+    batch = rejects.strip(listing_batch(work_captures(spark, base_dir, work), ws, cap)[0])
     write_rejects(ws, store.null_key_rejects(batch))
     store.ingest_companies(spark, batch, table_path)
     return store.read_company_table(spark, table_path)
 
 
+def stamp_full_postcodes(rows: DataFrame) -> DataFrame:
+    """Rows of a full postcode's listing get that postcode; others keep the one of their address."""
+    return rows.withColumn("postcode", F.when(F.col("request_key").contains("-"), F.col("request_key")).otherwise(F.col("postcode")))
+
+
+def load_saved_pages(
+    spark: SparkSession, base_dir: str, pages_path: str, table_path: str | None = None, rejects_path: str | None = None, cap: int = reconcile.DEFAULT_CAP
+) -> DataFrame:
+    """Load listing pages saved as HTML files below ``pages_path``, whatever their character set.
+
+    The files are laid out as :func:`postfold.sources.saved_pages.read_saved_pages` says. Stored
+    companies keep their rows, so loading the same files again adds nothing.
+    """
+    ws = Workspace.new(spark, "load_saved_pages", companies=table_path, rejects=rejects_path)
+    seed_company_table(spark, base_dir, ws.table("companies"))
+    files = ws.stage(saved_pages.read_saved_pages(spark, pages_path), "pages")  # small files are read once
+    write_rejects(ws, saved_pages.file_rejects(files))
+    rows, _ = listing_batch(saved_pages.captures(files), ws, cap)
+    batch = stamp_full_postcodes(rejects.strip(rows))
+    write_rejects(ws, store.null_key_rejects(batch))
+    store.ingest_companies(spark, batch, ws.table("companies"))
+    return store.read_company_table(spark, ws.table("companies"))
+
+
+def update_from_capture_run(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, previous_path: str | None = None, rejects_path: str | None = None,
+    cap: int = reconcile.DEFAULT_CAP,
+) -> DataFrame:
+    """Write the company table anew with the values that a capture run shows; companies it lacks stay as they were.
+
+    The table updated is the one at ``previous_path``, else the stored companies. The new table
+    appears at ``table_path`` whole or not at all, and a run that finds it there returns it, so a
+    stopped run is simply repeated. For the next update, name another path.
+    """
+    ws = Workspace.new(spark, "update_from_capture_run", companies=table_path, rejects=rejects_path)
+    path = ws.table("companies")
+    if not path_exists(spark, path):
+        caps = read_table(spark, base_dir, "run_captures").where(F.col("source") == "listing")
+        rows, _ = listing_batch(caps, ws, cap)
+        batch = stamp_full_postcodes(rejects.strip(rows))
+        write_rejects(ws, store.null_key_rejects(batch))
+        known = store.read_company_table(spark, previous_path) if previous_path else read_table(spark, base_dir, "stored_companies")
+        publish_table(history.updated_companies(newest_captured(batch, caps), known), path)
+    return store.read_company_table(spark, path)
+
+
+def newest_captured(batch: DataFrame, caps: DataFrame) -> DataFrame:
+    """Per company, the row on the page captured last, then with the lowest (request_key, cycle, row_pos)."""
+    page = [P.request_key_of(F.col("url")).alias("request_key"), "cycle"]
+    age = P.usable(caps).groupBy(*page).agg((-F.unix_micros(F.max("fetched_at"))).alias("age"))
+    named = batch.where(F.col("company").isNotNull()).join(age, ["request_key", "cycle"])
+    newest = F.min_by(F.struct(*COMPANY_COLUMNS), F.struct("age", *KEY_COLUMNS))
+    return named.groupBy("company").agg(newest.alias("newest")).select("newest.*")
+
+
 def ingest_companies(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Add the reconciled feed to the company table, stored rows winning every conflict."""
     ws = Workspace.new(spark, "ingest_companies")

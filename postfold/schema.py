@@ -96,6 +96,15 @@ REJECT_SCHEMA = T.StructType([
 
 _TS = T.TimestampType()
 
+_LISTING_CAPTURES = T.StructType([
+    T.StructField("capture_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("cycle", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", _TS),
+    T.StructField("html", T.StringType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "folder_pages": T.StructType([
         T.StructField("capture_id", T.LongType()),
@@ -104,14 +113,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("fetched_at", _TS),
         T.StructField("html", T.StringType()),
     ]),
-    "listing_pages": T.StructType([
-        T.StructField("capture_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("cycle", T.IntegerType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("fetched_at", _TS),
-        T.StructField("html", T.StringType()),
-    ]),
+    "listing_pages": _LISTING_CAPTURES,
+    "feed_captures": _LISTING_CAPTURES,
     "directory_exports": T.StructType([
         T.StructField("export_id", T.LongType()),
         T.StructField("file_name", T.StringType()),

@@ -85,6 +85,21 @@ def publish_text(rows: DataFrame, path: str) -> None:
     remove_own_folder(spark, folder)
 
 
+def publish_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the Parquet folder ``path``, which appears whole or not at all.
+
+    An existing folder stays as it is.
+    """
+    spark, folder = rows.sparkSession, f"{path.rstrip('/')}.{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath(path)) or not fs.rename(hpath(folder), hpath(path)):
+        remove_own_folder(spark, folder)
+        if not fs.exists(hpath(path)):
+            raise OSError(f"can't move the finished table to {path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
