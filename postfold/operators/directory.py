@@ -101,8 +101,8 @@ def folder_reachability(edges: DataFrame, fetched_urls: DataFrame, root: str = B
     """Every URL reachable from the root through usable folder pages, with its smallest distance.
 
     Breadth-first: each round joins the newest URLs to the edges and keeps targets not yet
-    reached, until a round adds nothing. Each round's result is checkpointed, so lineage
-    stays one round deep however deep the graph is.
+    reached, until a round adds nothing. Each round checkpoints the URLs it found; what was
+    reached is the union of these, so no URL is written twice.
     """
     spark: SparkSession = edges.sparkSession
     checkpoint_root(spark)
@@ -116,7 +116,7 @@ def folder_reachability(edges: DataFrame, fetched_urls: DataFrame, root: str = B
         new = found.join(reached, "url", "left_anti").withColumn("min_depth", F.lit(depth)).checkpoint()
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint()
+        reached = reached.unionByName(new)
         frontier = new
     fetched = fetched_urls.select("url").distinct().withColumn("fetched", F.lit(True))
     return reached.join(fetched, "url", "left").select(

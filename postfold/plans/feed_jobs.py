@@ -145,6 +145,11 @@ def reconciled_rows(spark: SparkSession, base_dir: str, cap: int = reconcile.DEF
     return rejects.strip(reconcile.reconcile_snapshots(trimmed, feed.expected_counts(pages), cap))
 
 
+def staged_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """These columns of the reconciled rows, written once for reports that read them several times."""
+    return Workspace.new(spark, "reconciled").stage(reconciled_rows(spark, base_dir).select(*columns), "rows")
+
+
 def reconcile_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """One cleaned row per distinct company of each listing, up to the count or the cap.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postfold.operators import insights
-from postfold.plans.feed_jobs import reconciled_rows
+from postfold.plans.feed_jobs import staged_rows
 from postfold.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def approx_heavy_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_name_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company names written in several ways, across listings and the table."""
-    return insights.company_name_matching(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
+    return insights.company_name_matching(staged_rows(spark, base_dir, "company"), _companies(spark, base_dir))
 
 
 def predict_company_size(spark: SparkSession, base_dir: str) -> DataFrame:

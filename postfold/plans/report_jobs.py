@@ -9,7 +9,8 @@ from postfold.operators import feed, reports
 from postfold.plans.directory_jobs import build_directory
 from postfold.plans.common import feed as read_feed
 from postfold.plans import directory_jobs, feed_jobs
-from postfold.plans.feed_jobs import reconciled_rows
+from postfold.plans.feed_jobs import staged_rows
+from postfold.schema import KEY_COLUMNS
 from postfold.sources import directory_json as J
 from postfold.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def outward_company_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_novelty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per captured listing: reconciled rows already stored and new companies."""
-    return reports.batch_novelty(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
+    return reports.batch_novelty(staged_rows(spark, base_dir, "request_key", "company"), _companies(spark, base_dir))
 
 
 def expected_vs_stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,12 +84,13 @@ def sector_completion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def namesake_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company names standing for more than one address."""
-    return reports.namesake_conflicts(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
+    return reports.namesake_conflicts(staged_rows(spark, base_dir, "request_key", "company", "address"), _companies(spark, base_dir))
 
 
 def company_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of stored companies that differ in their new capture."""
-    return reports.company_field_changes(reconciled_rows(spark, base_dir), _companies(spark, base_dir))
+    listed = staged_rows(spark, base_dir, *KEY_COLUMNS, "company", *reports.COMPARED_FIELDS)
+    return reports.company_field_changes(listed, _companies(spark, base_dir))
 
 
 # DuckDB statements of the reports above, over views named after the input tables.

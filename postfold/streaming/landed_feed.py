@@ -4,6 +4,8 @@ Pages and rows arrive as streams, in any order, late or replayed. Every micro-ba
 landed. Once all that was available is in, each listing that received something is worked out
 anew from everything landed for it, by the same operators as the batch jobs, and written as
 its newest version. A listing depends on its own pages and rows alone, so the others stay.
+
+The feed is landed by postcode area, so a run reads only the areas that received something.
 """
 
 from __future__ import annotations
@@ -21,7 +23,18 @@ from postfold.workspace import folders_in
 
 PAGES, ROWS = TABLE_SCHEMAS["snapshot_pages"], TABLE_SCHEMAS["snapshot_rows"]
 _FIELDS = {f.name: f for f in [*PAGES.fields, *ROWS.fields]}
-_LANDED = T.StructType([T.StructField("is_page", T.BooleanType()), *_FIELDS.values(), T.StructField("batch_id", T.LongType())])
+_LANDED = T.StructType([
+    T.StructField("is_page", T.BooleanType()), *_FIELDS.values(), T.StructField("batch_id", T.LongType()), T.StructField("area", T.StringType()),
+])
+#: A batch of one area is landed in at most so many files.
+FILES_PER_AREA = 64
+
+
+def by_area(events: DataFrame) -> DataFrame:
+    """``events`` with the one or two letters that a listing's postcode starts with, else ``other``, gathered by it."""
+    letters = F.regexp_extract("request_key", "^([A-Z]{1,2})[0-9]", 1)
+    area = F.when(letters != "", letters).otherwise("other")
+    return events.withColumn("area", area).repartition("area", F.pmod(F.xxhash64("request_key", "cycle"), F.lit(FILES_PER_AREA)))
 
 
 def feed_events(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -47,14 +60,18 @@ def refresh_listings(
     A micro-batch replayed after a stop may be landed twice; the feed's readers absorb copies.
     Versions that a stopped run left unfinished are ignored and their listings done again.
     """
-    run_available(feed_events(spark, base_dir, files_per_trigger), batch_writer(f"{root}/landed"), f"{root}/checkpoint", mode="append")
+    events = by_area(feed_events(spark, base_dir, files_per_trigger))
+    run_available(events, batch_writer(f"{root}/landed", "area"), f"{root}/checkpoint", mode="append")
     batches = len(folders_in(spark, f"{root}/landed"))
     versions = finished_versions(spark, f"{root}/listings")
     done = max(versions, default=0)
 
     landed = read_log(spark, f"{root}/landed", _LANDED)
-    touched = landed.where(F.col("batch_id") >= done).select("request_key").distinct()
+    recent = landed.where(F.col("batch_id") >= done)
+    touched = recent.select("request_key").distinct()
     if done:
+        areas = [r["area"] for r in recent.select("area").distinct().collect()]  # some hundred at most
+        landed = landed.where(F.col("area").isin(areas))
         landed = landed.join(touched, landed["request_key"].eqNullSafe(touched["request_key"]), "left_semi")
     derived = derive(landed.where(~F.col("is_page")).select(*ROWS.names), landed.where("is_page").select(*PAGES.names))
     if not batches:

@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from postfold.workspace import folders_in, path_exists
 
 
-def batch_writer(log_path: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(log_path: str, *folders: str) -> Callable[[DataFrame, int], None]:
+    """A sink that adds each micro-batch to the log at ``log_path``, split by the columns ``folders``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{log_path}/batch_id={batch_id}")
+        batch.write.mode("append").partitionBy(*folders).parquet(f"{log_path}/batch_id={batch_id}")
 
     return write
 

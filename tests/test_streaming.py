@@ -64,6 +64,27 @@ def test_stream_dedup_restart(spark, odd, streamed_feed):
     assert _same(final, feed_jobs.dedup_first_seen(spark, odd), ["request_key", "company_raw", "cycle", "row_pos"])
 
 
+def test_a_run_reads_only_areas_that_received_something(spark, tmp_path, monkeypatch):
+    """Made-up listings of two areas and one with an odd key; later rows come for one area alone."""
+    def land(keys, cycle):
+        pages = spark.createDataFrame([(k, cycle, ["", "Company", ""]) for k in keys], "request_key string, cycle int, headers array<string>")
+        rows = spark.createDataFrame([(k, cycle, 1, ["", f"{k} {cycle}", ""]) for k in keys], "request_key string, cycle int, row_pos int, cells array<string>")
+        for table, found in (("snapshot_pages", pages), ("snapshot_rows", rows)):
+            found.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+
+    seen = []
+    trim = S.feed.trim_edge_columns
+    monkeypatch.setattr(S.feed, "trim_edge_columns", lambda rows, pages: seen.append(rows) or trim(rows, pages))
+    state = str(tmp_path / "state")
+    land(["AB1", "EC4Z-7QJ", "?"], 1)
+    S.stream_snapshot_dedup(spark, str(tmp_path), state)
+    land(["AB1"], 2)
+    final = S.stream_snapshot_dedup(spark, str(tmp_path), state)
+    assert {(r.request_key, r.company_raw) for r in final.collect()} == {("AB1", "AB1 1"), ("AB1", "AB1 2"), ("EC4Z-7QJ", "EC4Z-7QJ 1"), ("?", "? 1")}
+    plan = seen[1]._jdf.queryExecution().executedPlan().toString()
+    assert "area" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
 def test_stream_coverage_restart(spark, odd, streamed_feed):
     root, first, later = streamed_feed
     state = Workspace.new(spark, "coverage-state").path
