@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postfold import rejects
 from postfold.operators import directory as D
-from postfold.operators import feed, history, reconcile, store
+from postfold.operators import buckets, feed, history, reconcile, store
 from postfold.plans.capture_jobs import counts_from, listing_rows_from
 from postfold.plans.common import write_rejects
 from postfold.plans.directory_jobs import postcode_directory
@@ -215,15 +215,36 @@ def update_from_capture_run(
     ws = Workspace.new(spark, "update_from_capture_run", companies=table_path, rejects=rejects_path)
     path = ws.table("companies")
     if not path_exists(spark, path):
-        caps = read_table(spark, base_dir, "run_captures").where(F.col("source") == "listing")
-        rows, _ = listing_batch(caps, ws, cap)
-        batch = stamp_full_postcodes(rejects.strip(rows))
-        write_rejects(ws, store.null_key_rejects(batch))
+        newest = captured_companies(spark, base_dir, ws, cap)
         known = store.read_company_table(spark, previous_path) if previous_path else read_table(spark, base_dir, "stored_companies")
-        publish_table(history.updated_companies(newest_captured(batch, caps), known), path)
+        publish_table(history.updated_companies(newest, known), path)
     return store.read_company_table(spark, path)
 
 
+def update_bucketed_table(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, rejects_path: str | None = None, cap: int = reconcile.DEFAULT_CAP
+) -> DataFrame:
+    """Update as :func:`update_from_capture_run` does, in place, a company table kept in hash buckets.
+
+    Only buckets that hold a changed or new company are written. A table absent at ``table_path``
+    starts with the stored companies. A stopped run changes nothing and is simply repeated.
+    """
+    ws = Workspace.new(spark, "update_bucketed_table", companies=table_path, rejects=rejects_path)
+    path = ws.table("companies")
+    buckets.create_buckets(store.conform_company_table(read_table(spark, base_dir, "stored_companies")), path)
+    buckets.update_buckets(ws.stage(captured_companies(spark, base_dir, ws, cap), "newest"), path)
+    return buckets.read_buckets(spark, path)
+
+
+def captured_companies(spark: SparkSession, base_dir: str, ws: Workspace, cap: int) -> DataFrame:
+    """The newest values of every company on the listing pages of the capture run; failures go to the rejects."""
+    caps = read_table(spark, base_dir, "run_captures").where(F.col("source") == "listing")
+    rows, _ = listing_batch(caps, ws, cap)
+    batch = stamp_full_postcodes(rejects.strip(rows))
+    write_rejects(ws, store.null_key_rejects(batch))
+    return newest_captured(batch, caps)
+
+
 def newest_captured(batch: DataFrame, caps: DataFrame) -> DataFrame:
     """Per company, the row on the page captured last, then with the lowest (request_key, cycle, row_pos)."""
     page = [P.request_key_of(F.col("url")).alias("request_key"), "cycle"]

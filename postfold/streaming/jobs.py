@@ -16,8 +16,8 @@ from postfold.schema import REJECT_SCHEMA
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table, stream_table
 from postfold.streaming.landed_feed import refresh_listings
-from postfold.streaming.runner import append_available, batch_writer, finished_versions, new_version, read_log, run_available
-from postfold.workspace import Workspace
+from postfold.streaming.runner import append_available, batch_writer, read_log, run_available
+from postfold.workspace import Workspace, finished_versions, new_version
 
 _WINNER_SCHEMA = "source string, url string, cycle int, fetched_at timestamp, capture_id bigint"
 

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from postfold.schema import TABLE_SCHEMAS
 from postfold.sources.tables import stream_table
-from postfold.streaming.runner import batch_writer, finished_versions, new_version, read_log, run_available
-from postfold.workspace import folders_in
+from postfold.streaming.runner import batch_writer, read_log, run_available
+from postfold.workspace import finished_versions, folders_in, new_version
 
 PAGES, ROWS = TABLE_SCHEMAS["snapshot_pages"], TABLE_SCHEMAS["snapshot_rows"]
 _FIELDS = {f.name: f for f in [*PAGES.fields, *ROWS.fields]}

@@ -1,4 +1,4 @@
-"""Running a streaming query into an append-only log, and versions of tables made from it.
+"""Running a streaming query into an append-only log.
 
 A restarted query may replay the micro-batch it was stopped in, so a log can hold copies of
 that batch's rows; whoever reads a log folds them. Nothing written is ever removed.
@@ -6,13 +6,12 @@ that batch's rows; whoever reads a log folds them. Nothing written is ever remov
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postfold.workspace import folders_in, path_exists
+from postfold.workspace import path_exists
 
 
 def batch_writer(log_path: str, *folders: str) -> Callable[[DataFrame, int], None]:
@@ -47,14 +46,3 @@ def read_log(spark: SparkSession, log_path: str, schema: str | StructType) -> Da
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(log_path)
-
-
-def new_version(path: str, batches: int) -> str:
-    """A fresh folder below ``path`` for a table that covers the first ``batches`` micro-batches."""
-    return f"{path}/{batches}-{uuid.uuid4().hex}"
-
-
-def finished_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The versions below ``path`` that were written in full, by the micro-batches they cover."""
-    finished = [folder for folder in folders_in(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]
-    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in finished}

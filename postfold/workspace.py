@@ -112,3 +112,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def new_version(path: str, number: int) -> str:
+    """A fresh folder below ``path`` for version ``number`` of a table."""
+    return f"{path}/{number}-{uuid.uuid4().hex}"
+
+
+def finished_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The versions below ``path`` that were written in full, by number."""
+    finished = [folder for folder in folders_in(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in finished}

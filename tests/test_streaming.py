@@ -12,8 +12,7 @@ from postfold.plans import capture_jobs, feed_jobs, load_jobs
 from postfold.sources import pages as P
 from postfold.sources.tables import read_table
 from postfold.streaming import jobs as S
-from postfold.streaming.runner import finished_versions
-from postfold.workspace import Workspace
+from postfold.workspace import Workspace, finished_versions
 
 FEED = ["snapshot_pages", "snapshot_rows"]
 CAPTURES = ["listing_pages", "folder_pages"]
