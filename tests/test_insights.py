@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from postfold.operators import insights
+from postfold.operators import insights, store
 from postfold.operators.reports import outward_of, postcode_area
 from postfold.sources.tables import read_table
 
@@ -89,3 +89,17 @@ def test_size_prediction_beats_guessing_on_held_out_rows(spark, data_root):
     predicted = insights.predict_company_size(companies)
     assert predicted.count() == companies.where(F.col("size").isNull()).count()
     assert {r.predicted_size for r in predicted.select("predicted_size").distinct().collect()} <= {"Micro", "Small", "Medium", "Large"}
+
+
+def test_size_that_follows_from_the_totals_is_learnt(spark):
+    """Made-up companies: their band depends on total assets alone; some totals are missing."""
+    bands, rows = ["Micro", "Small", "Medium", "Large"], []
+    for i in range(800):
+        band = i % 4
+        total = 10 ** (band + 4) * (1 + i % 7)
+        rows.append((f"C{i}", None if i % 5 == 0 else bands[band], None if i % 97 == 1 else total, (i * 7919) % 1000))
+    companies = store.conform_company_table(spark.createDataFrame(rows, "company string, size string, total_assets long, net_assets long"))
+    assert insights.size_holdout_accuracy(companies) >= 0.9
+    predicted = {r.company: r.predicted_size for r in insights.predict_company_size(companies).collect()}
+    assert len(predicted) == 160
+    assert sum(predicted[f"C{i}"] == bands[i % 4] for i in range(0, 800, 5)) >= 0.9 * 160
