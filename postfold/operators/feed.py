@@ -52,9 +52,10 @@ def with_positions(trimmed: DataFrame) -> DataFrame:
 def listing_pages(pages: DataFrame) -> DataFrame:
     """One row per listing: a map from cycle to its page's inner headers and positions.
 
-    A listing has at most ``cap`` distinct pages, so the map is bounded however large the
-    feed grows. Joining rows to it on ``request_key`` alone keeps every later per-listing
-    step on the same hash partitioning (a join on (request_key, cycle) would re-shuffle).
+    The map has an entry per distinct page of a listing, so where a cycle cap applies, leave
+    out the pages beyond it first. Joining rows to it on ``request_key`` alone keeps every
+    later per-listing step on the same hash partitioning (a join on (request_key, cycle)
+    would re-shuffle).
     """
     page_side = distinct_pages(pages).select(*PAGE_KEY, inner_headers(F.col("headers")).alias("headers"))
     page_side = with_positions(page_side)
@@ -62,15 +63,19 @@ def listing_pages(pages: DataFrame) -> DataFrame:
     return page_side.groupBy("request_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_pages"))
 
 
-def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
+def trim_edge_columns(rows: DataFrame, pages: DataFrame, cap: int | None = None) -> DataFrame:
     """Each distinct feed row with its page's headers, the unnamed edge columns removed.
 
+    With ``cap``, only rows and pages of cycles up to it.
+
     The result also carries ``_pos`` and ``_at`` (see :func:`with_positions`), computed per
     page. After the copies are collapsed (a grouped aggregate that combines map-side), rows
     meet their listing's pages in a join on ``request_key``; the result stays
     hash-partitioned by listing, and the dedup window, the per-cycle counts and the cutoff
     window downstream all reuse that partitioning instead of shuffling the rows again.
     """
+    if cap is not None:
+        rows, pages = rows.where(F.col("cycle") <= cap), pages.where(F.col("cycle") <= cap)
     joined = distinct_rows(rows).join(listing_pages(pages), "request_key", "inner")
     page = F.try_element_at(F.col("_pages"), F.col("cycle"))
     with_page = joined.select(*KEY_COLUMNS, "cells", page.alias("_page")).where(F.col("_page").isNotNull())
@@ -83,10 +88,10 @@ def trim_edge_columns(rows: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def trim_captured(rows: DataFrame) -> DataFrame:
+def trim_captured(rows: DataFrame, cap: int | None = None) -> DataFrame:
     """Rows extracted from captured pages, trimmed as feed rows are; each carries its page's headers."""
     pages = rows.where(F.col("row_pos") == 1).select(*PAGE_KEY, "headers")
-    return trim_edge_columns(rows.select(*KEY_COLUMNS, "cells"), pages)
+    return trim_edge_columns(rows.select(*KEY_COLUMNS, "cells"), pages, cap)
 
 
 def trimmed_output(trimmed: DataFrame) -> DataFrame:

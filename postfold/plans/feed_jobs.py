@@ -133,16 +133,16 @@ def snapshot_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconciled(spark: SparkSession, base_dir: str, ws: Workspace, cap: int = reconcile.DEFAULT_CAP) -> DataFrame:
     """Reconciled, cleaned rows staged in ``ws``; cell and count rejects written there."""
-    trimmed, _, pages = _trimmed(spark, base_dir)
+    rows, pages = read_feed(spark, base_dir)
     counts = feed.expected_counts(pages)
-    annotated = reconcile.reconcile_snapshots(trimmed, counts, cap)
+    annotated = reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages, cap), counts, cap)
     return finish(ws, annotated, "reconciled", extra_rejects=(feed.count_rejects(counts),))
 
 
 def reconciled_rows(spark: SparkSession, base_dir: str, cap: int = reconcile.DEFAULT_CAP) -> DataFrame:
     """Reconciled, cleaned rows as a lazy plan, for reports that only read them."""
-    trimmed, _, pages = _trimmed(spark, base_dir)
-    return rejects.strip(reconcile.reconcile_snapshots(trimmed, feed.expected_counts(pages), cap))
+    rows, pages = read_feed(spark, base_dir)
+    return rejects.strip(reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages, cap), feed.expected_counts(pages), cap))
 
 
 def staged_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:

@@ -55,7 +55,7 @@ def listing_batch(caps: DataFrame, ws: Workspace, cap: int = reconcile.DEFAULT_C
         "left_semi",
     )
     rows, table_bad = listing_rows_from(wanted, ws)
-    staged = ws.stage(reconcile.reconcile_snapshots(feed.trim_captured(rows), counts, cap), "batch")
+    staged = ws.stage(reconcile.reconcile_snapshots(feed.trim_captured(rows, cap), counts, cap), "batch")
     write_rejects(ws, P.failed_fetches(caps), count_bad, table_bad, rejects.explode(staged))
     return staged, counts
 

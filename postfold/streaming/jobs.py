@@ -40,7 +40,7 @@ def stream_coverage(spark: SparkSession, base_dir: str, state_dir: str | None =
 
     def coverage(rows: DataFrame, pages: DataFrame) -> DataFrame:
         counts = feed.expected_counts(pages)
-        kept = reconcile.first_seen_rows(feed.trim_edge_columns(rows, pages), counts, cap)
+        kept = reconcile.first_seen_rows(feed.trim_edge_columns(rows, pages, cap), counts, cap)
         return reconcile.coverage_report(pages, rows, counts, kept)
 
     return refresh_listings(spark, base_dir, _state_dir(spark, "stream_coverage", state_dir), coverage)[0]
@@ -81,7 +81,7 @@ def stream_company_load(spark: SparkSession, base_dir: str, state_dir: str | Non
     root = _state_dir(spark, "stream_company_load", state_dir)
 
     def companies(rows: DataFrame, pages: DataFrame) -> DataFrame:
-        return reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages), feed.expected_counts(pages)).drop("_rejects")
+        return reconcile.reconcile_snapshots(feed.trim_edge_columns(rows, pages, reconcile.DEFAULT_CAP), feed.expected_counts(pages)).drop("_rejects")
 
     listed, batches = refresh_listings(spark, base_dir, root, companies)
     tables = finished_versions(spark, f"{root}/companies")

@@ -69,6 +69,9 @@ def test_cap(spark):
     report = reconcile.coverage_report(pages, rows, counts, kept, cap=2).first()
     assert sorted(r.company for r in kept.collect()) == ["A Ltd", "B Ltd"]
     assert (report.cycles, report.coverage_pct) == (2, 66.67)  # the second view was read, though it added nothing
+    capped = feed.trim_edge_columns(rows, pages, cap=2)
+    assert {r.cycle for r in capped.collect()} == {1, 2}
+    assert reconcile.reconcile_snapshots(capped, counts, cap=2).exceptAll(kept).isEmpty()
 
 
 def test_cutoff_prefix_and_monotone(results):
