@@ -4,6 +4,9 @@ Two names with at most one typing error between them become equal when at most o
 dropped from each. So every name is listed under itself and under what is left when each of its
 characters is dropped, and only names that meet there are compared. A text can only meet names
 that are one character longer or equal, so no meeting place grows with the table.
+
+The lists hold a row per character of each name, far more than the size of the tables suggests. So
+they are joined by a shuffle, whatever size Spark expects of them, and never sent whole to every task.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def look_up_names(typed: DataFrame, companies: DataFrame) -> DataFrame:
     An error is a character too many, missing or wrong, or two neighbours swapped. The letters A-Z
     equal a-z. Null names match nothing; repeated names count once.
     """
-    met = _listed(typed, "typed_name", "a", "i").join(_listed(companies, "company", "b", "j"), "key")
+    met = _listed(typed, "typed_name", "a", "i").join(_listed(companies, "company", "b", "j").hint("merge"), "key")
     same_rest = _without(F.col("a"), F.col("i")) == _without(F.col("b"), F.col("j"))
     swapped = (F.abs(F.col("i") - F.col("j")) == 1) & (F.substring("a", F.col("i"), F.lit(1)) == F.substring("b", F.col("j"), F.lit(1)))
     one_error = (F.col("i") == 0) | (F.col("j") == 0) | (F.col("i") == F.col("j")) | swapped

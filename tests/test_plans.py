@@ -1,6 +1,8 @@
 """Physical plan checks: cleaning stays in the JVM, no cartesian products, bodies not shuffled."""
 
-from postfold.operators import clean, feed, reconcile
+from pyspark.sql import functions as F
+
+from postfold.operators import clean, feed, names, reconcile
 from postfold.plans import capture_jobs, load_jobs, report_jobs
 from postfold.plans.common import feed as read_feed
 
@@ -59,3 +61,11 @@ def test_bodies_of_single_captures_stay_in_place(spark, sf001):
     left_side = single.split("BroadcastExchange")[0]
     assert "html" in left_side
     assert "Exchange hashpartitioning" not in left_side
+
+
+def test_listed_names_are_not_broadcast(spark):
+    """The few bytes expected of a small table say nothing of the lists made from it."""
+    companies = spark.range(3).select(F.concat(F.lit("Company "), "id").alias("company"))
+    plan = _plan(names.look_up_names(companies.select(F.col("company").alias("typed_name")), companies))
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
