@@ -101,7 +101,18 @@ def request_key_of(url: Column) -> Column:
     return F.upper(F.regexp_extract(url, r"explorer/postcode/(.*)$", 1))
 
 
-# Parsers run per Arrow batch.
+# Parsers run over Arrow batches, a few pages at a time.
+
+#: Pages that a parser holds as Python values, with all it found in them.
+PAGES_AT_ONCE = 50
+
+
+def _few_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few pages, so that a task's memory doesn't grow with the pages in a batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
 
 _TABLE_ROWS = pa.schema([
     ("capture_id", pa.int64()), ("url", pa.string()), ("cycle", pa.int32()), ("row_pos", pa.int32()),
@@ -113,7 +124,7 @@ _TABLE_ROWS_DDL = (
 
 
 def _parse_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         out: dict[str, list] = {f.name: [] for f in _TABLE_ROWS}
 
@@ -159,7 +170,7 @@ _HEADINGS = pa.schema([("capture_id", pa.int64()), ("url", pa.string()), ("cycle
 
 
 def _parse_headings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         headings = []
         for html in cols["html"]:
@@ -201,7 +212,7 @@ _LINKS = pa.schema([
 
 
 def _parse_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         out: dict[str, list] = {f.name: [] for f in _LINKS}
         for cid, url, html in zip(cols["capture_id"], cols["url"], cols["html"]):

@@ -1,4 +1,8 @@
+import pyarrow as pa
+import pytest
+
 from postfold.sources import html_parse as H
+from postfold.sources import pages as P
 
 # A listing page cut down to three data columns (made up for the test).
 LISTING = """
@@ -66,3 +70,12 @@ def test_header_heading():
 def test_script_content_is_not_markup():
     page = "<table><tr><td>A</td><td><script>var s = '<td>x</td>';</script>B</td></tr></table>"
     assert H.first_table(page) == [["A", "B"]]
+
+
+@pytest.mark.parametrize(("parse", "found"), [(P._parse_tables, 2), (P._parse_headings, 1), (P._parse_links, 1)])
+def test_a_large_batch_is_read_a_few_pages_at_a_time(parse, found):
+    n, page = 1001, LISTING + '<div class="folders"><a href="/al">AL</a></div>'
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(n)), "url": ["u"] * n, "cycle": pa.array([1] * n, pa.int32()), "html": [page] * n})
+    parts = [part["capture_id"].to_pylist() for part in parse(iter([batch]))]
+    assert max(len(set(ids)) for ids in parts) <= 100
+    assert [i for ids in parts for i in ids] == [i for i in range(n) for _ in range(found)]
